@@ -207,9 +207,18 @@ def price_history_coverage(prices_df: DataFrame) -> DataFrame:
 def daily_log_returns(prices_df: DataFrame) -> DataFrame:
     """ln(adj_close) difference with the previous row when that row is the
     immediately preceding session; NULL on the first row and across gaps."""
+    return daily_log_returns_for(prices_df, None)
+
+
+def daily_log_returns_for(prices_df: DataFrame, tickers: DataFrame | None) -> DataFrame:
+    """Log returns of the given tickers only (all when None).  The session
+    calendar always comes from the whole price table."""
     sessions = F.broadcast(session_index(prices_df))
     w = Window.partitionBy("ticker").orderBy("date")
-    x = prices_df.select("date", "ticker", "adj_close").join(sessions, "date")
+    x = prices_df.select("date", "ticker", "adj_close")
+    if tickers is not None:
+        x = x.join(tickers.select("ticker"), "ticker", "left_semi")
+    x = x.join(sessions, "date")
     consecutive = F.lag("session").over(w) == F.col("session") - 1
     value = F.log(F.col("adj_close")) - F.log(F.lag("adj_close").over(w))
     return x.select("date", "ticker", F.when(consecutive, value).alias("log_return"))
