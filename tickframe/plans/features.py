@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tickframe.operators import indicators, panel, regression
 from tickframe.plans.prices import prices as price_table
-from tickframe.session import ensure_checkpoint_dir, store_root
+from tickframe.session import cut, store_root
 from tickframe.sources import store
 from tickframe.sources.market import FACTORS, load_factor_table
 from tickframe.sources.tables import read_table
@@ -36,8 +36,7 @@ HISTORY_DAYS = 2920
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return cut(df)
 
 
 @dataclass
@@ -145,3 +144,29 @@ def trailing_prices(prices: DataFrame, as_of: dt.date, days: int = HISTORY_DAYS)
     """Stored prices with date in [as_of - days, as_of)."""
     day = F.lit(as_of).cast("date")
     return prices.where((F.col("date") >= F.date_sub(day, days)) & (F.col("date") < day))
+
+
+def nightly_refresh(spark: SparkSession, root: str, price_table_path: str, feature_table_path: str,
+                    as_of: dt.date | None = None) -> str:
+    """The scheduled nightly job: append yesterday's session to the stored
+    price table, then rebuild the feature table from the stored prices of
+    the trailing ``HISTORY_DAYS`` and replace it (a new version; the plan
+    never overwrites the path it reads).  Returns the new feature version."""
+    from tickframe.plans import prices as pp
+
+    raw = read_table(spark, root, "bars")
+    as_of = as_of or pp.default_as_of(raw)
+    pp.run_daily_append(spark, raw, price_table_path, as_of)
+    stored = pp.read_price_table(spark, store.latest_version(spark, price_table_path))
+    features = build_features(trailing_prices(stored, as_of), factor_table(spark, root))
+    return write_feature_table(features, feature_table_path)
+
+
+def nightly_refresh_query(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Run the nightly job against fresh store folders and return the
+    rebuilt feature table."""
+    from tickframe.session import run_folder
+
+    path = nightly_refresh(spark, root, run_folder(spark, "prices"), run_folder(spark, FEATURE_TABLE),
+                           as_of)
+    return spark.read.parquet(path)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickframe.session import store_root
+from tickframe.session import run_folder, store_root
 from tickframe.sources import bars as bars_src
 from tickframe.sources import store
 from tickframe.sources.tables import read_bars
@@ -242,3 +242,48 @@ def one_year_return(prices_df: DataFrame, as_of: dt.date | None = None,
     return (window.groupBy("ticker")
             .agg(first.alias("first_close"), last.alias("last_close"))
             .withColumn("return_1y", (F.col("last_close") - F.col("first_close")) / F.col("first_close")))
+
+
+# --------------------------------------------------------------------------
+# Query functions over a folder of raw tables
+# --------------------------------------------------------------------------
+
+def price_history_coverage_query(spark: SparkSession, root: str) -> DataFrame:
+    return price_history_coverage(prices(spark, root))
+
+
+def daily_log_returns_query(spark: SparkSession, root: str) -> DataFrame:
+    return daily_log_returns(prices(spark, root))
+
+
+def close_matrix_query(spark: SparkSession, root: str) -> DataFrame:
+    return close_matrix(prices(spark, root))
+
+
+def one_year_return_query(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    return one_year_return(prices(spark, root), as_of)
+
+
+def run_daily_append(spark: SparkSession, bars_df: DataFrame, table: str,
+                     as_of: dt.date) -> int:
+    """The nightly append against a stored price table.
+
+    When the table does not exist yet it is seeded with every validated bar
+    before ``as_of - 1 day`` (the initial load); then the session of
+    ``[as_of - 1 day, as_of)`` is appended idempotently.
+    """
+    if store.latest_version(spark, table) is None:
+        seed = bars_src.price_table(bars_df).where(F.col("date") < F.date_sub(F.lit(as_of), 1))
+        store.replace_table(seed.withColumn("year", F.year("date")), table, ["year"])
+    return append_session(spark, bars_df, table, as_of)
+
+
+def append_daily_prices_query(spark: SparkSession, root: str,
+                              as_of: dt.date | None = None) -> DataFrame:
+    """Seed a fresh price table, append the session before ``as_of`` and
+    return the stored table (every validated bar before ``as_of``)."""
+    raw = read_bars(spark, root)
+    as_of = as_of or default_as_of(raw)
+    table = run_folder(spark, PRICE_TABLE)
+    run_daily_append(spark, raw, table, as_of)
+    return read_price_table(spark, store.latest_version(spark, table))

@@ -39,6 +39,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -60,6 +61,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def cut(df):
+    """Materialise ``df`` in the session's checkpoint folder and cut its
+    lineage, so later stages neither recompute it nor lose it with an
+    executor."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def store_root(spark: SparkSession) -> str:
     """Shared folder under which jobs keep their tables."""
     configured = spark.conf.get(STORE_CONF, None)
