@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.columns import guarded_corr
 from tickframe.operators import linear, metrics
+from tickframe.plans.prices import PRICE_TABLE_SQL
 from tickframe.plans.prices import prices as price_table
-from tickframe.plans.reference import members, per_share
+from tickframe.plans.reference import PER_SHARE_VALUES_SQL, members, per_share
 from tickframe.session import cut
 from tickframe.sources import market
 from tickframe.sources.tables import read_table
@@ -298,3 +299,122 @@ def correlation_scenarios_query(spark: SparkSession, root: str) -> DataFrame:
 def feature_ablation_query(spark: SparkSession, root: str) -> DataFrame:
     long = study_matrix(spark, root, extended=True)
     return feature_ablation(long, train_test_split(long))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the daily-metric jobs return.
+# ---------------------------------------------------------------------------
+
+_METRIC_LIST = ", ".join(metrics.METRICS)
+
+DAILY_METRICS_SQL = f"""
+WITH p AS ({PRICE_TABLE_SQL}), ps AS ({PER_SHARE_VALUES_SQL}),
+x AS (
+  SELECT p.date, p.ticker, p.close, p.volume, ps.book_value_per_share AS bvps, ps.eps, ps.shares,
+         p.close / lag(p.close) OVER w - 1 AS daily_return,
+         CASE WHEN count(*) OVER w20 = 20 THEN avg(p.close) OVER w20 END AS ma20,
+         CASE WHEN count(*) OVER w50 = 50 THEN avg(p.close) OVER w50 END AS ma50,
+         CASE WHEN count(p.volume) OVER w20 = 20 THEN avg(p.volume) OVER w20 END AS volume_ma20,
+         CASE WHEN lag(p.volume) OVER w <> 0 THEN p.volume / lag(p.volume) OVER w - 1 END AS volume_change
+  FROM p LEFT JOIN ps USING (ticker)
+  WHERE p.date >= DATE '{STUDY_START}'
+  WINDOW w AS (PARTITION BY p.ticker ORDER BY p.date),
+         w20 AS (PARTITION BY p.ticker ORDER BY p.date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+         w50 AS (PARTITION BY p.ticker ORDER BY p.date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+)
+SELECT date, ticker, close, volume, daily_return, ma20, ma50,
+       CASE WHEN count(daily_return) OVER w20 = 20 THEN stddev_samp(daily_return) OVER w20 END AS volatility_20,
+       volume_ma20, volume_change,
+       CASE WHEN bvps > 0 THEN close / bvps END AS pb,
+       CASE WHEN eps > 0 THEN close / eps END AS pe,
+       CASE WHEN bvps <> 0 THEN close / bvps END AS pb_signed,
+       CASE WHEN eps <> 0 THEN close / eps END AS pe_signed,
+       coalesce(shares IS NOT NULL AND shares <> 0, false) AS has_ratios,
+       bvps AS book_value_per_share, eps
+FROM x
+WINDOW w20 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+HISTORICAL_METRICS_SQL = f"""
+SELECT date, ticker, {_METRIC_LIST} FROM ({DAILY_METRICS_SQL})
+"""
+
+STOCK_FEATURES_SQL = f"""
+SELECT date, ticker, daily_return, pb, pe, volatility_20 FROM ({DAILY_METRICS_SQL})
+WHERE daily_return IS NOT NULL AND pb IS NOT NULL AND pe IS NOT NULL AND volatility_20 IS NOT NULL
+"""
+
+STOCK_FEATURES_EXTENDED_SQL = f"""
+SELECT date, ticker, daily_return, volatility_20, volume_change, ma20, ma50,
+       pb_signed AS pb, pe_signed AS pe
+FROM ({DAILY_METRICS_SQL})
+WHERE daily_return IS NOT NULL AND volatility_20 IS NOT NULL AND volume_change IS NOT NULL
+  AND ma20 IS NOT NULL AND ma50 IS NOT NULL
+  AND (NOT has_ratios OR (pb_signed IS NOT NULL AND pe_signed IS NOT NULL))
+"""
+
+LATEST_RATIOS_SQL = f"""
+SELECT ticker, date, close, pb, pe, book_value_per_share, eps
+FROM ({DAILY_METRICS_SQL})
+QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY date DESC) = 1
+"""
+
+_METRICS_LONG_SQL = f"""
+SELECT date, ticker, metric, value
+FROM ({HISTORICAL_METRICS_SQL}) UNPIVOT INCLUDE NULLS (value FOR metric IN ({_METRIC_LIST}))
+"""
+
+DESCRIBE_METRICS_BY_TICKER_SQL = f"""
+SELECT ticker, metric, count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std,
+       min(value) AS min, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50,
+       quantile_cont(value, 0.75) AS q75, max(value) AS max
+FROM ({_METRICS_LONG_SQL}) GROUP BY ticker, metric
+"""
+
+LJUNG_BOX_SQL = f"""
+WITH long AS ({_METRICS_LONG_SQL}),
+keys AS (SELECT DISTINCT ticker, metric FROM long),
+centred AS (
+  SELECT ticker, metric, date, value - avg(value) OVER (PARTITION BY ticker, metric) AS d
+  FROM long WHERE value IS NOT NULL
+),
+lagged AS (
+  SELECT ticker, metric, d,
+         {", ".join(f"d * lag(d, {k}) OVER w AS p{k}" for k in range(1, 11))}
+  FROM centred WINDOW w AS (PARTITION BY ticker, metric ORDER BY date)
+),
+sums AS (
+  SELECT ticker, metric, count(*) AS n, sum(d * d) AS ss,
+         {", ".join(f"sum(p{k}) AS s{k}" for k in range(1, 11))}
+  FROM lagged GROUP BY ticker, metric
+),
+q AS (
+  SELECT ticker, metric, n, ss,
+         CASE WHEN n > 10 AND ss > 0 THEN n * (n + 2) * ({" + ".join(f"pow(s{k} / ss, 2) / (n - {k})" for k in range(1, 11))}) END AS q_stat
+  FROM sums
+)
+SELECT k.ticker, k.metric, coalesce(q.n, 0) AS n, q.q_stat,
+       exp(-q.q_stat / 2) * (1 + q.q_stat / 2 + pow(q.q_stat / 2, 2) / 2 + pow(q.q_stat / 2, 3) / 6
+                             + pow(q.q_stat / 2, 4) / 24) AS p_value
+FROM keys k LEFT JOIN q USING (ticker, metric)
+"""
+
+CORRELATION_MATRIX_SQL = f"""
+WITH long AS ({_METRICS_LONG_SQL})
+SELECT a.ticker, a.metric AS metric_a, b.metric AS metric_b,
+       count(*) FILTER (WHERE a.value IS NOT NULL AND b.value IS NOT NULL) AS n,
+       CASE WHEN count(*) FILTER (WHERE a.value IS NOT NULL AND b.value IS NOT NULL) >= 2
+                 AND regr_sxx(b.value, a.value) > 0 AND regr_syy(b.value, a.value) > 0
+            THEN CASE WHEN a.metric = b.metric THEN 1.0
+                      ELSE regr_sxy(b.value, a.value)
+                           / sqrt(regr_sxx(b.value, a.value) * regr_syy(b.value, a.value)) END
+       END AS correlation
+FROM long a JOIN long b ON a.ticker = b.ticker AND a.date = b.date
+GROUP BY a.ticker, a.metric, b.metric
+"""
+
+AVERAGE_CORRELATION_SQL = f"""
+SELECT metric_a, metric_b, count(*) AS tickers,
+       CASE WHEN count(correlation) = count(*) THEN avg(correlation) END AS avg_correlation
+FROM ({CORRELATION_MATRIX_SQL}) GROUP BY metric_a, metric_b
+"""

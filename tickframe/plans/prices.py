@@ -41,7 +41,10 @@ WITH normalized AS (
 ), current AS (
   SELECT * FROM normalized
   QUALIFY row_number() OVER (PARTITION BY date, ticker
-                             ORDER BY loaded_at DESC, file_name DESC) = 1
+                             ORDER BY loaded_at DESC, file_name DESC, exchange DESC NULLS LAST,
+                                      open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
+                                      close DESC NULLS LAST, adj_close DESC NULLS LAST,
+                                      volume DESC NULLS LAST) = 1
 )
 SELECT *, CASE WHEN close IS NULL OR adj_close IS NULL OR close <= 0 OR adj_close <= 0
                THEN 'bad_close'

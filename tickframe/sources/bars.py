@@ -36,13 +36,19 @@ def normalize_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-def resolve_current(normalized: DataFrame) -> DataFrame:
-    """One row per (date, ticker): the latest delivery wins.
+# Delivery order: the latest load wins, then the greatest file name; the
+# remaining fields only make a tie between different rows of one file
+# deterministic (NULL lowest), identically in every job that resolves bars.
+DELIVERY_ORDER = ["loaded_at", "file_name", "exchange", *PRICE_COLUMNS, "volume"]
+
+
+def delivery_order() -> F.Column:
+    return F.struct(*DELIVERY_ORDER)
 
-    The ordering struct puts ``loaded_at`` first, then ``file_name``; the
-    remaining fields only make a tie between different values deterministic.
-    """
-    order = F.struct("loaded_at", "file_name", "exchange", *PRICE_COLUMNS, "volume")
+
+def resolve_current(normalized: DataFrame) -> DataFrame:
+    """One row per (date, ticker): the latest delivery (``DELIVERY_ORDER``)."""
+    order = delivery_order()
     payload = F.struct(*PRICE_COLUMNS, "volume", "exchange", "file_name", "loaded_at")
     return (normalized.groupBy("date", "ticker")
             .agg(F.max_by(payload, order).alias("b"))

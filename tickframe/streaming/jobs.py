@@ -28,6 +28,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tickframe.operators.indicators import dollar_volume
 from tickframe.plans import features as fp
+from tickframe.plans.prices import PRICE_TABLE_SQL
 from tickframe.session import run_folder
 from tickframe.sources import bars as bars_src
 from tickframe.sources import store
@@ -37,6 +38,12 @@ from tickframe.streaming import state as st
 BATCH_COLUMN = "batch_id"
 
 
+def tie_columns() -> list:
+    """Columns the stateful streams need to order deliveries like the batch jobs."""
+    return ["exchange", "open", "high", "low", "close", "adj_close",
+            F.col("volume").cast("double").alias("volume")]
+
+
 # ---------------------------------------------------------------------------
 # Source and sink helpers
 # ---------------------------------------------------------------------------
@@ -128,7 +135,7 @@ def current_deliveries(spark: SparkSession, price_store: PriceStore) -> DataFram
     log = read_batches(spark, price_store.deliveries, DELIVERY_SCHEMA)
     if log is None:
         return None
-    order = F.struct("loaded_at", "file_name", BATCH_COLUMN)
+    order = bars_src.delivery_order()
     payload = F.struct(*[c for c in log.columns if c not in ("date", "ticker", BATCH_COLUMN)])
     return (log.groupBy("date", "ticker").agg(F.max_by(payload, order).alias("b"))
             .select("date", "ticker", "b.*"))
@@ -175,7 +182,7 @@ def stream_monthly_dollar_volume(spark: SparkSession, stream: DataFrame, folder:
         "ticker", F.last_day("date").alias("month"),
         F.date_format("date", "yyyy-MM-dd").alias("day"), version_key().alias("version"),
         bars_src.rejection_reason().isNull().alias("valid"), dollar_volume().alias("dv"),
-        F.col("volume").isNull().alias("volume_null"))
+        F.col("volume").isNull().alias("volume_null"), *tie_columns())
     totals = staged.groupBy("ticker", "month").applyInPandasWithState(
         st.monthly_dollar_volume_state, st.MONTHLY_OUTPUT, st.MONTHLY_STATE, "update",
         GroupStateTimeout.NoTimeout)
@@ -228,8 +235,7 @@ def stream_daily_indicators(spark: SparkSession, stream: DataFrame, folder: str,
     norm = bars_src.normalize_bars(stream)
     staged = norm.select(
         "ticker", F.date_format("date", "yyyy-MM-dd").alias("day"), version_key().alias("version"),
-        bars_src.rejection_reason().isNull().alias("valid"),
-        "open", "high", "low", "adj_close", F.col("volume").cast("double").alias("volume"))
+        bars_src.rejection_reason().isNull().alias("valid"), *tie_columns())
     rows = staged.groupBy("ticker").applyInPandasWithState(
         st.daily_indicator_state, st.INDICATOR_OUTPUT, st.INDICATOR_STATE, "update",
         GroupStateTimeout.NoTimeout)
@@ -286,3 +292,44 @@ def stream_daily_indicators_query(spark: SparkSession, root: str) -> DataFrame:
     stream_daily_indicators(spark, _bars_as_stream(spark, root), folder)
     return daily_indicators_view(spark, folder)
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the final results over the whole bars table.
+# ---------------------------------------------------------------------------
+
+MONTHLY_DOLLAR_VOLUME_SQL = f"""
+SELECT last_day(date) AS month, ticker, count(*) AS bars,
+       sum(adj_close * volume / 1e6) FILTER (WHERE volume IS NOT NULL) AS dollar_volume,
+       count(*) FILTER (WHERE volume IS NULL) AS null_volume
+FROM ({PRICE_TABLE_SQL}) GROUP BY ALL
+"""
+
+BAR_QUALITY_COUNTS_SQL = """
+WITH n AS (
+  SELECT date, replace(upper(trim(ticker)), '.', '-') AS ticker,
+         CASE WHEN isfinite(open) THEN open END AS open,
+         CASE WHEN isfinite(high) THEN high END AS high,
+         CASE WHEN isfinite(low) THEN low END AS low,
+         CASE WHEN isfinite(close) THEN close END AS close,
+         CASE WHEN isfinite(adj_close) THEN adj_close END AS adj_close,
+         volume, exchange, file_name, loaded_at
+  FROM bars
+), flagged AS (
+  SELECT n.*,
+         EXISTS (SELECT 1 FROM n s
+                 WHERE s.date = n.date AND s.ticker = n.ticker AND s.loaded_at < n.loaded_at
+                   AND (s.open, s.high, s.low, s.close, s.adj_close)
+                       IS DISTINCT FROM (n.open, n.high, n.low, n.close, n.adj_close)) AS corrected
+  FROM n
+)
+SELECT file_name, count(*) AS rows,
+       count(*) - count(DISTINCT (date, ticker, open, high, low, close, adj_close, volume,
+                                  exchange, loaded_at)) AS repeated,
+       count(*) FILTER (WHERE date < CAST(loaded_at AS DATE) - 1) AS late,
+       count(*) FILTER (WHERE corrected) AS corrections,
+       count(*) FILTER (WHERE close IS NULL OR adj_close IS NULL OR close <= 0 OR adj_close <= 0
+                        OR high < low) AS invalid,
+       min(loaded_at) AS first_loaded_at
+FROM flagged GROUP BY file_name
+"""

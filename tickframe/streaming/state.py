@@ -5,14 +5,16 @@ key's state, merges them, and emits the key's current result rows.  The
 sinks keep the latest emission per key, so a correction or a late bar
 replaces what the key emitted before instead of adding to it.
 
-Deliveries are ordered by a *version* string: the load time formatted
-with fixed width, then the file name, which sorts like
-``(loaded_at, file_name)``.
+Deliveries are ordered by a string that sorts like the batch jobs'
+delivery order: the load time formatted with fixed width, the file name,
+then the exchange and the prices (NULL lowest) to break ties between
+different rows of one file.
 """
 
 from __future__ import annotations
 
 import math
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +23,24 @@ import pandas as pd
 from tickframe.operators.indicators import BB_LENGTH, BB_WIDTH, RSI_LENGTH
 
 
+_TIE_PRICES = ["open", "high", "low", "close", "adj_close", "volume"]
+
+
+def _sortable(v) -> str:
+    """A string that sorts like the number, with NULL below every number."""
+    if v is None or (isinstance(v, float) and math.isnan(v)):
+        return "0"
+    bits = struct.unpack(">Q", struct.pack(">d", float(v)))[0]
+    bits = bits ^ 0xFFFFFFFFFFFFFFFF if bits >> 63 else bits | (1 << 63)
+    return "1" + format(bits, "016x")
+
+
+def order_key(r) -> str:
+    """Delivery order of a staged row (see the module docstring)."""
+    return "\x00".join([r.version, r.exchange or "",
+                        "".join(_sortable(getattr(r, c)) for c in _TIE_PRICES)])
+
+
 def _frames(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
     parts = [p for p in pdfs if len(p)]
     return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
@@ -48,9 +68,10 @@ def monthly_dollar_volume_state(key, pdfs, state):
             current[d] = (versions[i], valid[i], dv[i], vnull[i])
     for r in rows.itertuples(index=False):
         old = current.get(r.day)
-        if old is None or r.version > old[0]:
+        key = order_key(r)
+        if old is None or key > old[0]:
             dv = None if r.dv is None or (isinstance(r.dv, float) and math.isnan(r.dv)) else float(r.dv)
-            current[r.day] = (r.version, bool(r.valid), dv, bool(r.volume_null))
+            current[r.day] = (key, bool(r.valid), dv, bool(r.volume_null))
     days = sorted(current)
     state.update((days, [current[d][0] for d in days], [current[d][1] for d in days],
                   [current[d][2] for d in days], [current[d][3] for d in days]))
@@ -150,9 +171,10 @@ def daily_indicator_state(key, pdfs, state):
     first_changed = None
     for r in rows.itertuples(index=False):
         old = book.get(r.day)
-        if old is None or r.version > old[0]:
+        key = order_key(r)
+        if old is None or key > old[0]:
             emitted = bool(old[10]) if old is not None else False
-            book[r.day] = [r.version, bool(r.valid), _num(r.open), _num(r.high), _num(r.low),
+            book[r.day] = [key, bool(r.valid), _num(r.open), _num(r.high), _num(r.low),
                            _num(r.adj_close), _num(r.volume), None, None, None, emitted]
             if first_changed is None or r.day < first_changed:
                 first_changed = r.day
