@@ -1,7 +1,7 @@
 """Least-squares fits on a wide feature matrix, from distributed moments.
 
-The design follows Spark ML's normal-equation solver: one aggregate pass
-computes the count, means and the (population) covariance of every pair of
+The design follows Spark ML's normal-equation solver: tree aggregates on
+the JVM compute the count, means and the covariance of every pair of
 columns, which is all a least-squares fit with intercept needs; only that
 ``p x p`` summary reaches the driver, where the minimum-norm solution is
 found.  Scoring is a column expression with the fitted coefficients as
@@ -13,7 +13,6 @@ screened matrices (tens of features), not for the raw panel.
 
 from __future__ import annotations
 
-import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,19 +46,35 @@ class Moments:
 
 
 def moments(wide: DataFrame, columns: list[str]) -> Moments:
-    """Count, means and population covariances of ``columns`` in one pass."""
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(qcol(c)).alias(f"m{i}") for i, c in enumerate(columns)]
-    pairs = list(itertools.combinations_with_replacement(range(len(columns)), 2))
-    aggs += [F.covar_pop(qcol(columns[i]), qcol(columns[j])).alias(f"c{i}_{j}") for i, j in pairs]
-    row = wide.agg(*aggs).first()
+    """Count, means and population covariances of ``columns``.
+
+    Spark ML's ``Summarizer`` (count, mean, variance) and ``Correlation``
+    aggregate the assembled vectors on the JVM with tree aggregation; only
+    the p-vectors and the p x p matrix come back."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation, Summarizer
+
     p = len(columns)
-    mean = np.array([row[f"m{i}"] if row[f"m{i}"] is not None else np.nan for i in range(p)])
-    cov = np.full((p, p), np.nan)
-    for i, j in pairs:
-        value = row[f"c{i}_{j}"]
-        cov[i, j] = cov[j, i] = value if value is not None else np.nan
-    return Moments(list(columns), int(row["n"]), mean, cov)
+    names = [f"c{i}" for i in range(p)]
+    plain = wide.select(*[qcol(c).alias(n) for c, n in zip(columns, names)])
+    vectors = VectorAssembler(inputCols=names, outputCol="v", handleInvalid="skip")
+    assembled = vectors.transform(plain).select("v")
+    stats = Summarizer.metrics("count", "mean", "variance").summary(F.col("v"))
+    summary = assembled.select(stats.alias("s")).first()["s"]
+    n = int(summary["count"])
+    if n == 0:
+        return Moments(list(columns), 0, np.full(p, np.nan), np.full((p, p), np.nan))
+    mean = np.asarray(summary["mean"].toArray(), dtype="float64")
+    var = np.asarray(summary["variance"].toArray(), dtype="float64") * ((n - 1) / n if n > 1 else 0.0)
+    sd = np.sqrt(np.clip(var, 0, None))
+    if n > 1 and (sd > 0).sum() > 1:
+        corr = np.asarray(Correlation.corr(assembled, "v").first()[0].toArray(), dtype="float64")
+    else:
+        corr = np.eye(p)
+    corr = np.where(np.isfinite(corr), corr, 0.0)
+    cov = corr * np.outer(sd, sd)
+    np.fill_diagonal(cov, var)
+    return Moments(list(columns), n, mean, cov)
 
 
 @dataclass

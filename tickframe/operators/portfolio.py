@@ -167,7 +167,13 @@ def solve_qp(q: np.ndarray, c: np.ndarray, e: np.ndarray, b: np.ndarray,
         dx, dy, ds, dz = newton(s * z + ds * dz - sigma * mu)
         alpha = min(1.0, 0.99 * min(_max_step(s, ds), _max_step(z, dz)))
         x, y, s, z = x + alpha * dx, y + alpha * dy, s + alpha * ds, z + alpha * dz
-    return x, False
+    # Not converged to the strict tolerance: accept an iterate that is
+    # feasible and nearly complementary (degenerate vertices stall there).
+    r_p = e @ x - b
+    slack = a @ x - d
+    loose = 1e-7 * scale
+    ok = (np.abs(r_p).max() < loose and slack.min() > -loose and s @ z / m < 1e-7)
+    return x, bool(ok)
 
 
 def best_return_portfolio(excess: np.ndarray, lo: float, cap: float) -> np.ndarray:
@@ -184,11 +190,17 @@ def best_return_portfolio(excess: np.ndarray, lo: float, cap: float) -> np.ndarr
     return w
 
 
+def sharpe_ratio(w: np.ndarray, mu: np.ndarray, cov: np.ndarray, risk_free: float) -> float:
+    var = float(w @ cov @ w)
+    return (float(mu @ w) - risk_free) / np.sqrt(var) if var > 0 else float("inf")
+
+
 def max_sharpe(mu: np.ndarray, cov: np.ndarray, lo: float, cap: float = WEIGHT_CAP,
                risk_free: float = RISK_FREE) -> tuple[np.ndarray | None, str | None]:
     """Long-only max-Sharpe weights, or (None, reason) when impossible."""
     n = len(mu)
-    if n * cap < 1 or n * lo > 1:
+    tol = 1e-12
+    if n * cap < 1 - tol or n * lo > 1 + tol:
         return None, "bounds_infeasible"
     if not (np.isfinite(mu).all() and np.isfinite(cov).all()):
         return None, "missing_inputs"
@@ -198,16 +210,36 @@ def max_sharpe(mu: np.ndarray, cov: np.ndarray, lo: float, cap: float = WEIGHT_C
     best = best_return_portfolio(excess, lo, cap)
     if excess @ best <= 0:
         return None, "no_portfolio_beats_risk_free"
+    if n * cap <= 1 + tol or n * lo >= 1 - tol:
+        # The bounds leave a single feasible portfolio.
+        return best, None
+    # The argmin is unchanged by positive scaling of the objective and of the
+    # return constraint; scaling both to unit size keeps the Newton systems
+    # well conditioned.
+    q_scale = float(np.abs(psd).max()) or 1.0
+    a_scale = float(np.abs(excess).max())
     ones = np.ones(n)
     # y_i - lo*sum(y) >= 0 and cap*sum(y) - y_i >= 0
     ineq = np.vstack([np.eye(n) - lo * np.outer(ones, ones), cap * np.outer(ones, ones) - np.eye(n)])
-    start = best / (excess @ best)
-    y, ok = solve_qp(2 * psd, np.zeros(n), excess[None, :], np.array([1.0]), ineq,
-                     np.zeros(2 * n), start)
+    a = excess / a_scale
+    start = best / (a @ best)
+    try:
+        with np.errstate(all="ignore"):
+            y, ok = solve_qp(2 * psd / q_scale, np.zeros(n), a[None, :], np.array([1.0]), ineq,
+                             np.zeros(2 * n), start)
+    except np.linalg.LinAlgError:
+        return None, "solver_failed"
     total = y.sum()
     if not ok or not np.isfinite(y).all() or total <= 0:
         return None, "solver_failed"
-    return y / total, None
+    w = np.clip(y / total, lo, cap)
+    w = w / w.sum()
+    # The optimum can be no worse than any feasible portfolio we know.
+    equal = np.full(n, 1.0 / n)
+    if sharpe_ratio(w, mu, psd, risk_free) < max(sharpe_ratio(best, mu, psd, risk_free),
+                                                sharpe_ratio(equal, mu, psd, risk_free)) - 1e-9:
+        return None, "solver_failed"
+    return w, None
 
 
 def _weight_rows(pdf: pd.DataFrame, cap: float, risk_free: float, frequency: int) -> pd.DataFrame:

@@ -105,8 +105,10 @@ def long_matrix(rows: DataFrame, sample: DataFrame, index_returns: DataFrame,
     A feature exists when its ticker has a value for that metric on some
     day, so a ticker without rows or without ratios adds no features."""
     picked = rows.join(F.broadcast(sample.select("ticker")), "ticker", "left_semi")
-    long = (metrics.to_long(picked, ["date", "ticker"], metric_names, keep_nulls=False)
-            .withColumn("feature", F.concat_ws("_", "ticker", "metric")))
+    # The sampled rows feed three branches below; materialise them once so
+    # the price resolution and daily windows run a single time.
+    long = cut(metrics.to_long(picked, ["date", "ticker"], metric_names, keep_nulls=False)
+               .withColumn("feature", F.concat_ws("_", "ticker", "metric")))
     total = long.select("feature").distinct().agg(F.count(F.lit(1)).alias("features"))
     per_date = long.groupBy("date").agg(F.count(F.lit(1)).alias("present"))
     complete = (per_date.join(total, per_date["present"] == total["features"])
