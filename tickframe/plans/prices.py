@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickframe.session import run_folder, store_root
+from tickframe.session import cut, run_folder, store_root
 from tickframe.sources import bars as bars_src
 from tickframe.sources import store
 from tickframe.sources.tables import read_bars
@@ -126,13 +126,14 @@ def run_price_load(spark: SparkSession, root: str, target: str | None = None) ->
     the quarantine table, and report counts."""
     target = target or store_root(spark)
     raw = read_bars(spark, root)
-    current = bars_src.current_bars(raw).persist()
+    # One resolution pass feeds both tables and the report; it is
+    # checkpointed so the three consumers never re-read the raw bars.
+    current = cut(bars_src.current_bars_with_stats(raw))
     good, bad = bars_src.split_current(current)
     prices_path = store.replace_table(good.withColumn("year", F.year("date")),
                                       f"{target}/{PRICE_TABLE}", ["year"])
     quarantine_path = store.replace_table(bad, f"{target}/{QUARANTINE_TABLE}")
-    counts = bars_src.load_counts(raw).first()
-    current.unpersist()
+    counts = bars_src.load_counts(current).first()
     return LoadReport(prices_path, quarantine_path, **counts.asDict())
 
 

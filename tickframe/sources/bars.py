@@ -46,13 +46,30 @@ def delivery_order() -> F.Column:
     return F.struct(*DELIVERY_ORDER)
 
 
-def resolve_current(normalized: DataFrame) -> DataFrame:
-    """One row per (date, ticker): the latest delivery (``DELIVERY_ORDER``)."""
+def resolve_current(normalized: DataFrame, with_stats: bool = False) -> DataFrame:
+    """One row per (date, ticker): the latest delivery (``DELIVERY_ORDER``).
+
+    The bars are hash-partitioned by ticker once and aggregated on
+    (ticker, date) there, so the sorted output already serves every
+    per-ticker consumer (the grouped indicator pass, the daily windows)
+    without a second exchange or sort.  A key's deliveries are few, so the
+    map-side combine this gives up would only have removed repeats.
+
+    ``with_stats`` adds the key's row count, distinct rows and distinct
+    price versions (a handful each), for the load report.
+    """
     order = delivery_order()
     payload = F.struct(*PRICE_COLUMNS, "volume", "exchange", "file_name", "loaded_at")
-    return (normalized.groupBy("date", "ticker")
-            .agg(F.max_by(payload, order).alias("b"))
-            .select("date", "ticker", "b.*"))
+    aggs = [F.max_by(payload, order).alias("b")]
+    extra = []
+    if with_stats:
+        row = F.struct(*[c for c in normalized.columns if c not in ("date", "ticker")])
+        aggs += [F.count(F.lit(1)).alias("rows"),
+                 F.size(F.collect_set(row)).alias("distinct_rows"),
+                 F.size(F.collect_set(F.struct(*PRICE_COLUMNS))).alias("versions")]
+        extra = ["rows", "distinct_rows", "versions"]
+    return (normalized.repartition("ticker").groupBy("ticker", "date").agg(*aggs)
+            .select("date", "ticker", "b.*", *extra))
 
 
 def rejection_reason() -> F.Column:
@@ -91,19 +108,19 @@ def split_current(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     return prices, bad
 
 
-def load_counts(bars: DataFrame) -> DataFrame:
-    """Counts reported by a load: rows read, exact repeats, corrected keys,
-    quarantined keys and stored keys, as one row computed in one pass."""
-    normalized = normalize_bars(bars)
-    per_key = (normalized.groupBy("date", "ticker")
-               .agg(F.count(F.lit(1)).alias("rows"),
-                    F.count_distinct("loaded_at", "file_name").alias("deliveries"),
-                    F.count_distinct(F.struct(*[F.coalesce(F.col(c), F.lit(-1.0)) for c in PRICE_COLUMNS])).alias("versions"),
-                    F.max_by(rejection_reason(), F.struct("loaded_at", "file_name")).alias("reason")))
-    return per_key.agg(
+def load_counts(current_with_stats: DataFrame) -> DataFrame:
+    """Counts reported by a load, from the classified per-key statistics of
+    :func:`current_bars_with_stats`: rows read, exact repeats, corrected
+    keys, quarantined keys and stored keys."""
+    return current_with_stats.agg(
         F.sum("rows").alias("rows_read"),
-        F.sum(F.col("rows") - F.col("deliveries")).alias("repeated_rows"),
+        F.sum(F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
         F.count_if(F.col("versions") > 1).alias("corrected_keys"),
         F.count_if(F.col("reason").isNotNull()).alias("quarantined_keys"),
         F.count_if(F.col("reason").isNull()).alias("stored_keys"),
     )
+
+
+def current_bars_with_stats(bars: DataFrame) -> DataFrame:
+    """Classified current bars with the per-key statistics of the load report."""
+    return classify(resolve_current(normalize_bars(bars), with_stats=True))
