@@ -49,11 +49,11 @@ def delivery_order() -> F.Column:
 def resolve_current(normalized: DataFrame, with_stats: bool = False) -> DataFrame:
     """One row per (date, ticker): the latest delivery (``DELIVERY_ORDER``).
 
-    The bars are hash-partitioned by ticker once and aggregated on
-    (ticker, date) there, so the sorted output already serves every
-    per-ticker consumer (the grouped indicator pass, the daily windows)
-    without a second exchange or sort.  A key's deliveries are few, so the
-    map-side combine this gives up would only have removed repeats.
+    The aggregate runs partially on the map side before the shuffle, so a
+    hot group of repeated copies (a file delivered many times) collapses to
+    one row per key in every map task and can never pile up in one reducer.
+    Grouping on (ticker, date) leaves the output sorted by ticker and date,
+    the order every per-ticker consumer asks for.
 
     ``with_stats`` adds the key's row count, distinct rows and distinct
     price versions (a handful each), for the load report.
@@ -68,7 +68,7 @@ def resolve_current(normalized: DataFrame, with_stats: bool = False) -> DataFram
                  F.size(F.collect_set(row)).alias("distinct_rows"),
                  F.size(F.collect_set(F.struct(*PRICE_COLUMNS))).alias("versions")]
         extra = ["rows", "distinct_rows", "versions"]
-    return (normalized.repartition("ticker").groupBy("ticker", "date").agg(*aggs)
+    return (normalized.groupBy("ticker", "date").agg(*aggs)
             .select("date", "ticker", "b.*", *extra))
 
 

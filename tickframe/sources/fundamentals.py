@@ -60,12 +60,14 @@ def latest_statement_items(financials: DataFrame) -> DataFrame:
     annual = (financials.where(F.col("period_type") == "annual")
               .select(normalize_symbol("ticker").alias("ticker"), "statement",
                       "period_end", "item", "value", "currency", "filed_at"))
-    newest = annual.withColumn(
-        "newest", F.max("period_end").over(Window.partitionBy("ticker", "statement")))
-    current = (newest.where(F.col("period_end") == F.col("newest"))
-               .groupBy("ticker", "statement", "item")
+    # Copies and restatements collapse first, in an aggregate that combines
+    # map-side; the window then sees a few rows per (ticker, statement).
+    filings = (annual.groupBy("ticker", "statement", "period_end", "item")
                .agg(F.max_by(F.struct("value", "currency"), "filed_at").alias("v"))
-               .select("ticker", "statement", "item", "v.value", "v.currency"))
+               .select("ticker", "statement", "period_end", "item", "v.value", "v.currency"))
+    newest = filings.withColumn(
+        "newest", F.max("period_end").over(Window.partitionBy("ticker", "statement")))
+    current = newest.where(F.col("period_end") == F.col("newest"))
     picks = []
     wanted = F.lit(False)
     for statement, item, name in STATEMENT_ITEMS:

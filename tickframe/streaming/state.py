@@ -41,9 +41,12 @@ def order_key(r) -> str:
                         "".join(_sortable(getattr(r, c)) for c in _TIE_PRICES)])
 
 
-def _frames(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    parts = [p for p in pdfs if len(p)]
-    return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
+def _distinct_rows(pdfs: Iterator[pd.DataFrame]):
+    """The key's new rows chunk by chunk, exact copies dropped per chunk, so
+    a hot group of repeated deliveries never has to fit in memory at once."""
+    for chunk in pdfs:
+        if len(chunk):
+            yield from chunk.drop_duplicates().itertuples(index=False)
 
 
 # ---------------------------------------------------------------------------
@@ -60,13 +63,12 @@ def monthly_dollar_volume_state(key, pdfs, state):
     """State: the current delivery of each date of the month.  Emits the
     month's totals over its current, valid bars."""
     ticker, month = key
-    rows = _frames(pdfs)
     current: dict[str, tuple] = {}
     if state.exists:
         dates, versions, valid, dv, vnull = state.get
         for i, d in enumerate(dates):
             current[d] = (versions[i], valid[i], dv[i], vnull[i])
-    for r in rows.itertuples(index=False):
+    for r in _distinct_rows(pdfs):
         old = current.get(r.day)
         key = order_key(r)
         if old is None or key > old[0]:
@@ -100,17 +102,22 @@ def bar_quality_state(key, pdfs, state):
     Emits, per file that delivered the key, the rows, repeats, late rows,
     corrections and invalid rows it contributed."""
     date, ticker = key
-    rows = _frames(pdfs)
     seen: dict[str, list] = {}
     if state.exists:
         h, f, ld, ph, late, inv, cnt = state.get
         for i in range(len(h)):
             seen[h[i]] = [f[i], ld[i], ph[i], bool(late[i]), bool(inv[i]), int(cnt[i])]
-    for r in rows.itertuples(index=False):
-        if r.row_hash in seen:
-            seen[r.row_hash][5] += 1
-        else:
-            seen[r.row_hash] = [r.file_name, r.loaded, r.price_hash, bool(r.late), bool(r.invalid), 1]
+    fields = ["row_hash", "file_name", "loaded", "price_hash", "late", "invalid"]
+    for chunk in pdfs:
+        if not len(chunk):
+            continue
+        # copies of one row collapse to a count per chunk before the loop
+        for r in chunk.groupby(fields, sort=False).size().reset_index(name="n").itertuples(index=False):
+            if r.row_hash in seen:
+                seen[r.row_hash][5] += int(r.n)
+            else:
+                seen[r.row_hash] = [r.file_name, r.loaded, r.price_hash, bool(r.late), bool(r.invalid),
+                                    int(r.n)]
     hashes = sorted(seen)
     state.update((hashes, *[[seen[h][i] for h in hashes] for i in range(6)]))
     per_file: dict[str, list] = {}
@@ -160,7 +167,6 @@ def daily_indicator_state(key, pdfs, state):
     again.  A date whose current delivery is invalid is emitted as deleted.
     """
     (ticker,) = key
-    rows = _frames(pdfs)
     names = ["versions", "valid", "open", "high", "low", "x", "volume",
              "gain_num", "loss_num", "den", "emitted"]
     book: dict[str, list] = {}
@@ -169,7 +175,7 @@ def daily_indicator_state(key, pdfs, state):
         for i, d in enumerate(st[0]):
             book[d] = [st[k + 1][i] for k in range(len(names))]
     first_changed = None
-    for r in rows.itertuples(index=False):
+    for r in _distinct_rows(pdfs):
         old = book.get(r.day)
         key = order_key(r)
         if old is None or key > old[0]:
