@@ -58,7 +58,7 @@ def test_price_ingest_equals_batch_load_across_restart_and_replay(spark, folder,
     inbox = tempfile.mkdtemp(dir=scratch_dir)
     price_store = jobs.PriceStore(tempfile.mkdtemp(dir=scratch_dir))
     land(staging, names[:3], inbox)
-    jobs.stream_price_ingest(spark, stream_of(spark, inbox), price_store)
+    jobs.stream_price_ingest(spark, stream_of(spark, inbox), price_store, compact_every=1)
     land(staging, names[3:], inbox)
     # the second file is delivered again under a new name
     shutil.copy(os.path.join(staging, names[1]), os.path.join(inbox, "again-" + names[1]))
@@ -124,3 +124,14 @@ def test_feature_refresh_stream_equals_batch_build(spark, scratch_dir):
     actual = spark.read.parquet(first).toPandas()
     expected = fp.features_query(spark, tables("sf0.001")).toPandas()
     assert_frames_match(actual, expected, KEY, rtol=1e-9)
+
+
+def test_compaction_keeps_the_current_prices(spark, scratch_dir):
+    staging, names = deliveries(tables("odd"), 6, reverse=True)
+    inbox = tempfile.mkdtemp(dir=scratch_dir)
+    price_store = jobs.PriceStore(tempfile.mkdtemp(dir=scratch_dir))
+    land(staging, names, inbox)
+    jobs.stream_price_ingest(spark, stream_of(spark, inbox), price_store, compact_every=2)
+    assert store.latest_version(spark, price_store.base) is not None
+    actual = jobs.current_prices(spark, price_store).toPandas()
+    assert_frames_match(actual, duck(tables("odd"), pp.PRICE_TABLE_SQL), KEY)

@@ -157,8 +157,9 @@ def nightly_refresh(spark: SparkSession, root: str, price_table_path: str, featu
     raw = read_table(spark, root, "bars")
     as_of = as_of or pp.default_as_of(raw)
     pp.run_daily_append(spark, raw, price_table_path, as_of)
-    stored = pp.read_price_table(spark, store.latest_version(spark, price_table_path))
-    features = build_features(trailing_prices(stored, as_of), factor_table(spark, root))
+    stored = pp.read_price_table(spark, store.latest_version(spark, price_table_path),
+                                 as_of - dt.timedelta(days=HISTORY_DAYS), as_of)
+    features = build_features(stored, factor_table(spark, root))
     return write_feature_table(features, feature_table_path)
 
 

@@ -137,9 +137,17 @@ def run_price_load(spark: SparkSession, root: str, target: str | None = None) ->
     return LoadReport(prices_path, quarantine_path, **counts.asDict())
 
 
-def read_price_table(spark: SparkSession, path: str) -> DataFrame:
-    """A stored price table (or version folder) with the partition column dropped."""
-    return spark.read.parquet(path).select(*bars_src.PRICE_TABLE_COLUMNS)
+def read_price_table(spark: SparkSession, path: str, start: dt.date | None = None,
+                     end: dt.date | None = None) -> DataFrame:
+    """A stored price table (or version folder) with the partition column
+    dropped, optionally limited to dates in ``[start, end)``; the matching
+    year predicates prune whole partitions before any file is opened."""
+    df = spark.read.parquet(path)
+    if start is not None:
+        df = df.where((F.col("year") >= start.year) & (F.col("date") >= F.lit(start)))
+    if end is not None:
+        df = df.where((F.col("year") <= end.year) & (F.col("date") < F.lit(end)))
+    return df.select(*bars_src.PRICE_TABLE_COLUMNS)
 
 
 def load_price_history_query(spark: SparkSession, root: str) -> DataFrame:
@@ -171,7 +179,10 @@ def append_session(spark: SparkSession, bars_df: DataFrame, table: str,
         bars_df.where((F.col("date") >= F.date_sub(day, 1)) & (F.col("date") < day))))
     stored = store.read_stored(spark, table)
     if stored is not None:
-        keys = stored.where(F.col("date") >= F.date_sub(day, 1)).select("date", "ticker")
+        first = as_of - dt.timedelta(days=1)
+        # the year predicate prunes the table's year partitions
+        keys = (stored.where((F.col("year") >= first.year) & (F.col("date") >= F.lit(first)))
+                .select("date", "ticker"))
         incoming = incoming.join(keys, ["date", "ticker"], "left_anti")
     incoming = incoming.persist()
     added = incoming.count()

@@ -22,6 +22,9 @@ result does not depend on how the files were split into batches.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -108,12 +111,15 @@ DELIVERY_SCHEMA = ("date date, ticker string, open double, high double, low doub
 
 
 class PriceStore:
-    """Folders of a streaming price store below ``root``."""
+    """Folders of a streaming price store below ``root``: per-batch delivery
+    folders, per-batch quarantine reports, compacted base versions and the
+    stream checkpoint."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.deliveries = f"{self.root}/deliveries"
         self.quarantine = f"{self.root}/quarantine"
+        self.base = f"{self.root}/base"
         self.checkpoint = f"{self.root}/_checkpoint"
 
 
@@ -131,16 +137,56 @@ def ingest_batch(batch: DataFrame, price_store: PriceStore, batch_id: int) -> in
     return n
 
 
+def _base(spark: SparkSession, price_store: PriceStore) -> tuple[DataFrame | None, int]:
+    """The newest compacted base and the last batch id it covers (-1: none)."""
+    version = store.latest_version(spark, price_store.base)
+    if version is None:
+        return None, -1
+    through = int(version.rsplit("-through-", 1)[1])
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(version), through
+
+
 def current_deliveries(spark: SparkSession, price_store: PriceStore) -> DataFrame | None:
+    """The latest delivery per key over the compacted base and the batches
+    written after it (older batch folders are pruned by their batch id)."""
+    base, through = _base(spark, price_store)
     log = read_batches(spark, price_store.deliveries, DELIVERY_SCHEMA)
-    if log is None:
+    parts = []
+    if base is not None:
+        parts.append(base)
+    if log is not None:
+        parts.append(log.where(F.col(BATCH_COLUMN) > through).drop(BATCH_COLUMN))
+    if not parts:
         return None
-    order = bars_src.delivery_order()
-    payload = F.struct(*[c for c in log.columns if c not in ("date", "ticker", BATCH_COLUMN)])
-    return (log.groupBy("date", "ticker").agg(F.max_by(payload, order).alias("b"))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    payload = F.struct(*[c for c in rows.columns if c not in ("date", "ticker")])
+    return (rows.groupBy("date", "ticker").agg(F.max_by(payload, bars_src.delivery_order()).alias("b"))
             .select("date", "ticker", "b.*"))
 
 
+def compact(spark: SparkSession, price_store: PriceStore, through_batch: int) -> str | None:
+    """Write the resolved deliveries up to ``through_batch`` as a new base
+    version; later reads resolve only the batches after it.  Nothing is
+    deleted: old batch folders stay for the retention policy."""
+    base, through = _base(spark, price_store)
+    if through_batch <= through:
+        return None
+    log = read_batches(spark, price_store.deliveries, DELIVERY_SCHEMA)
+    parts = [p for p in [base, None if log is None else
+                         log.where((F.col(BATCH_COLUMN) > through) & (F.col(BATCH_COLUMN) <= through_batch))
+                         .drop(BATCH_COLUMN)] if p is not None]
+    if not parts:
+        return None
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    payload = F.struct(*[c for c in rows.columns if c not in ("date", "ticker")])
+    resolved = (rows.groupBy("date", "ticker").agg(F.max_by(payload, bars_src.delivery_order()).alias("b"))
+                .select("date", "ticker", "b.*"))
+    path = f"{price_store.base}/v={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}" \
+           f"-through-{through_batch}"
+    resolved.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def current_prices(spark: SparkSession, price_store: PriceStore) -> DataFrame | None:
     """The price table as of the last finished batch."""
     current = current_deliveries(spark, price_store)
@@ -150,9 +196,13 @@ def current_prices(spark: SparkSession, price_store: PriceStore) -> DataFrame |
 
 
 def stream_price_ingest(spark: SparkSession, stream: DataFrame, price_store: PriceStore,
-                        available_now: bool = True) -> None:
+                        available_now: bool = True, compact_every: int | None = None) -> None:
+    """Ingest bar files as they land; every ``compact_every`` batches the
+    store is compacted so reads resolve a bounded number of batch folders."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch, price_store, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(spark, price_store, batch_id)
     run_stream(stream, sink, price_store.checkpoint, available_now)
 
 
