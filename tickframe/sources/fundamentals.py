@@ -32,6 +32,11 @@ STATEMENT_ITEMS = [
 ]
 
 _AS_MAP = T.MapType(T.StringType(), T.StringType())
+# JSON as profile APIs write it: bare NaN and Infinity tokens are read (and
+# later rejected as values), single-quoted text is not JSON, and a malformed
+# snapshot parses to NULL and is unusable.
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
+               "allowNonNumericNumbers": "true", "allowUnquotedControlChars": "false"}
 
 
 def company_info_fields(company_info: DataFrame) -> DataFrame:
@@ -43,7 +48,7 @@ def company_info_fields(company_info: DataFrame) -> DataFrame:
     """
     parsed = company_info.select(
         normalize_symbol("ticker").alias("ticker"), "fetched_at",
-        F.from_json("info", _AS_MAP, {"mode": "PERMISSIVE"}).alias("m"),
+        F.from_json("info", _AS_MAP, STRICT_JSON).alias("m"),
     ).where(F.col("m").isNotNull() & (F.size("m") > 0))
     fields = [parse_number(F.try_element_at("m", F.lit(k))).alias(c) for k, c in PROFILE_NUMBERS]
     fields += [F.try_element_at("m", F.lit(k)).alias(c) for k, c in PROFILE_TEXT]
