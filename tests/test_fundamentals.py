@@ -1,5 +1,5 @@
 """Profile snapshots and statements with awkward values, checked against
-the reference SQL on the same rows (all values made up for the test)."""
+the SQL statement of each job on the same rows (all values made up for the test)."""
 
 from __future__ import annotations
 

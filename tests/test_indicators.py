@@ -1,6 +1,6 @@
 """Daily indicators against a direct evaluation of their definitions.
 
-The reference here computes every exponential mean as an explicit weighted
+The expected values here compute every exponential mean as an explicit weighted
 sum over the whole history (quadratic, fine for a few thousand bars) and the
 EMAs by their recursion from the seed, independently of the grouped pandas
 pass the job uses.

@@ -3,9 +3,9 @@
 Bars arrive as files (daily, backfill and correction deliveries).  Every
 job reads them with the file source, so progress lives in a checkpoint
 folder and a restart resumes at the first unfinished micro-batch.  Sinks
-are ``foreachBatch`` writers that put each batch's output in a folder named
-by its batch id, replacing that folder on a replay: a batch re-run after a
-failure rewrites the same files instead of adding a second copy.
+are ``foreachBatch`` writers that put each batch's output in a new folder
+under its batch id; a batch re-run after a failure writes the same rows
+again, which the per-key readers resolve away, so nothing is overwritten.
 
 Stores are merge-on-read: readers resolve the latest version per key over
 all batch folders, which is the same aggregate a full load runs, so the
@@ -64,8 +64,12 @@ def bar_stream(spark: SparkSession, source: str, file_glob: str | None = None,
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder; a replay replaces it."""
-    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+    """Write one micro-batch's rows to a new folder of its own.  A batch
+    replayed after a failure has the same rows, so a second attempt only
+    repeats rows that every reader resolves per key; nothing is ever
+    overwritten or deleted."""
+    attempt = uuid.uuid4().hex[:12]
+    df.write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/{BATCH_COLUMN}={batch_id}/attempt={attempt}")
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame | None:
@@ -73,7 +77,8 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame | N
     fs, path, _ = store._fs(spark, folder)
     if not fs.exists(path):
         return None
-    return spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(folder)
+    return (spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint, attempt string").parquet(folder)
+            .drop("attempt"))
 
 
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
