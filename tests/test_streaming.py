@@ -118,7 +118,9 @@ def test_feature_refresh_stream_equals_batch_build(spark, scratch_dir):
     land(staging, names, inbox)
     jobs.stream_feature_refresh(spark, stream_of(spark, inbox), price_store, factors, table)
     first = store.latest_version(spark, table)
-    # a run with no new files leaves the table as it is
+    # a run with no new files, or with a file delivered again, leaves the table as it is
+    jobs.stream_feature_refresh(spark, stream_of(spark, inbox), price_store, factors, table)
+    shutil.copy(os.path.join(staging, names[0]), os.path.join(inbox, "again-" + names[0]))
     jobs.stream_feature_refresh(spark, stream_of(spark, inbox), price_store, factors, table)
     assert store.latest_version(spark, table) == first
     actual = spark.read.parquet(first).toPandas()

@@ -215,13 +215,29 @@ def stream_price_ingest(spark: SparkSession, stream: DataFrame, price_store: Pri
 # Feature refresh
 # ---------------------------------------------------------------------------
 
+def changes_store(batch: DataFrame, before: DataFrame | None) -> bool:
+    """Whether any delivery of the batch replaces the stored one of its key
+    (a new key, or a later delivery); a replayed file changes nothing."""
+    current = bars_src.current_bars(batch)
+    if before is None:
+        return not current.isEmpty()
+    stored = before.select("date", "ticker", bars_src.delivery_order().alias("stored"))
+    newer = (current.select("date", "ticker", bars_src.delivery_order().alias("incoming"))
+             .join(stored, ["date", "ticker"], "left")
+             .where(F.col("stored").isNull() | (F.col("incoming") > F.col("stored"))))
+    return not newer.isEmpty()
+
+
 def stream_feature_refresh(spark: SparkSession, stream: DataFrame, price_store: PriceStore,
                            factors: DataFrame, feature_table: str,
                            available_now: bool = True) -> None:
     """Ingest each batch, then rebuild and replace the feature table when
-    the batch brought bars; an empty batch leaves the table as it is."""
+    the batch changed the stored prices; a batch without new bars (empty,
+    or a file delivered again) leaves the table as it is."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if ingest_batch(batch, price_store, batch_id):
+        changed = changes_store(batch, current_deliveries(spark, price_store))
+        ingest_batch(batch, price_store, batch_id)
+        if changed:
             prices = current_prices(spark, price_store)
             fp.write_feature_table(fp.build_features(prices, factors), feature_table)
     run_stream(stream, sink, price_store.checkpoint, available_now)
