@@ -109,6 +109,13 @@ def prices(spark: SparkSession, root: str) -> DataFrame:
     return bars_src.price_table(read_bars(spark, root))
 
 
+def prices_once(spark: SparkSession, root: str) -> DataFrame:
+    """P resolved once and checkpointed, for jobs that read it in several
+    branches (the session calendar and the rows, a bound and the rows):
+    without the cut each branch would re-read and re-shuffle the raw bars."""
+    return cut(prices(spark, root))
+
+
 @dataclass
 class LoadReport:
     prices_path: str
@@ -264,19 +271,19 @@ def one_year_return(prices_df: DataFrame, as_of: dt.date | None = None,
 # --------------------------------------------------------------------------
 
 def price_history_coverage_query(spark: SparkSession, root: str) -> DataFrame:
-    return price_history_coverage(prices(spark, root))
+    return price_history_coverage(prices_once(spark, root))
 
 
 def daily_log_returns_query(spark: SparkSession, root: str) -> DataFrame:
-    return daily_log_returns(prices(spark, root))
+    return daily_log_returns(prices_once(spark, root))
 
 
 def close_matrix_query(spark: SparkSession, root: str) -> DataFrame:
-    return close_matrix(prices(spark, root))
+    return close_matrix(prices_once(spark, root))
 
 
 def one_year_return_query(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    return one_year_return(prices(spark, root), as_of)
+    return one_year_return(prices(spark, root) if as_of else prices_once(spark, root), as_of)
 
 
 def run_daily_append(spark: SparkSession, bars_df: DataFrame, table: str,

@@ -111,7 +111,7 @@ def strategy_vs_benchmark(returns: DataFrame, index_returns: DataFrame) -> DataF
 # ---------------------------------------------------------------------------
 
 def _stages(spark: SparkSession, root: str) -> StrategyStages:
-    return strategy_stages(pp.prices(spark, root), fp.factor_table(spark, root))
+    return strategy_stages(pp.prices_once(spark, root), fp.factor_table(spark, root))
 
 
 def _features(spark: SparkSession, root: str) -> DataFrame:

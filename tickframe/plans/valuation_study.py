@@ -154,7 +154,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def snapshot(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    prices = pp.prices(spark, root)
+    prices = pp.prices(spark, root) if as_of else pp.prices_once(spark, root)
     info = fundamentals.company_info_fields(read_table(spark, root, "company_info"))
     return cut(valuation_snapshot(members(spark, root), info, pp.one_year_return(prices, as_of)))
 
