@@ -74,6 +74,10 @@ def strategy_stages(prices: DataFrame, factors: DataFrame, checkpoint: bool = Tr
         features = fp._cut(features)
     clusters = monthly_clusters(features)
     selection = selection_rows(clusters)
+    if checkpoint:
+        # the selection feeds the lookback and the held tickers' returns;
+        # one cut keeps the monthly k-means from running twice
+        selection = fp._cut(selection)
     sessions = pp.session_index(prices)
     lookback = portfolio.lookback_returns(selection, prices, sessions)
     if checkpoint:
