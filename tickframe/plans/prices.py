@@ -137,13 +137,21 @@ def run_price_load(spark: SparkSession, root: str, target: str | None = None) ->
     # checkpointed so the three consumers never re-read the raw bars.
     current = cut(bars_src.current_bars_with_stats(raw))
     good, bad = bars_src.split_current(current)
-    prices_path = store.replace_table(good.withColumn("year", F.year("date")),
-                                      f"{target}/{PRICE_TABLE}", ["year"])
+    prices_path = store.replace_table(price_table_layout(good), f"{target}/{PRICE_TABLE}", ["year"])
     quarantine_path = store.replace_table(bad, f"{target}/{QUARANTINE_TABLE}")
     counts = bars_src.load_counts(current).first()
     return LoadReport(prices_path, quarantine_path, **counts.asDict())
 
 
+def price_table_layout(prices_df: DataFrame) -> DataFrame:
+    """Rows ready to store: a ``year`` partition column, and tasks holding
+    contiguous date ranges (range partitioning on date, then ticker), so
+    each task writes into one or two year folders instead of every folder,
+    and each file's date statistics are tight for pushed-down filters."""
+    return (prices_df.repartitionByRange("date", "ticker")
+            .withColumn("year", F.year("date")))
+
+
 def read_price_table(spark: SparkSession, path: str, start: dt.date | None = None,
                      end: dt.date | None = None) -> DataFrame:
     """A stored price table (or version folder) with the partition column
@@ -194,7 +202,8 @@ def append_session(spark: SparkSession, bars_df: DataFrame, table: str,
     incoming = incoming.persist()
     added = incoming.count()
     if added:
-        store.append_to_table(incoming.withColumn("year", F.year("date")), table, ["year"])
+        # one session's bars: a single file in its year folder
+        store.append_to_table(incoming.withColumn("year", F.year("date")).coalesce(1), table, ["year"])
     incoming.unpersist()
     return added
 
@@ -296,7 +305,7 @@ def run_daily_append(spark: SparkSession, bars_df: DataFrame, table: str,
     """
     if store.latest_version(spark, table) is None:
         seed = bars_src.price_table(bars_df).where(F.col("date") < F.date_sub(F.lit(as_of), 1))
-        store.replace_table(seed.withColumn("year", F.year("date")), table, ["year"])
+        store.replace_table(price_table_layout(seed), table, ["year"])
     return append_session(spark, bars_df, table, as_of)
 
 
