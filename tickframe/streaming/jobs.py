@@ -276,12 +276,12 @@ def stream_bar_quality_counts(spark: SparkSession, stream: DataFrame, folder: st
     prices = F.to_json(F.struct(*bars_src.PRICE_COLUMNS))
     whole = F.to_json(F.struct(*norm.columns))
     staged = norm.select(
-        "date", "ticker", "file_name",
-        F.date_format("loaded_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("loaded"),
+        "ticker", F.year("date").alias("year"), F.date_format("date", "yyyy-MM-dd").alias("day"),
+        "file_name", F.date_format("loaded_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("loaded"),
         F.sha2(whole, 256).alias("row_hash"), F.sha2(prices, 256).alias("price_hash"),
         (F.col("date") < F.date_sub(F.to_date("loaded_at"), 1)).alias("late"),
         bars_src.rejection_reason().isNotNull().alias("invalid"))
-    counts = staged.groupBy("date", "ticker").applyInPandasWithState(
+    counts = staged.groupBy("ticker", "year").applyInPandasWithState(
         st.bar_quality_state, st.QUALITY_OUTPUT, st.QUALITY_STATE, "update",
         GroupStateTimeout.NoTimeout)
 
@@ -292,7 +292,7 @@ def stream_bar_quality_counts(spark: SparkSession, stream: DataFrame, folder: st
 
 def bar_quality_view(spark: SparkSession, folder: str) -> DataFrame:
     log = read_batches(spark, f"{folder}/per_key", st.QUALITY_OUTPUT)
-    latest = latest_per_key(log, ["date", "ticker", "file_name"])
+    latest = latest_per_key(log, ["ticker", "year", "file_name"])
     return (latest.groupBy("file_name")
             .agg(*[F.sum(c).cast("bigint").alias(c)
                    for c in ["rows", "repeated", "late", "corrections", "invalid"]],

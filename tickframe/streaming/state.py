@@ -87,53 +87,57 @@ def monthly_dollar_volume_state(key, pdfs, state):
 
 
 # ---------------------------------------------------------------------------
-# Delivery quality per (date, ticker), reported per file
+# Delivery quality per (ticker, year), reported per file
 # ---------------------------------------------------------------------------
 
-QUALITY_STATE = ("row_hash array<string>, file_name array<string>, loaded array<string>, "
-                 "price_hash array<string>, late array<boolean>, invalid array<boolean>, "
-                 "copies array<bigint>")
-QUALITY_OUTPUT = ("date date, ticker string, file_name string, rows bigint, repeated bigint, "
+QUALITY_STATE = ("row_hash array<string>, day array<string>, file_name array<string>, "
+                 "loaded array<string>, price_hash array<string>, late array<boolean>, "
+                 "invalid array<boolean>, copies array<bigint>")
+QUALITY_OUTPUT = ("ticker string, year int, file_name string, rows bigint, repeated bigint, "
                   "late bigint, corrections bigint, invalid bigint, first_loaded string")
 
 
 def bar_quality_state(key, pdfs, state):
-    """State: every distinct delivered row of the key with its copy count.
-    Emits, per file that delivered the key, the rows, repeats, late rows,
-    corrections and invalid rows it contributed."""
-    date, ticker = key
+    """State: every distinct delivered row of one ticker and year with its
+    copy count.  Emits, per file that delivered rows of the group, the rows,
+    repeats, late rows, corrections (an earlier load of the same day with
+    other prices exists) and invalid rows it contributed."""
+    ticker, year = key
     seen: dict[str, list] = {}
     if state.exists:
-        h, f, ld, ph, late, inv, cnt = state.get
+        h, day, f, ld, ph, late, inv, cnt = state.get
         for i in range(len(h)):
-            seen[h[i]] = [f[i], ld[i], ph[i], bool(late[i]), bool(inv[i]), int(cnt[i])]
-    fields = ["row_hash", "file_name", "loaded", "price_hash", "late", "invalid"]
+            seen[h[i]] = [day[i], f[i], ld[i], ph[i], bool(late[i]), bool(inv[i]), int(cnt[i])]
+    fields = ["row_hash", "day", "file_name", "loaded", "price_hash", "late", "invalid"]
     for chunk in pdfs:
         if not len(chunk):
             continue
         # copies of one row collapse to a count per chunk before the loop
         for r in chunk.groupby(fields, sort=False).size().reset_index(name="n").itertuples(index=False):
             if r.row_hash in seen:
-                seen[r.row_hash][5] += int(r.n)
+                seen[r.row_hash][6] += int(r.n)
             else:
-                seen[r.row_hash] = [r.file_name, r.loaded, r.price_hash, bool(r.late), bool(r.invalid),
-                                    int(r.n)]
+                seen[r.row_hash] = [r.day, r.file_name, r.loaded, r.price_hash, bool(r.late),
+                                    bool(r.invalid), int(r.n)]
     hashes = sorted(seen)
-    state.update((hashes, *[[seen[h][i] for h in hashes] for i in range(6)]))
+    state.update((hashes, *[[seen[h][i] for h in hashes] for i in range(7)]))
+    by_day: dict[str, list] = {}
+    for entry in seen.values():
+        by_day.setdefault(entry[0], []).append(entry)
     per_file: dict[str, list] = {}
-    entries = list(seen.values())
-    for f, loaded, ph, late, inv, cnt in entries:
-        corrected = any(o[1] < loaded and o[2] != ph for o in entries)
-        acc = per_file.setdefault(f, [0, 0, 0, 0, 0, loaded])
-        acc[0] += cnt
-        acc[1] += cnt - 1
-        acc[2] += cnt if late else 0
-        acc[3] += cnt if corrected else 0
-        acc[4] += cnt if inv else 0
-        acc[5] = min(acc[5], loaded)
+    for entries in by_day.values():
+        for _, f, loaded, ph, late, inv, cnt in entries:
+            corrected = any(o[2] < loaded and o[3] != ph for o in entries)
+            acc = per_file.setdefault(f, [0, 0, 0, 0, 0, loaded])
+            acc[0] += cnt
+            acc[1] += cnt - 1
+            acc[2] += cnt if late else 0
+            acc[3] += cnt if corrected else 0
+            acc[4] += cnt if inv else 0
+            acc[5] = min(acc[5], loaded)
     files = sorted(per_file)
     yield pd.DataFrame({
-        "date": [date] * len(files), "ticker": [ticker] * len(files), "file_name": files,
+        "ticker": [ticker] * len(files), "year": [year] * len(files), "file_name": files,
         "rows": [per_file[f][0] for f in files], "repeated": [per_file[f][1] for f in files],
         "late": [per_file[f][2] for f in files], "corrections": [per_file[f][3] for f in files],
         "invalid": [per_file[f][4] for f in files], "first_loaded": [per_file[f][5] for f in files],
