@@ -250,11 +250,11 @@ def stream_feature_refresh(spark: SparkSession, stream: DataFrame, price_store:
 def stream_monthly_dollar_volume(spark: SparkSession, stream: DataFrame, folder: str,
                                  available_now: bool = True) -> None:
     staged = bars_src.normalize_bars(stream).select(
-        "ticker", F.last_day("date").alias("month"),
+        "ticker", F.year("date").alias("year"),
         F.date_format("date", "yyyy-MM-dd").alias("day"), version_key().alias("version"),
         bars_src.rejection_reason().isNull().alias("valid"), dollar_volume().alias("dv"),
         F.col("volume").isNull().alias("volume_null"), *tie_columns())
-    totals = staged.groupBy("ticker", "month").applyInPandasWithState(
+    totals = staged.groupBy("ticker", "year").applyInPandasWithState(
         st.monthly_dollar_volume_state, st.MONTHLY_OUTPUT, st.MONTHLY_STATE, "update",
         GroupStateTimeout.NoTimeout)
 

@@ -50,7 +50,7 @@ def _distinct_rows(pdfs: Iterator[pd.DataFrame]):
 
 
 # ---------------------------------------------------------------------------
-# Monthly dollar volume per (ticker, month)
+# Monthly dollar volume per (ticker, year), reported per month
 # ---------------------------------------------------------------------------
 
 MONTHLY_STATE = ("dates array<string>, versions array<string>, valid array<boolean>, "
@@ -60,9 +60,10 @@ MONTHLY_OUTPUT = ("ticker string, month date, bars bigint, dollar_volume double,
 
 
 def monthly_dollar_volume_state(key, pdfs, state):
-    """State: the current delivery of each date of the month.  Emits the
-    month's totals over its current, valid bars."""
-    ticker, month = key
+    """State: the current delivery of each date of one ticker and year.
+    Emits the totals over current, valid bars of every month of the group
+    (a month left without valid bars reports zero bars)."""
+    ticker, _ = key
     current: dict[str, tuple] = {}
     if state.exists:
         dates, versions, valid, dv, vnull = state.get
@@ -70,19 +71,30 @@ def monthly_dollar_volume_state(key, pdfs, state):
             current[d] = (versions[i], valid[i], dv[i], vnull[i])
     for r in _distinct_rows(pdfs):
         old = current.get(r.day)
-        key = order_key(r)
-        if old is None or key > old[0]:
+        order = order_key(r)
+        if old is None or order > old[0]:
             dv = None if r.dv is None or (isinstance(r.dv, float) and math.isnan(r.dv)) else float(r.dv)
-            current[r.day] = (key, bool(r.valid), dv, bool(r.volume_null))
+            current[r.day] = (order, bool(r.valid), dv, bool(r.volume_null))
     days = sorted(current)
     state.update((days, [current[d][0] for d in days], [current[d][1] for d in days],
                   [current[d][2] for d in days], [current[d][3] for d in days]))
-    good = [current[d] for d in days if current[d][1]]
-    volumes = [v[2] for v in good if not v[3] and v[2] is not None]
+    months: dict[str, list] = {}
+    for d in days:
+        acc = months.setdefault(d[:7], [0, [], 0])
+        version, ok, dv, vnull = current[d]
+        if ok:
+            acc[0] += 1
+            if vnull:
+                acc[2] += 1
+            elif dv is not None:
+                acc[1].append(dv)
+    keys = sorted(months)
     yield pd.DataFrame({
-        "ticker": [ticker], "month": [month], "bars": [len(good)],
-        "dollar_volume": [float(sum(volumes)) if volumes else None],
-        "null_volume": [sum(1 for v in good if v[3])],
+        "ticker": [ticker] * len(keys),
+        "month": [(pd.Timestamp(k + "-01") + pd.offsets.MonthEnd(0)).date() for k in keys],
+        "bars": [months[k][0] for k in keys],
+        "dollar_volume": [float(sum(months[k][1])) if months[k][1] else None for k in keys],
+        "null_volume": [months[k][2] for k in keys],
     })
 
 
