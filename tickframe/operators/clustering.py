@@ -54,6 +54,7 @@ def seeded_lloyd(x: np.ndarray, centres: np.ndarray, max_iter: int = MAX_ITER) -
 
 def rsi_seeded_centres(features: list[str], seeds=(30.0, 45.0, 55.0, 70.0),
                        seed_feature: str = "rsi") -> np.ndarray:
+    """Initial centres: every feature 0 except the seed feature at the given levels."""
     centres = np.zeros((len(seeds), len(features)))
     centres[:, features.index(seed_feature)] = seeds
     return centres

@@ -63,6 +63,7 @@ def drop_missing(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
 
 
 def distinct_keys(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Distinct symbols, dates or sectors."""
     return df.select(*cols).distinct()
 
 
@@ -114,6 +115,7 @@ def parse_date(c) -> Column:
 
 
 def format_date(c) -> Column:
+    """A date as ``yyyy-MM-dd`` text."""
     return F.date_format(c, "yyyy-MM-dd")
 
 
@@ -123,6 +125,7 @@ def shift_days(c, n: int) -> Column:
 
 
 def months_back(c, months: int) -> Column:
+    """A date moved back by calendar months."""
     return F.add_months(c, -months)
 
 

@@ -84,6 +84,7 @@ def seeded_ema(values: pd.Series, n: int) -> pd.Series:
 
 
 def rsi_series(x: pd.Series, n: int = RSI_LENGTH) -> pd.Series:
+    """RSI of one ordered series from the normalised exponential means of gains and losses."""
     d = x.diff()
     gain = normalized_ewm(d.clip(lower=0), n)
     loss = normalized_ewm((-d).clip(lower=0), n)
@@ -92,6 +93,7 @@ def rsi_series(x: pd.Series, n: int = RSI_LENGTH) -> pd.Series:
 
 
 def true_range(high: pd.Series, low: pd.Series, close: pd.Series) -> pd.Series:
+    """Largest of high - low and the distances of high and low from the previous close; NULL on the first bar."""
     prev = close.shift(1)
     parts = pd.concat([high - low, (high - prev).abs(), (low - prev).abs()], axis=1)
     return parts.max(axis=1, skipna=False)

@@ -29,6 +29,7 @@ def qcol(name: str) -> Column:
 
 @dataclass
 class Moments:
+    """Count, means and population covariance matrix of named columns."""
     columns: list[str]
     n: int
     mean: np.ndarray
@@ -79,6 +80,7 @@ def moments(wide: DataFrame, columns: list[str]) -> Moments:
 
 @dataclass
 class LinearFit:
+    """Intercept and slopes of a least-squares fit, scored as a column expression."""
     features: list[str]
     intercept: float
     coef: list[float]

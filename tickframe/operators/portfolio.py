@@ -79,6 +79,7 @@ def return_matrix(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def annualised_mean(mat: pd.DataFrame, frequency: int = FREQUENCY) -> pd.Series:
+    """Annualised compound mean of each column's non-null returns."""
     n = mat.notna().sum()
     growth = (1 + mat).prod(skipna=True)
     mu = growth ** (frequency / n.where(n > 0)) - 1
@@ -191,6 +192,7 @@ def best_return_portfolio(excess: np.ndarray, lo: float, cap: float) -> np.ndarr
 
 
 def sharpe_ratio(w: np.ndarray, mu: np.ndarray, cov: np.ndarray, risk_free: float) -> float:
+    """(mu.w - risk_free) / sqrt(w'Sw)."""
     var = float(w @ cov @ w)
     return (float(mu @ w) - risk_free) / np.sqrt(var) if var > 0 else float("inf")
 

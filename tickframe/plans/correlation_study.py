@@ -50,6 +50,7 @@ ABLATION_MODELS = [
 # ---------------------------------------------------------------------------
 
 def historical_metrics(daily: DataFrame) -> DataFrame:
+    """Daily return, 20/50-day moving averages, 20-day volatility, 20-day volume average and positive-denominator P/B and P/E per (date, ticker)."""
     return daily.select("date", "ticker", *metrics.METRICS)
 
 
@@ -79,6 +80,7 @@ def latest_ratios(daily: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def seeded_digest(c) -> F.Column:
+    """MD5 hex digest of the seed followed by the value: a reproducible, engine-independent sort key."""
     return F.md5(F.concat(F.lit(SEED), c))
 
 
@@ -93,6 +95,7 @@ def sample_tickers(constituents: DataFrame, n: int = SAMPLE_SIZE) -> DataFrame:
 
 
 def study_index_returns(index_levels: DataFrame, since: str = STUDY_START) -> DataFrame:
+    """The main index's simple daily return over the study period, recomputed from its first date (first return NULL), as the target."""
     return (market.index_daily_returns(index_levels, since=since)
             .select("date", F.col("daily_return").alias("target")))
 
@@ -118,10 +121,12 @@ def long_matrix(rows: DataFrame, sample: DataFrame, index_returns: DataFrame,
 
 
 def feature_matrix(long: DataFrame) -> DataFrame:
+    """The long feature matrix: one row per kept (date, feature) with its value and the target."""
     return long.select("date", "feature", "value", "target")
 
 
 def target_correlation(long: DataFrame) -> DataFrame:
+    """Pearson correlation of each feature with the target over the matrix dates; NULL for a constant side or fewer than two dates."""
     corr = guarded_corr("value", "target")
     return (long.groupBy("feature")
             .agg(F.count(F.lit(1)).alias("n"), corr.alias("correlation"))
@@ -162,6 +167,7 @@ def train_test_split(long: DataFrame, test_fraction: float = TEST_FRACTION) -> D
 
 @dataclass
 class WideMatrix:
+    """The matrix pivoted to one column per feature, with the sorted feature names."""
     frame: DataFrame
     features: list[str]
 
@@ -176,6 +182,7 @@ def wide_matrix(long: DataFrame, split: DataFrame) -> WideMatrix:
 
 
 def correlation_scenarios(long: DataFrame, groups: DataFrame, split: DataFrame) -> DataFrame:
+    """Hold-out R2 and MAE of least squares on the 'high' features alone and with the 'low' ones, with the R2 gain and MAE reduction of adding them."""
     wm = wide_matrix(long, split)
     grouped = {r["feature"]: r["group"] for r in groups.collect()}
     high = [f for f in wm.features if grouped.get(f) == "high"]
@@ -193,6 +200,7 @@ def correlation_scenarios(long: DataFrame, groups: DataFrame, split: DataFrame)
 
 
 def feature_ablation(long: DataFrame, split: DataFrame) -> DataFrame:
+    """Hold-out R2 and MAE of four nested feature sets, with the mean absolute pairwise correlation of each set's features on all matrix dates."""
     wm = wide_matrix(long, split)
     metric_of = {r["feature"]: r["metric"] for r in long.select("feature", "metric").distinct().collect()}
     cols = wm.features + ["target"]
@@ -217,53 +225,65 @@ def feature_ablation(long: DataFrame, split: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily metrics of every ticker since the study start, with today's per-share values."""
     return metrics.daily_metrics(price_table(spark, root), per_share(spark, root), STUDY_START)
 
 
 def historical_metrics_query(spark: SparkSession, root: str) -> DataFrame:
+    """Daily metrics per ticker since the study start."""
     return historical_metrics(daily(spark, root))
 
 
 def stock_features_query(spark: SparkSession, root: str) -> DataFrame:
+    """Complete basic feature rows (return, P/B, P/E, volatility) per ticker."""
     return stock_features(daily(spark, root))
 
 
 def stock_features_extended_query(spark: SparkSession, root: str) -> DataFrame:
+    """Complete extended feature rows, signed ratios, per ticker."""
     return stock_features_extended(daily(spark, root))
 
 
 def latest_ratios_query(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's ratios on its latest bar with the per-share values behind them."""
     return latest_ratios(daily(spark, root))
 
 
 def describe_metrics_by_ticker_query(spark: SparkSession, root: str) -> DataFrame:
+    """Exact count, mean, std, min, quartiles and max of each daily metric per ticker."""
     long = metrics.to_long(historical_metrics(daily(spark, root)), ["date", "ticker"], metrics.METRICS)
     return metrics.describe(long, ["ticker", "metric"])
 
 
 def approx_describe_metrics_query(spark: SparkSession, root: str) -> DataFrame:
+    """The per-ticker metric summary with sketch quartiles, for very large universes."""
     long = metrics.to_long(historical_metrics(daily(spark, root)), ["date", "ticker"], metrics.METRICS)
     return metrics.describe(long, ["ticker", "metric"], approximate=True)
 
 
 def ljung_box_query(spark: SparkSession, root: str) -> DataFrame:
+    """Ljung-Box statistic and p-value (10 lags) of each daily metric per ticker."""
     long = metrics.to_long(historical_metrics(daily(spark, root)), ["date", "ticker"], metrics.METRICS)
     return metrics.ljung_box(long, ["ticker", "metric"])
 
 
 def correlation_matrix_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per-ticker Pearson matrix of the daily metrics on pairwise-complete days."""
     return metrics.correlation_matrix(historical_metrics(daily(spark, root)), ["ticker"], metrics.METRICS)
 
 
 def average_correlation_query(spark: SparkSession, root: str) -> DataFrame:
+    """Cell-wise mean of the per-ticker correlation matrices."""
     return metrics.average_correlation(correlation_matrix_query(spark, root))
 
 
 def sample_tickers_query(spark: SparkSession, root: str) -> DataFrame:
+    """The seeded sample of five index members."""
     return sample_tickers(members(spark, root))
 
 
 def study_matrix(spark: SparkSession, root: str, extended: bool = False) -> DataFrame:
+    """The long matrix of the sampled tickers' basic (or extended) features on complete dates, checkpointed because every later stage reads it."""
     d = daily(spark, root)
     rows = stock_features_extended(d) if extended else stock_features(d)
     names = EXTENDED_METRICS if extended else BASIC_METRICS
@@ -273,32 +293,39 @@ def study_matrix(spark: SparkSession, root: str, extended: bool = False) -> Data
 
 
 def feature_matrix_query(spark: SparkSession, root: str) -> DataFrame:
+    """The long basic feature matrix of the sampled tickers with the index return."""
     return feature_matrix(study_matrix(spark, root))
 
 
 def feature_matrix_extended_query(spark: SparkSession, root: str) -> DataFrame:
+    """The long extended feature matrix of the sampled tickers with the index return."""
     return feature_matrix(study_matrix(spark, root, extended=True))
 
 
 def target_correlation_query(spark: SparkSession, root: str) -> DataFrame:
+    """Each matrix feature's correlation with the index return."""
     return target_correlation(study_matrix(spark, root))
 
 
 def split_by_correlation_query(spark: SparkSession, root: str) -> DataFrame:
+    """The 'high' and 'low' feature groups by signed correlation."""
     return split_by_correlation(target_correlation(study_matrix(spark, root)))
 
 
 def train_test_split_query(spark: SparkSession, root: str) -> DataFrame:
+    """The seeded 80/20 split of the matrix dates."""
     return train_test_split(study_matrix(spark, root))
 
 
 def correlation_scenarios_query(spark: SparkSession, root: str) -> DataFrame:
+    """Hold-out comparison of high-correlation features alone and with low-correlation ones."""
     long = study_matrix(spark, root)
     return correlation_scenarios(long, split_by_correlation(target_correlation(long)),
                                  train_test_split(long))
 
 
 def feature_ablation_query(spark: SparkSession, root: str) -> DataFrame:
+    """Hold-out accuracy and redundancy of the four nested feature sets."""
     long = study_matrix(spark, root, extended=True)
     return feature_ablation(long, train_test_split(long))
 

@@ -41,6 +41,7 @@ def _cut(df: DataFrame) -> DataFrame:
 
 @dataclass
 class FeatureStages:
+    """Every intermediate DataFrame of one feature build, for jobs that report a stage."""
     daily: DataFrame
     monthly: DataFrame
     liquid: DataFrame
@@ -82,10 +83,12 @@ def feature_stages(prices: DataFrame, factors: DataFrame,
 
 
 def build_features(prices: DataFrame, factors: DataFrame, **kw) -> DataFrame:
+    """The 18-feature monthly table from a price table and the factor table."""
     return feature_stages(prices, factors, **kw).features
 
 
 def factor_table(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly factor table of a folder of raw tables."""
     return load_factor_table(read_table(spark, root, "factor_returns"))
 
 
@@ -99,32 +102,39 @@ def write_feature_table(features: DataFrame, target: str) -> str:
 # ---------------------------------------------------------------------------
 
 def daily_indicators_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per-bar indicators of the validated price table."""
     return indicators.daily_indicators(price_table(spark, root))
 
 
 def monthly_panel_query(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end indicators and mean dollar volume per ticker."""
     return panel.monthly_panel(indicators.daily_indicators(price_table(spark, root)))
 
 
 def liquid_universe_query(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's most liquid tickers with their liquidity and average rank."""
     monthly = monthly_panel_query(spark, root)
     return panel.liquid_universe(monthly).select("date", "ticker", "liquidity", "liquidity_rank")
 
 
 def horizon_returns_query(spark: SparkSession, root: str) -> DataFrame:
+    """Winsorised, per-month-normalised 1-12 month returns of the liquid panel."""
     return panel.horizon_returns(panel.liquid_universe(monthly_panel_query(spark, root)))
 
 
 def approx_return_quantiles_query(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based winsorisation bounds of the raw horizon returns per ticker and horizon."""
     return panel.approx_return_quantiles(panel.liquid_universe(monthly_panel_query(spark, root)))
 
 
 def rolling_factor_betas_query(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling 24-month factor slopes per ticker."""
     stages = feature_stages(price_table(spark, root), factor_table(spark, root))
     return stages.betas
 
 
 def load_factor_table_query(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly factor table in fractions, labelled by month end."""
     return factor_table(spark, root)
 
 

@@ -118,6 +118,7 @@ def prices_once(spark: SparkSession, root: str) -> DataFrame:
 
 @dataclass
 class LoadReport:
+    """Where a load wrote its tables and what it counted."""
     prices_path: str
     quarantine_path: str
     rows_read: int
@@ -172,6 +173,7 @@ def load_price_history_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantined_bars_query(spark: SparkSession, root: str) -> DataFrame:
+    """Current bars that fail validation, with file, load time and reason."""
     return bars_src.quarantined(read_bars(spark, root))
 
 
@@ -280,18 +282,22 @@ def one_year_return(prices_df: DataFrame, as_of: dt.date | None = None,
 # --------------------------------------------------------------------------
 
 def price_history_coverage_query(spark: SparkSession, root: str) -> DataFrame:
+    """First and last session, bars and missing sessions per ticker."""
     return price_history_coverage(prices_once(spark, root))
 
 
 def daily_log_returns_query(spark: SparkSession, root: str) -> DataFrame:
+    """Daily log returns on the shared session calendar, NULL across gaps."""
     return daily_log_returns(prices_once(spark, root))
 
 
 def close_matrix_query(spark: SparkSession, root: str) -> DataFrame:
+    """Adjusted closes pivoted to one column per ticker (display and export only)."""
     return close_matrix(prices_once(spark, root))
 
 
 def one_year_return_query(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Trailing 370-day close-to-close return per ticker as of the day after the last session (or ``as_of``)."""
     return one_year_return(prices(spark, root) if as_of else prices_once(spark, root), as_of)
 
 

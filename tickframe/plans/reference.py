@@ -46,18 +46,22 @@ def sector_member_counts(constituents: DataFrame, prices: DataFrame) -> DataFram
 
 
 def sector_member_counts_query(spark: SparkSession, root: str) -> DataFrame:
+    """Members per sector and sub-industry and how many have prices."""
     return sector_member_counts(members(spark, root), price_table(spark, root))
 
 
 def index_daily_returns_query(spark: SparkSession, root: str) -> DataFrame:
+    """The main index's daily series with its simple return."""
     return market.index_daily_returns(read_table(spark, root, "index_levels"))
 
 
 def company_info_fields_query(spark: SparkSession, root: str) -> DataFrame:
+    """Valuation fields of each ticker's latest usable profile snapshot."""
     return fundamentals.company_info_fields(read_table(spark, root, "company_info"))
 
 
 def latest_statement_items_query(spark: SparkSession, root: str) -> DataFrame:
+    """Assets, liabilities and net income of each ticker's newest annual statements."""
     return fundamentals.latest_statement_items(read_table(spark, root, "financials"))
 
 
@@ -70,6 +74,7 @@ def per_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def per_share_values_query(spark: SparkSession, root: str) -> DataFrame:
+    """Book value and earnings per share of every ticker with statements and a profile."""
     return per_share(spark, root)
 
 

@@ -31,6 +31,7 @@ RSI_SEEDS = (30.0, 45.0, 55.0, 70.0)
 
 
 def monthly_clusters(features: DataFrame) -> DataFrame:
+    """The seeded 4-means label of every feature row, one fit per month."""
     return clustering.monthly_clusters(features, fp.FEATURE_COLUMNS, "date", RSI_SEEDS, "rsi")
 
 
@@ -58,6 +59,7 @@ def cluster_selection(clusters: DataFrame, cluster: int = HIGH_RSI_CLUSTER) -> D
 
 @dataclass
 class StrategyStages:
+    """Every intermediate DataFrame of one strategy run."""
     prices: DataFrame
     features: DataFrame
     clusters: DataFrame
@@ -69,6 +71,7 @@ class StrategyStages:
 
 
 def strategy_stages(prices: DataFrame, factors: DataFrame, checkpoint: bool = True) -> StrategyStages:
+    """Features, clusters, selection, lookback returns, weights and daily returns of the strategy as one plan; shared stages are checkpointed."""
     features = fp.build_features(prices, factors, checkpoint=checkpoint)
     if checkpoint:
         features = fp._cut(features)
@@ -123,23 +126,28 @@ def _features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_clusters_query(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster labels of the feature table, one independent fit per month."""
     return monthly_clusters(_features(spark, root))
 
 
 def cluster_profile_query(spark: SparkSession, root: str) -> DataFrame:
+    """Members and mean RSI, MACD and ATR per month and cluster."""
     features = _features(spark, root)
     return cluster_profile(monthly_clusters(features), features)
 
 
 def cluster_selection_query(spark: SparkSession, root: str) -> DataFrame:
+    """Tickers to hold from each rebalance date."""
     return cluster_selection(monthly_clusters(_features(spark, root)))
 
 
 def expected_returns_query(spark: SparkSession, root: str) -> DataFrame:
+    """Annualised compound mean lookback return per rebalance date and selected ticker."""
     return portfolio.expected_returns(_stages(spark, root).lookback)
 
 
 def annualized_covariance_query(spark: SparkSession, root: str) -> DataFrame:
+    """Annualised lookback covariance of every pair of tickers selected together."""
     return portfolio.annualized_covariance(_stages(spark, root).lookback)
 
 
@@ -157,6 +165,7 @@ def max_sharpe_weights_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rebalance_holdings_query(spark: SparkSession, root: str) -> DataFrame:
+    """Each rebalance date's weights with the month they are held."""
     weights = _stages(spark, root).weights
     return weights.withColumn("hold_until", F.last_day("rebalance_date"))
 
@@ -169,6 +178,7 @@ def cluster_strategy_returns_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def strategy_vs_benchmark_query(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative strategy and index curves over the strategy's span."""
     returns = fp._cut(_stages(spark, root).returns)
     index = index_daily_returns(read_table(spark, root, "index_levels"))
     return strategy_vs_benchmark(returns, index)

@@ -71,6 +71,7 @@ def three_sigma_filter(df: DataFrame, columns: list[str], n_std: float = N_STD)
 
 
 def valuation_outlier_filter(snapshot: DataFrame) -> DataFrame:
+    """Snapshot rows surviving the sequential three-sigma filter on P/E, P/B and percent return (infinite values count as missing)."""
     staged = snapshot.select("ticker", finite("pe").alias("pe"), finite("pb").alias("pb"),
                              finite(F.col("return_1y") * 100).alias("return_pct"), "sector")
     return three_sigma_filter(cut(staged), OUTLIER_COLUMNS)
@@ -132,6 +133,7 @@ def sector_box_stats(snapshot: DataFrame, value: str = "return_1y") -> DataFrame
 
 
 def describe_valuation(snapshot: DataFrame) -> DataFrame:
+    """Count, mean, std, min, quartiles and max of each numeric snapshot column."""
     long = metrics.to_long(snapshot, ["ticker"], SNAPSHOT_METRICS)
     return metrics.describe(long, ["metric"])
 
@@ -154,6 +156,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def snapshot(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """The valuation snapshot of a folder of raw tables, checkpointed because the study reads it several times."""
     prices = pp.prices(spark, root) if as_of else pp.prices_once(spark, root)
     info = fundamentals.company_info_fields(read_table(spark, root, "company_info"))
     return cut(valuation_snapshot(members(spark, root), info, pp.one_year_return(prices, as_of)))
@@ -167,10 +170,12 @@ def valuation_snapshot_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def valuation_outlier_filter_query(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot rows that survive the three-sigma filter."""
     return valuation_outlier_filter(snapshot(spark, root))
 
 
 def market_valuation_regression_query(spark: SparkSession, root: str) -> DataFrame:
+    """Market-wide regressions of percent return on P/E, P/B and both, with inference."""
     return market_valuation_regression(valuation_outlier_filter(snapshot(spark, root)))
 
 
@@ -182,14 +187,17 @@ def sector_valuation_study_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sector_box_stats_query(spark: SparkSession, root: str) -> DataFrame:
+    """Box-plot statistics of one-year return per sector."""
     return sector_box_stats(snapshot(spark, root))
 
 
 def describe_valuation_query(spark: SparkSession, root: str) -> DataFrame:
+    """Summary statistics of the snapshot's numeric columns."""
     return describe_valuation(snapshot(spark, root))
 
 
 def profile_columns_query(spark: SparkSession, root: str) -> DataFrame:
+    """Type and non-null count of every snapshot column."""
     return profile_columns(snapshot(spark, root))
 
 

@@ -43,6 +43,7 @@ DELIVERY_ORDER = ["loaded_at", "file_name", "exchange", *PRICE_COLUMNS, "volume"
 
 
 def delivery_order() -> F.Column:
+    """The struct whose maximum is a key's current delivery."""
     return F.struct(*DELIVERY_ORDER)
 
 
@@ -81,6 +82,7 @@ def rejection_reason() -> F.Column:
 
 
 def classify(current: DataFrame) -> DataFrame:
+    """Add the validation reason (NULL for a valid bar)."""
     return current.withColumn("reason", rejection_reason())
 
 

@@ -40,6 +40,7 @@ def committed_versions(spark: SparkSession, table: str) -> list[str]:
 
 
 def latest_version(spark: SparkSession, table: str) -> str | None:
+    """Path of the newest finished version of a stored table, or None."""
     versions = committed_versions(spark, table)
     return versions[-1] if versions else None
 
@@ -68,6 +69,7 @@ def append_to_table(df: DataFrame, table: str, partition_by: list[str] | None =
 
 
 def read_table_version(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read one version folder of a stored table."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

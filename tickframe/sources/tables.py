@@ -86,4 +86,5 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The delivered bars of a folder of raw tables."""
     return read_table(spark, root, "bars")

@@ -249,6 +249,7 @@ def stream_feature_refresh(spark: SparkSession, stream: DataFrame, price_store:
 
 def stream_monthly_dollar_volume(spark: SparkSession, stream: DataFrame, folder: str,
                                  available_now: bool = True) -> None:
+    """Keep per-ticker monthly bar counts and dollar volume current as bar files arrive; a later delivery of a day replaces the earlier one's contribution."""
     staged = bars_src.normalize_bars(stream).select(
         "ticker", F.year("date").alias("year"),
         F.date_format("date", "yyyy-MM-dd").alias("day"), version_key().alias("version"),
@@ -264,6 +265,7 @@ def stream_monthly_dollar_volume(spark: SparkSession, stream: DataFrame, folder:
 
 
 def monthly_dollar_volume_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The current monthly totals: each key's latest emission, months without valid bars left out."""
     log = read_batches(spark, f"{folder}/totals", st.MONTHLY_OUTPUT)
     latest = latest_per_key(log, ["month", "ticker"])
     return latest.where(F.col("bars") > 0).select("month", "ticker", "bars", "dollar_volume",
@@ -272,6 +274,7 @@ def monthly_dollar_volume_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_bar_quality_counts(spark: SparkSession, stream: DataFrame, folder: str,
                               available_now: bool = True) -> None:
+    """Count, per delivered file, rows, repeats, late bars, corrections and invalid bars as files arrive."""
     norm = bars_src.normalize_bars(stream)
     prices = F.to_json(F.struct(*bars_src.PRICE_COLUMNS))
     whole = F.to_json(F.struct(*norm.columns))
@@ -291,6 +294,7 @@ def stream_bar_quality_counts(spark: SparkSession, stream: DataFrame, folder: st
 
 
 def bar_quality_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The current per-file delivery counts."""
     log = read_batches(spark, f"{folder}/per_key", st.QUALITY_OUTPUT)
     latest = latest_per_key(log, ["ticker", "year", "file_name"])
     return (latest.groupBy("file_name")
@@ -303,6 +307,7 @@ def bar_quality_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_indicators(spark: SparkSession, stream: DataFrame, folder: str,
                             available_now: bool = True) -> None:
+    """Keep RSI, Garman-Klass, Bollinger bands and dollar volume current per bar from per-ticker state."""
     norm = bars_src.normalize_bars(stream)
     staged = norm.select(
         "ticker", F.date_format("date", "yyyy-MM-dd").alias("day"), version_key().alias("version"),
@@ -317,6 +322,7 @@ def stream_daily_indicators(spark: SparkSession, stream: DataFrame, folder: str,
 
 
 def daily_indicators_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The current per-bar indicators: each key's latest emission, deleted bars left out."""
     log = read_batches(spark, f"{folder}/rows", st.INDICATOR_OUTPUT)
     latest = latest_per_key(log, ["date", "ticker"])
     return latest.where(~F.col("deleted")).select(
@@ -333,12 +339,14 @@ def _bars_as_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_price_ingest_query(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the bars table into a fresh price store and return its current prices."""
     price_store = PriceStore(run_folder(spark, "price_stream"))
     stream_price_ingest(spark, _bars_as_stream(spark, root), price_store)
     return current_prices(spark, price_store)
 
 
 def stream_feature_refresh_query(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the bars table, rebuilding the feature table after each batch that changes prices; return the last version."""
     price_store = PriceStore(run_folder(spark, "price_stream"))
     table = run_folder(spark, fp.FEATURE_TABLE)
     stream_feature_refresh(spark, _bars_as_stream(spark, root), price_store,
@@ -347,18 +355,21 @@ def stream_feature_refresh_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_monthly_dollar_volume_query(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the bars table into monthly dollar-volume totals."""
     folder = run_folder(spark, "monthly_dollar_volume_stream")
     stream_monthly_dollar_volume(spark, _bars_as_stream(spark, root), folder)
     return monthly_dollar_volume_view(spark, folder)
 
 
 def stream_bar_quality_counts_query(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the bars table into per-file delivery counts."""
     folder = run_folder(spark, "bar_quality_stream")
     stream_bar_quality_counts(spark, _bars_as_stream(spark, root), folder)
     return bar_quality_view(spark, folder)
 
 
 def stream_daily_indicators_query(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the bars table into per-bar indicators."""
     folder = run_folder(spark, "daily_indicators_stream")
     stream_daily_indicators(spark, _bars_as_stream(spark, root), folder)
     return daily_indicators_view(spark, folder)
