@@ -131,3 +131,39 @@ def test_nightly_refresh_replaces_the_feature_table(spark):
     assert_frames_match(spark.read.parquet(v2).toPandas(), spark.read.parquet(v1).toPandas(), KEY)
     assert_frames_match(spark.read.parquet(v2).toPandas(), fp.features_query(spark, root).toPandas(),
                         KEY, rtol=1e-9)
+
+
+def test_betas_and_assembly_match_pandas(spark):
+    root = tables("sf0.01")
+    prices = pp.prices(spark, root)
+    factors = fp.factor_table(spark, root)
+    stages = fp.feature_stages(prices, factors)
+    horizon = stages.horizon.toPandas()
+    f = factors.toPandas()
+    joined = horizon[["date", "ticker", "return_1m"]].merge(f, on="date")
+    rows = []
+    for ticker, g in joined.sort_values(["ticker", "date"]).groupby("ticker"):
+        if len(g) < 10:
+            continue
+        g = g.reset_index(drop=True)
+        w = min(24, len(g))
+        for end in range(len(g)):
+            betas = [np.nan] * 5
+            if end >= w - 1:
+                win = g.iloc[end - w + 1:end + 1].dropna(subset=regression.FACTORS)
+                if len(win) >= 7:
+                    x = np.column_stack([np.ones(len(win)), win[regression.FACTORS].to_numpy()])
+                    if np.linalg.matrix_rank(x) == 6:
+                        betas = list(np.linalg.lstsq(x, win["return_1m"].to_numpy(), rcond=None)[0][1:])
+            rows.append({"date": g.date[end], "ticker": ticker,
+                         **{f"beta_{k}": b for k, b in zip(regression.FACTORS, betas)}})
+    exp_betas = pd.DataFrame(rows)
+    assert_frames_match(stages.betas.toPandas(), exp_betas, KEY, rtol=1e-7, atol=1e-10)
+    lagged = exp_betas.sort_values(["ticker", "date"]).copy()
+    for k in regression.FACTORS:
+        lagged[k] = lagged.groupby("ticker")[f"beta_{k}"].shift(1)
+    feats = horizon.merge(lagged[KEY + regression.FACTORS], on=KEY, how="left")
+    for k in regression.FACTORS:
+        feats[k] = feats[k].fillna(feats.groupby("ticker")[k].transform("mean"))
+    expected = feats.dropna()[["date", "ticker", *fp.FEATURE_COLUMNS]]
+    assert_frames_match(stages.features.toPandas(), expected, KEY, rtol=1e-7, atol=1e-10)
