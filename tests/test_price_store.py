@@ -10,32 +10,10 @@ from conftest import tables
 from helpers import assert_frames_match, duck
 from tickframe.plans import prices as pp
 
-COUNTS_SQL = f"""
-WITH n AS (
-  SELECT date, replace(upper(trim(ticker)), '.', '-') AS ticker,
-         CASE WHEN isfinite(open) THEN open END AS open, CASE WHEN isfinite(high) THEN high END AS high,
-         CASE WHEN isfinite(low) THEN low END AS low, CASE WHEN isfinite(close) THEN close END AS close,
-         CASE WHEN isfinite(adj_close) THEN adj_close END AS adj_close,
-         volume, exchange, file_name, loaded_at
-  FROM bars
-), per_key AS (
-  SELECT date, ticker, count(*) AS rows,
-         count(DISTINCT (open, high, low, close, adj_close, volume, exchange, file_name, loaded_at)) AS distinct_rows,
-         count(DISTINCT (open, high, low, close, adj_close)) AS versions
-  FROM n GROUP BY date, ticker
-)
-SELECT sum(rows) AS rows_read, sum(rows - distinct_rows) AS repeated_rows,
-       count(*) FILTER (WHERE versions > 1) AS corrected_keys,
-       (SELECT count(*) FROM ({pp.QUARANTINED_BARS_SQL})) AS quarantined_keys,
-       (SELECT count(*) FROM ({pp.PRICE_TABLE_SQL})) AS stored_keys
-FROM per_key
-"""
-
-
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_initial_load_report_and_tables(spark, folder):
     report = pp.run_price_load(spark, tables(folder))
-    expected = duck(tables(folder), COUNTS_SQL).iloc[0]
+    expected = duck(tables(folder), pp.LOAD_REPORT_SQL).iloc[0]
     assert report.rows_read == expected.rows_read
     assert report.repeated_rows == expected.repeated_rows
     assert report.corrected_keys == expected.corrected_keys
@@ -48,3 +26,8 @@ def test_initial_load_report_and_tables(spark, folder):
     # the price table is partitioned by year for pruning
     local = report.prices_path.removeprefix("file:")
     assert any(p.startswith("year=") for p in os.listdir(local))
+
+
+def test_load_report_query_matches_sql(spark):
+    got = pp.load_report_query(spark, tables("odd")).toPandas()
+    assert_frames_match(got, duck(tables("odd"), pp.LOAD_REPORT_SQL).astype("int64"), ["rows_read"])

@@ -17,6 +17,7 @@ from tickframe.streaming import jobs as st
 CASES = {
     "price_table": (pp.load_price_history_query, pp.PRICE_TABLE_SQL, ["date", "ticker"]),
     "quarantined_bars": (pp.quarantined_bars_query, pp.QUARANTINED_BARS_SQL, ["date", "ticker"]),
+    "load_report": (pp.load_report_query, pp.LOAD_REPORT_SQL, ["rows_read"]),
     "append_daily_prices": (pp.append_daily_prices_query, pp.PRICE_TABLE_SQL, ["date", "ticker"]),
     "price_history_coverage": (pp.price_history_coverage_query, pp.PRICE_HISTORY_COVERAGE_SQL, ["ticker"]),
     "daily_log_returns": (pp.daily_log_returns_query, pp.DAILY_LOG_RETURNS_SQL, ["date", "ticker"]),

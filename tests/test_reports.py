@@ -101,3 +101,28 @@ def test_approximate_return_bounds_within_rank_error(spark):
         for q, value in [(0.005, row.q_low), (0.995, row.q_high)]:
             ranks = np.flatnonzero(v == value)
             assert len(ranks) and np.min(np.abs(ranks - q * (len(v) - 1))) <= 0.01 * len(v) + 1
+
+
+def test_member_page_report_names_missing_headers(spark):
+    import datetime as dt
+    # made-up pages: one complete header row, one without the CIK column
+    good = ("<table><tr><th>Symbol</th><th>Security</th><th>GICS Sector</th><th>GICS Sub-Industry</th>"
+            "<th>Date added</th><th>CIK</th></tr><tr><td>AAA</td><td>A Co</td><td>Energy</td><td>Oil</td>"
+            "<td>2001-01-01</td><td>1</td></tr></table>")
+    bad = good.replace("<th>CIK</th>", "").replace("<td>1</td>", "")
+    pages = spark.createDataFrame([(1, "u1", dt.datetime(2024, 1, 1), good), (2, "u2", dt.datetime(2024, 1, 1), bad)],
+                                  "page_id bigint, url string, fetched_at timestamp_ntz, html string")
+    from tickframe.sources import listings
+    out = listings.pages_missing_headers(pages).collect()
+    assert [(r.page_id, list(r.missing_headers)) for r in out] == [(2, ["CIK"])]
+    assert rf.member_page_report_query(spark, tables("sf0.01")).count() == 0
+
+
+def test_weight_report_agrees_with_weights(spark):
+    stages = sp.strategy_stages(pp.prices_once(spark, tables("sf0.01")), fp.factor_table(spark, tables("sf0.01")))
+    report = sp.weight_report(stages.raw_weights).toPandas().set_index("rebalance_date")
+    weights = stages.weights.toPandas()
+    for date, g in weights.groupby("rebalance_date"):
+        assert report.loc[date, "n"] == len(g)
+        assert report.loc[date, "method"] == g["method"].iloc[0]
+        assert (report.loc[date, "reason"] is None) == (g["method"].iloc[0] == "max_sharpe")

@@ -88,6 +88,27 @@ SELECT date, ticker,
 FROM x
 """
 
+LOAD_REPORT_SQL = f"""
+WITH n AS (
+  SELECT date, replace(upper(trim(ticker)), '.', '-') AS ticker,
+         CASE WHEN isfinite(open) THEN open END AS open, CASE WHEN isfinite(high) THEN high END AS high,
+         CASE WHEN isfinite(low) THEN low END AS low, CASE WHEN isfinite(close) THEN close END AS close,
+         CASE WHEN isfinite(adj_close) THEN adj_close END AS adj_close,
+         volume, exchange, file_name, loaded_at
+  FROM bars
+), per_key AS (
+  SELECT date, ticker, count(*) AS rows,
+         count(DISTINCT (open, high, low, close, adj_close, volume, exchange, file_name, loaded_at)) AS distinct_rows,
+         count(DISTINCT (open, high, low, close, adj_close)) AS versions
+  FROM n GROUP BY date, ticker
+)
+SELECT sum(rows) AS rows_read, sum(rows - distinct_rows) AS repeated_rows,
+       count(*) FILTER (WHERE versions > 1) AS corrected_keys,
+       (SELECT count(*) FROM ({QUARANTINED_BARS_SQL})) AS quarantined_keys,
+       (SELECT count(*) FROM ({PRICE_TABLE_SQL})) AS stored_keys
+FROM per_key
+"""
+
 ONE_YEAR_RETURN_SQL = f"""
 WITH p AS ({PRICE_TABLE_SQL}),
 bounds AS (SELECT max(date) + INTERVAL 1 DAY AS as_of FROM p),
@@ -281,6 +302,12 @@ def one_year_return(prices_df: DataFrame, as_of: dt.date | None = None,
 # Query functions over a folder of raw tables
 # --------------------------------------------------------------------------
 
+def load_report_query(spark: SparkSession, root: str) -> DataFrame:
+    """The counts a load reports, as one row: rows read, exact repeats,
+    corrected keys, quarantined keys and stored keys."""
+    return bars_src.load_counts(bars_src.current_bars_with_stats(read_bars(spark, root)))
+
+
 def price_history_coverage_query(spark: SparkSession, root: str) -> DataFrame:
     """First and last session, bars and missing sessions per ticker."""
     return price_history_coverage(prices_once(spark, root))

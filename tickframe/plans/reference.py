@@ -35,6 +35,12 @@ def parse_constituent_pages_query(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def member_page_report_query(spark: SparkSession, root: str) -> DataFrame:
+    """Fetched member pages whose first table lacks an expected header, with
+    the missing headers, for follow-up with the page source."""
+    return listings.pages_missing_headers(read_table(spark, root, "listing_pages"))
+
+
 def sector_member_counts(constituents: DataFrame, prices: DataFrame) -> DataFrame:
     """Members per (sector, sub-industry), NULL sector kept as its own group,
     and how many of them have any price row."""

@@ -157,13 +157,23 @@ def max_sharpe_weights_query(spark: SparkSession, root: str) -> DataFrame:
     stages = _stages(spark, root)
     target = store_root(spark)
     store.replace_table(stages.weights, f"{target}/weights")
-    report = (stages.raw_weights.groupBy("rebalance_date")
-              .agg(F.first("method").alias("method"), F.first("reason").alias("reason"),
-                   F.count(F.lit(1)).alias("n")))
-    store.replace_table(report, f"{target}/weight_report")
+    store.replace_table(weight_report(stages.raw_weights), f"{target}/weight_report")
     return stages.weights
 
 
+def weight_report(raw_weights: DataFrame) -> DataFrame:
+    """Per rebalance date: selected names, the method used and why the
+    optimisation fell back to equal weights (NULL when it did not)."""
+    return (raw_weights.groupBy("rebalance_date")
+            .agg(F.count(F.lit(1)).alias("n"), F.first("method").alias("method"),
+                 F.first("reason").alias("reason")))
+
+
+def weight_report_query(spark: SparkSession, root: str) -> DataFrame:
+    """The optimisation report of every rebalance date."""
+    return weight_report(_stages(spark, root).raw_weights)
+
+
 def rebalance_holdings_query(spark: SparkSession, root: str) -> DataFrame:
     """Each rebalance date's weights with the month they are held."""
     weights = _stages(spark, root).weights
