@@ -181,3 +181,20 @@ def nightly_refresh_query(spark: SparkSession, root: str, as_of: dt.date | None
     path = nightly_refresh(spark, root, run_folder(spark, "prices"), run_folder(spark, FEATURE_TABLE),
                            as_of)
     return spark.read.parquet(path)
+
+
+def export_features_database(spark: SparkSession, root: str, url: str, mode: str = "overwrite",
+                             properties: dict | None = None, prices_table: str = "prices",
+                             features_table: str = "features") -> None:
+    """Write the validated price table and the monthly feature table to a
+    relational database, replacing the tables (``overwrite``, which
+    truncates so definitions and grants survive) or appending to them.
+    Both tables are written in parallel from every partition by Spark's
+    JDBC writer; ``properties`` carries the driver class and credentials."""
+    from tickframe.plans import prices as pp
+    from tickframe.sources import export
+
+    prices = pp.prices_once(spark, root)
+    export.export_jdbc(prices, url, prices_table, mode, properties)
+    export.export_jdbc(build_features(prices, factor_table(spark, root)), url, features_table, mode,
+                       properties)
