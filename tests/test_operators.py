@@ -72,3 +72,11 @@ def test_grouped_functions_isolate_a_failing_group(spark):
     assert out["C"].status == "error" and "negative input" in out["C"].error and out["C"].total is None
     red = {r.column: r.value for r in grouped.column_reduce(df, ["x", "seq"], np.median).collect()}
     assert red == {"x": 1.5, "seq": 1.0}
+
+
+def test_jdbc_export_accepts_only_replace_or_append(spark):
+    import pytest
+    from tickframe.sources import export
+    df = spark.createDataFrame([(1,)], "x int")
+    with pytest.raises(ValueError):
+        export.export_jdbc(df, "jdbc:none", "t", mode="ignore")

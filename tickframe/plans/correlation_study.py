@@ -178,7 +178,7 @@ def wide_matrix(long: DataFrame, split: DataFrame) -> WideMatrix:
     features = sorted(r[0] for r in long.select("feature").distinct().collect())
     wide = (long.groupBy("date", "target").pivot("feature", features).agg(F.first("value"))
             .join(split, "date"))
-    return WideMatrix(wide.persist(), features)
+    return WideMatrix(cut(wide), features)
 
 
 def correlation_scenarios(long: DataFrame, groups: DataFrame, split: DataFrame) -> DataFrame:
