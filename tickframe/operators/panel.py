@@ -57,8 +57,15 @@ def liquid_universe(monthly: DataFrame, rank_below: int = RANK_BELOW) -> DataFra
     partitioned by month, so its parallelism is the number of months and
     its partition size is one month's tickers.
     """
-    ranked = (with_liquidity(monthly).where(F.col("liquidity").isNotNull())
-              .withColumn("liquidity_rank", average_rank_desc("liquidity")))
+    liquid = with_liquidity(monthly).where(F.col("liquidity").isNotNull())
+    # A row's average rank is never below its plain rank, so rows with
+    # rank() >= the cut can go first.  That filter is a top-k per month,
+    # which Spark runs as a group limit before the exchange by month; the
+    # survivors hold every member of a tie they belong to, so their ranks
+    # and tie counts are those of the whole month.
+    top = (liquid.withColumn("_r", F.rank().over(Window.partitionBy("date").orderBy(F.col("liquidity").desc())))
+           .where(F.col("_r") < rank_below).drop("_r"))
+    ranked = top.withColumn("liquidity_rank", average_rank_desc("liquidity"))
     return ranked.where(F.col("liquidity_rank") < rank_below)
 
 
