@@ -31,3 +31,13 @@ def test_initial_load_report_and_tables(spark, folder):
 def test_load_report_query_matches_sql(spark):
     got = pp.load_report_query(spark, tables("odd")).toPandas()
     assert_frames_match(got, duck(tables("odd"), pp.LOAD_REPORT_SQL).astype("int64"), ["rows_read"])
+
+
+def test_stored_prices_are_written_in_few_files_per_year(spark):
+    report = pp.run_price_load(spark, tables("sf0.01"))
+    local = report.prices_path.removeprefix("file:")
+    years = [d for d in os.listdir(local) if d.startswith("year=")]
+    files = {y: [f for f in os.listdir(os.path.join(local, y)) if f.endswith(".parquet")] for y in years}
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # range partitioning on date: each task writes into one or two year folders
+    assert sum(len(v) for v in files.values()) <= partitions + len(years)

@@ -126,3 +126,14 @@ def test_weight_report_agrees_with_weights(spark):
         assert report.loc[date, "n"] == len(g)
         assert report.loc[date, "method"] == g["method"].iloc[0]
         assert (report.loc[date, "reason"] is None) == (g["method"].iloc[0] == "max_sharpe")
+
+
+def test_benchmark_curves_cut_at_a_date(spark):
+    dates = pd.date_range("2024-01-02", periods=8, freq="B").date
+    # made-up strategy returns
+    strat = spark.createDataFrame(pd.DataFrame({"date": dates, "strategy_return": np.linspace(-0.01, 0.02, 8)}))
+    index = market.index_daily_returns(read_table(spark, tables("sf0.01"), "index_levels"))
+    whole = sp.strategy_vs_benchmark(strat, index).toPandas()
+    cut_at = dates[4]
+    part = sp.strategy_vs_benchmark(strat, index, until=cut_at).toPandas()
+    assert_frames_match(part, whole[whole.date <= cut_at].reset_index(drop=True), ["date"])

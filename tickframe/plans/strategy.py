@@ -95,10 +95,12 @@ def strategy_stages(prices: DataFrame, factors: DataFrame, checkpoint: bool = Tr
     return StrategyStages(prices, features, clusters, selection, lookback, raw, weights, returns)
 
 
-def strategy_vs_benchmark(returns: DataFrame, index_returns: DataFrame) -> DataFrame:
+def strategy_vs_benchmark(returns: DataFrame, index_returns: DataFrame, until=None) -> DataFrame:
     """Both cumulative curves over the strategy's span, full-outer aligned.
 
-    The span's first index row has a NULL return (the curve starts there)."""
+    The span's first index row has a NULL return (the curve starts there).
+    ``until`` cuts both curves at a date (inclusive); a curve's value never
+    depends on later rows, so the cut is a plain date filter on the result."""
     bounds = returns.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
     if bounds["lo"] is None:
         return returns.sparkSession.createDataFrame(
@@ -109,8 +111,9 @@ def strategy_vs_benchmark(returns: DataFrame, index_returns: DataFrame) -> DataF
                         .alias("benchmark_return"))
     strat = portfolio.cumulative_return(returns, "strategy_return", "strategy_cumulative")
     bench = portfolio.cumulative_return(bench, "benchmark_return", "benchmark_cumulative")
-    return (strat.select("date", "strategy_cumulative")
-            .join(bench.select("date", "benchmark_cumulative"), "date", "full"))
+    curves = (strat.select("date", "strategy_cumulative")
+              .join(bench.select("date", "benchmark_cumulative"), "date", "full"))
+    return curves if until is None else curves.where(F.col("date") <= F.lit(until).cast("date"))
 
 
 # ---------------------------------------------------------------------------
