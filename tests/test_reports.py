@@ -5,11 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import tables
 from helpers import assert_frames_match, duck
-from tickframe.operators import panel, portfolio
+from tickframe.operators import panel
 from tickframe.plans import features as fp
 from tickframe.plans import prices as pp
 from tickframe.plans import reference as rf
