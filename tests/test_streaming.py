@@ -66,6 +66,8 @@ def test_price_ingest_equals_batch_load_across_restart_and_replay(spark, folder,
     actual = jobs.current_prices(spark, price_store).toPandas()
     expected = duck(tables(folder), pp.PRICE_TABLE_SQL)
     assert_frames_match(actual, expected, KEY)
+    bad = jobs.current_quarantine(spark, price_store).toPandas()
+    assert_frames_match(bad, duck(tables(folder), pp.QUARANTINED_BARS_SQL), KEY)
 
 
 def test_monthly_dollar_volume_stream(spark, scratch_dir):

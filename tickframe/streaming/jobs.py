@@ -200,6 +200,15 @@ def current_prices(spark: SparkSession, price_store: PriceStore) -> DataFrame |
     return current.where(F.col("reason").isNull()).select(*bars_src.PRICE_TABLE_COLUMNS)
 
 
+def current_quarantine(spark: SparkSession, price_store: PriceStore) -> DataFrame | None:
+    """Current bars of the store that fail validation, with their reason: a
+    bad bar leaves quarantine as soon as a later valid delivery replaces it."""
+    current = current_deliveries(spark, price_store)
+    if current is None:
+        return None
+    return current.where(F.col("reason").isNotNull()).select(*bars_src.QUARANTINE_COLUMNS)
+
+
 def stream_price_ingest(spark: SparkSession, stream: DataFrame, price_store: PriceStore,
                         available_now: bool = True, compact_every: int | None = None) -> None:
     """Ingest bar files as they land; every ``compact_every`` batches the
