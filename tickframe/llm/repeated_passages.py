@@ -3,8 +3,8 @@
 Suffixes are sorted only as deep as the threshold, most significant digit first, and
 only as far as groups of equal ones can be told from single ones:
 
-1. The first digit is the smallest hashed 64-byte piece inside each window of the
-   threshold's length. Equal windows share it, and neighbouring windows mostly do,
+1. The first digit is the smallest hashed piece, two thirds as long, inside each
+   window of the threshold's length. Equal windows share it, and neighbouring windows mostly do,
    so few values stand for all windows. Values met once drop out with their windows.
 2. The second digit is the rest of the order: the hash of the whole window. Groups of
    two or more are exactly the repeated windows.
@@ -30,7 +30,6 @@ from tickframe.llm import arrays
 from tickframe.llm.tables import by_slices, documents, keyed_text, stored
 from tickframe.session import cut
 
-PIECE = 64
 #: Bits dropped from first digits: a rare chance match only lets a window into the second pass.
 SHORTER = np.uint64(24)
 DIGITS = "bucket int, chunk long, digits binary, twice binary"
@@ -56,7 +55,7 @@ class Chunk:
         self.table = pa.ipc.open_stream(blob).read_all().combine_chunks()
         column = self.table.column("text").combine_chunks()
         self.data, self.offsets = arrays.utf8(column)
-        self.length, hashing = length, arrays.RollingHash(self.data)
+        hashing, piece = arrays.RollingHash(self.data), max(1, 2 * length // 3)
         self.windows = hashing.windows(length)
         n = len(self.windows)
         self.whole = np.ones(n, bool)
@@ -68,7 +67,7 @@ class Chunk:
             np.add.at(edges, np.minimum(first, n), 1)
             np.subtract.at(edges, np.minimum(inner, n), 1)
             self.whole = np.cumsum(edges[:-1]) == 0
-            self.pieces, width = hashing.windows(PIECE), length - PIECE + 1
+            self.pieces, width = hashing.windows(piece), length - piece + 1
             self.least = arrays.sliding_min(self.pieces, width)
             # a piece counts if it is the smallest of some window that lies in one document
             held = np.where(self.whole, ~self.least, ~np.uint64(0))
@@ -139,6 +138,18 @@ def _met_twice(digits: DataFrame) -> DataFrame:
     return hits.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "hits")).alias("answers"))
 
 
+def _dealt_by_chunk(bundled: DataFrame) -> DataFrame:
+    """Checkpoint the chunks, dealt out so that later joins move only the other side.
+    Under adaptive execution a checkpoint forgets how its rows were dealt out."""
+    conf = bundled.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return cut(bundled.repartition(int(conf.get("spark.sql.shuffle.partitions")), "chunk"))
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def remove_repeats(docs: DataFrame, length: int = 200, chunk_bytes: int = 2 << 20,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """What is left of every text without the bytes of repeated ``length``-byte strings.
@@ -147,11 +158,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, chunk_bytes: int = 2 << 2
     texts count as UTF-8 bytes and matches stay within a document. One row per input
     row: n_bytes, n_removed, n_spans (maximal removed runs) and kept_sha256 of the
     rest. NULL texts count as empty; a repeated row repeats its text, so both lose it;
-    further columns are ignored. ``length`` must exceed 64.
+    further columns are ignored.
     """
-    if length <= PIECE:
-        raise ValueError(f"length must exceed {PIECE} bytes")
-
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 32
         for part in by_slices(lambda batch: batch, chunk_bytes)(batches):
@@ -161,10 +169,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, chunk_bytes: int = 2 << 2
             yield pa.record_batch([pa.array([chunk]), pa.array([sink.getvalue()])], ["chunk", "blob"])
             chunk += 1
 
-    spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bundled = keyed_text(docs, id_col, text_col).mapInArrow(bundle, "chunk long, blob binary")
-    chunks = cut(bundled.repartition(parts, "chunk"))  # stays dealt out by chunk: later joins move only the answers
+    chunks = _dealt_by_chunk(bundled)
     buckets = max(16, chunks.count())
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
