@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Decimal text that reads fully as a finite number: sign, digits, optional
 # fraction and exponent.  Anything else ("n/a", "Infinity", "NaN") is junk.
+# what counts as white space around a symbol, non-breaking spaces included
+WHITE_SPACE = " \t\n\v\f\r\u0085\u00a0\u2007\u202f"
 DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
@@ -16,8 +18,8 @@ def col_(c) -> Column:
 
 
 def normalize_symbol(c) -> Column:
-    """Vendor symbol to the store's form: trimmed, upper case, '.' becomes '-'."""
-    return F.translate(F.upper(F.trim(col_(c))), ".", "-")
+    """Vendor symbol to the store's form: white space at its ends removed, upper case, '.' becomes '-'."""
+    return F.translate(F.upper(F.btrim(col_(c), F.lit(WHITE_SPACE))), ".", "-")
 
 
 def finite(c) -> Column:

@@ -22,7 +22,11 @@ MAX_ITER = 300
 
 
 def seeded_lloyd(x: np.ndarray, centres: np.ndarray, max_iter: int = MAX_ITER) -> np.ndarray:
-    """Labels of Lloyd's iteration from the given initial centres."""
+    """Labels of Lloyd's iteration from the given initial centres.
+
+    Each centre moves to the mean of all its members; a centre left without
+    members moves to the row furthest from its own centre (several empty ones,
+    in order, to the next furthest rows), which stays a member where it is."""
     k = centres.shape[0]
     centres = centres.astype("float64").copy()
     labels_prev = None
@@ -42,9 +46,6 @@ def seeded_lloyd(x: np.ndarray, centres: np.ndarray, max_iter: int = MAX_ITER) -
             own = dist[np.arange(len(x)), labels]
             order = np.argsort(-own, kind="stable")
             for cluster, row in zip(empty, order):
-                old = labels[row]
-                sums[old] -= x[row]
-                counts[old] -= 1
                 sums[cluster] = x[row]
                 counts[cluster] = 1
         nonzero = counts > 0

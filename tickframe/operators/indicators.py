@@ -51,10 +51,11 @@ DAILY_INDICATORS_SCHEMA = (
 
 
 def garman_klass(high="high", low="low", close="adj_close", open_="open") -> F.Column:
-    """Garman-Klass variance estimate (it can be negative).  The close is the
-    adjusted close while open is unadjusted, as the feature is defined."""
-    hl = F.log(F.col(high) / F.col(low))
-    co = F.log(F.col(close) / F.col(open_))
+    """Garman-Klass variance estimate (it can be negative), NULL where a price
+    is zero.  The close is the adjusted close while open is unadjusted, as the
+    feature is defined."""
+    hl = F.log(F.try_divide(F.col(high), F.col(low)))
+    co = F.log(F.try_divide(F.col(close), F.col(open_)))
     return hl * hl / 2 - (2 * math.log(2) - 1) * co * co
 
 
@@ -99,10 +100,13 @@ def true_range(high: pd.Series, low: pd.Series, close: pd.Series) -> pd.Series:
     return parts.max(axis=1, skipna=False)
 
 
-def zscore(values: pd.Series) -> pd.Series:
-    """(v - mean) / sample std over the non-null values; NULL when undefined."""
+def zscore(values: pd.Series, level: float = 0.0) -> pd.Series:
+    """(v - mean) / sample std over the non-null values; NULL when undefined.
+
+    A std that is only rounding noise, next to the values or to the ``level`` of
+    the prices they were computed from, counts as zero."""
     std = values.std(ddof=1)
-    if not np.isfinite(std) or std == 0:
+    if not np.isfinite(std) or std <= 1e-12 * max(level, values.abs().max()):
         return pd.Series(np.nan, index=values.index)
     return (values - values.mean()) / std
 
@@ -125,8 +129,9 @@ def recursive_indicators(pdf: pd.DataFrame, standardize: bool = True) -> pd.Data
         atr = normalized_ewm(true_range(pdf["high"].astype("float64"), pdf["low"].astype("float64"),
                                         pdf["close"].astype("float64")), ATR_LENGTH)
         macd = seeded_ema(x, MACD_FAST) - seeded_ema(x, MACD_SLOW)
-        pdf["atr"] = zscore(atr) if standardize else atr
-        pdf["macd"] = zscore(macd) if standardize else macd
+        level = float(x.abs().max())
+        pdf["atr"] = zscore(atr, level) if standardize else atr
+        pdf["macd"] = zscore(macd, level) if standardize else macd
     return pdf
 
 

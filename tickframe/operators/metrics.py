@@ -120,13 +120,13 @@ def ljung_box(long: DataFrame, by: list[str], order: str = "date",
     w = Window.partitionBy(*by).orderBy(v.isNull(), F.col(order))
     centred = long.select(*by, order, v, (v - F.avg(v).over(g)).alias("d"))
     d = F.col("d")
-    lagged = centred.select(*by, "d", *[(d * F.lag("d", k).over(w)).alias(f"p{k}")
+    lagged = centred.select(*by, "value", "d", *[(d * F.lag("d", k).over(w)).alias(f"p{k}")
                                         for k in range(1, lags + 1)])
     sums = lagged.groupBy(*by).agg(
-        F.count("d").alias("n"), F.sum(d * d).alias("ss"),
+        F.count("d").alias("n"), F.sum(d * d).alias("ss"), (F.min("value") < F.max("value")).alias("varies"),
         *[F.sum(f"p{k}").alias(f"s{k}") for k in range(1, lags + 1)])
     n = F.col("n")
-    ok = (n > lags) & (F.col("ss") > 0)
+    ok = (n > lags) & F.col("varies") & (F.col("ss") > 0)
     q = n * (n + 2) * sum((F.col(f"s{k}") / F.col("ss")) ** 2 / (n - k) for k in range(1, lags + 1))
     return sums.select(*by, "n", F.when(ok, q).alias("q_stat"),
                        F.when(ok, chi2_tail_even_expr(q, lags)).alias("p_value"))

@@ -404,22 +404,22 @@ LJUNG_BOX_SQL = f"""
 WITH long AS ({_METRICS_LONG_SQL}),
 keys AS (SELECT DISTINCT ticker, metric FROM long),
 centred AS (
-  SELECT ticker, metric, date, value - avg(value) OVER (PARTITION BY ticker, metric) AS d
+  SELECT ticker, metric, date, value, value - avg(value) OVER (PARTITION BY ticker, metric) AS d
   FROM long WHERE value IS NOT NULL
 ),
 lagged AS (
-  SELECT ticker, metric, d,
+  SELECT ticker, metric, value, d,
          {", ".join(f"d * lag(d, {k}) OVER w AS p{k}" for k in range(1, 11))}
   FROM centred WINDOW w AS (PARTITION BY ticker, metric ORDER BY date)
 ),
 sums AS (
-  SELECT ticker, metric, count(*) AS n, sum(d * d) AS ss,
+  SELECT ticker, metric, count(*) AS n, sum(d * d) AS ss, min(value) < max(value) AS varies,
          {", ".join(f"sum(p{k}) AS s{k}" for k in range(1, 11))}
   FROM lagged GROUP BY ticker, metric
 ),
 q AS (
   SELECT ticker, metric, n, ss,
-         CASE WHEN n > 10 AND ss > 0 THEN n * (n + 2) * ({" + ".join(f"pow(s{k} / ss, 2) / (n - {k})" for k in range(1, 11))}) END AS q_stat
+         CASE WHEN n > 10 AND varies AND ss > 0 THEN n * (n + 2) * ({" + ".join(f"pow(s{k} / ss, 2) / (n - {k})" for k in range(1, 11))}) END AS q_stat
   FROM sums
 )
 SELECT k.ticker, k.metric, coalesce(q.n, 0) AS n, q.q_stat,

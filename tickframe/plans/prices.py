@@ -281,7 +281,8 @@ def daily_log_returns_for(prices_df: DataFrame, tickers: DataFrame | None) -> Da
 def close_matrix(prices_df: DataFrame) -> DataFrame:
     """Wide matrix of adjusted closes: one row per session, one column per
     ticker.  Only for display and export; every job keeps the long form."""
-    return prices_df.groupBy("date").pivot("ticker").agg(F.first("adj_close"))
+    tickers = sorted(row.ticker for row in prices_df.select("ticker").distinct().collect())  # the column names
+    return prices_df.groupBy("date").pivot("ticker", tickers).agg(F.first("adj_close"))
 
 
 def one_year_return(prices_df: DataFrame, as_of: dt.date | None = None,

@@ -59,9 +59,7 @@ def resolve_current(normalized: DataFrame, with_stats: bool = False) -> DataFram
     ``with_stats`` adds the key's row count, distinct rows and distinct
     price versions (a handful each), for the load report.
     """
-    order = delivery_order()
-    payload = F.struct(*PRICE_COLUMNS, "volume", "exchange", "file_name", "loaded_at")
-    aggs = [F.max_by(payload, order).alias("b")]
+    aggs = [F.max(delivery_order()).alias("b")]
     extra = []
     if with_stats:
         row = F.struct(*[c for c in normalized.columns if c not in ("date", "ticker")])
@@ -70,7 +68,8 @@ def resolve_current(normalized: DataFrame, with_stats: bool = False) -> DataFram
                  F.size(F.collect_set(F.struct(*PRICE_COLUMNS))).alias("versions")]
         extra = ["rows", "distinct_rows", "versions"]
     return (normalized.groupBy("ticker", "date").agg(*aggs)
-            .select("date", "ticker", "b.*", *extra))
+            .select("date", "ticker", *[f"b.{c}" for c in (*PRICE_COLUMNS, "volume", "exchange", "file_name", "loaded_at")],
+                    *extra))
 
 
 def rejection_reason() -> F.Column:

@@ -48,10 +48,12 @@ def company_info_fields(company_info: DataFrame) -> DataFrame:
     """
     parsed = company_info.select(
         normalize_symbol("ticker").alias("ticker"), "fetched_at",
-        F.from_json("info", _AS_MAP, STRICT_JSON).alias("m"),
+        F.from_json("info", _AS_MAP, STRICT_JSON).alias("m"), "info",
     ).where(F.col("m").isNotNull() & (F.size("m") > 0))
     fields = [parse_number(F.try_element_at("m", F.lit(k))).alias(c) for k, c in PROFILE_NUMBERS]
-    fields += [F.try_element_at("m", F.lit(k)).alias(c) for k, c in PROFILE_TEXT]
+    # the map holds every value as text; only a quoted one was a string
+    fields += [F.when(F.col("info").rlike(rf'"{k}"\s*:\s*"'), F.try_element_at("m", F.lit(k))).alias(c)
+               for k, c in PROFILE_TEXT]
     snapshot = parsed.select("ticker", "fetched_at", *fields)
     payload = F.struct("fetched_at", *[c for _, c in PROFILE_NUMBERS + PROFILE_TEXT])
     return (snapshot.groupBy("ticker")

@@ -37,7 +37,7 @@ def clean_text(c) -> F.Column:
     an empty result becomes NULL."""
     no_tags = F.regexp_replace(c, r"<[^>]*>", "")
     decoded = unescape_html(no_tags)
-    collapsed = F.trim(F.regexp_replace(decoded, r"\s+", " "))
+    collapsed = F.trim(F.regexp_replace(decoded, r"(?U)\s+", " "))
     return F.when(collapsed != "", collapsed)
 
 
@@ -45,7 +45,7 @@ def clean_header(c) -> F.Column:
     """Header text with built-ins only (usable inside array lambdas)."""
     no_tags = F.regexp_replace(c, r"<[^>]*>", "")
     amp = F.regexp_replace(F.regexp_replace(no_tags, "&nbsp;", " "), "&amp;", "&")
-    return F.trim(F.regexp_replace(amp, r"\s+", " "))
+    return F.trim(F.regexp_replace(amp, r"(?U)\s+", " "))
 
 
 def page_rows(pages: DataFrame) -> DataFrame:

@@ -47,7 +47,8 @@ def latest_version(spark: SparkSession, table: str) -> str | None:
 
 def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the new current version of ``table``; returns its path."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{int(time.time() * 1000) % 1000:03d}"
+    now = time.time_ns() // 1_000_000
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 1000)) + f"{now % 1000:03d}"
     path = f"{table.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
     if partition_by:

@@ -32,7 +32,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tickframe.operators.indicators import dollar_volume
 from tickframe.plans import features as fp
 from tickframe.plans.prices import PRICE_TABLE_SQL
-from tickframe.session import run_folder
+from tickframe.session import run_folder, table_path
 from tickframe.sources import bars as bars_src
 from tickframe.sources import store
 from tickframe.sources.tables import BARS_SCHEMA
@@ -151,16 +151,21 @@ def _base(spark: SparkSession, price_store: PriceStore) -> tuple[DataFrame | Non
     return spark.read.schema(DELIVERY_SCHEMA).parquet(version), through
 
 
-def current_deliveries(spark: SparkSession, price_store: PriceStore) -> DataFrame | None:
+def current_deliveries(spark: SparkSession, price_store: PriceStore,
+                       before: int | None = None) -> DataFrame | None:
     """The latest delivery per key over the compacted base and the batches
-    written after it (older batch folders are pruned by their batch id)."""
+    written after it (older batch folders are pruned by their batch id),
+    optionally only batches with an id below ``before``."""
     base, through = _base(spark, price_store)
     log = read_batches(spark, price_store.deliveries, DELIVERY_SCHEMA)
     parts = []
     if base is not None:
         parts.append(base)
     if log is not None:
-        parts.append(log.where(F.col(BATCH_COLUMN) > through).drop(BATCH_COLUMN))
+        later = F.col(BATCH_COLUMN) > through
+        if before is not None:
+            later &= F.col(BATCH_COLUMN) < before
+        parts.append(log.where(later).drop(BATCH_COLUMN))
     if not parts:
         return None
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -242,9 +247,12 @@ def stream_feature_refresh(spark: SparkSession, stream: DataFrame, price_store:
                            available_now: bool = True) -> None:
     """Ingest each batch, then rebuild and replace the feature table when
     the batch changed the stored prices; a batch without new bars (empty,
-    or a file delivered again) leaves the table as it is."""
+    or a file delivered again) leaves the table as it is.  A batch that runs
+    again after a failed rebuild is compared with earlier batches only, so
+    its own stored rows don't hide that the rebuild is still due."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        changed = changes_store(batch, current_deliveries(spark, price_store))
+        compacted = _base(spark, price_store)[1] >= batch_id
+        changed = compacted or changes_store(batch, current_deliveries(spark, price_store, batch_id))
         ingest_batch(batch, price_store, batch_id)
         if changed:
             prices = current_prices(spark, price_store)
@@ -344,6 +352,11 @@ def daily_indicators_view(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _bars_as_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The bars table as a stream, whether it is one file or a folder of part files."""
+    path = table_path(root, "bars")
+    fs, at, _ = store._fs(spark, path)
+    if fs.getFileStatus(at).isDirectory():
+        return bar_stream(spark, path)
     return bar_stream(spark, root, file_glob="bars.parquet")
 
 
