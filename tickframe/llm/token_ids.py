@@ -63,7 +63,7 @@ class IdEncoder:
     through the library whole. ``cache`` bounds the words that are kept.
     """
 
-    def __init__(self, tokenizer_file: str, cache: int = 300_000):
+    def __init__(self, tokenizer_file: str, cache: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker per core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
