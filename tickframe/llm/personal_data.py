@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -87,9 +89,9 @@ def find_formats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 spans = format_spans(text)
                 strings = [(a, b, True) for a, b, _ in spans]
                 if _CLUE.search(text):
-                    taken = sorted((a, b) for a, b, _ in spans)
+                    begins, reach = [a for a, _, _ in spans], [0, *accumulate((b for _, b, _ in spans), max)]
                     strings += [(*m.span(), False) for m in _STRING.finditer(text)
-                                if not any(a <= m.start() and m.end() <= b for a, b in taken)]
+                                if m.end() > reach[bisect_right(begins, m.start())]]  # not inside a known span
                 base = ",".join(f"{kind}:{a}:{b}" for a, b, kind in spans)
                 kinds = [kind for _, _, kind in spans]
                 out.append({"row": row, "doc_id": key, **{f"n_{kind}": kinds.count(kind) for kind in KINDS},
