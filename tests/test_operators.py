@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -70,8 +69,6 @@ def test_grouped_functions_isolate_a_failing_group(spark):
     out = {r.ticker: r for r in grouped.grouped_apply(df, ["ticker"], fit, "ticker string, total double").collect()}
     assert out["A"].total == 4.0 and out["A"].status == "ok"
     assert out["C"].status == "error" and "negative input" in out["C"].error and out["C"].total is None
-    red = {r.column: r.value for r in grouped.column_reduce(df, ["x", "seq"], np.median).collect()}
-    assert red == {"x": 1.5, "seq": 1.0}
 
 
 def test_jdbc_export_accepts_only_replace_or_append(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,6 +10,9 @@ import pytest
 from conftest import tables
 from helpers import assert_frames_match, duck
 from tickframe.plans import prices as pp
+from tickframe.sources import store
+from tickframe.sources.tables import BARS_SCHEMA
+
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_initial_load_report_and_tables(spark, folder):
@@ -41,3 +45,22 @@ def test_stored_prices_are_written_in_few_files_per_year(spark):
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # range partitioning on date: each task writes into one or two year folders
     assert sum(len(v) for v in files.values()) <= partitions + len(years)
+
+
+def test_load_report_is_stored_beside_the_prices(spark, tmp_path):
+    report = pp.run_price_load(spark, tables("sf0.001"), str(tmp_path))
+    stored = store.read_stored(spark, f"{tmp_path}/load_report").first()
+    assert stored.asDict() == {name: getattr(report, name) for name in stored.asDict()}
+
+
+def test_one_year_return_resolves_only_the_last_year(spark):
+    plan = pp.one_year_return_query(spark, tables("sf0.001"))._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(date" in plan.split("PushedFilters")[1]
+
+
+def test_last_session_skips_days_without_a_valid_bar(spark):
+    # made-up bars: the newest ones have no usable close
+    rows = [(dt.date(2024, 1, 5), 10.0), (dt.date(2024, 3, 1), 0.0), (dt.date(2024, 3, 4), None)]
+    bars = spark.createDataFrame([(day, "AAA", 1.0, 2.0, 1.0, close, close, 5, "X", "f.csv", dt.datetime(2024, 3, 5))
+                                  for day, close in rows], BARS_SCHEMA)
+    assert pp.last_session(bars) == dt.date(2024, 1, 5)

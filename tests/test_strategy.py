@@ -43,6 +43,27 @@ def test_max_sharpe_beats_every_sampled_portfolio(seed):
     assert best >= sampled - 1e-9
 
 
+@pytest.mark.parametrize("n", [5, 12, 40])
+def test_exchange_of_weights_reaches_the_solved_optimum(n):
+    rng = np.random.default_rng(n)
+    returns = rng.normal(size=(120, n)) * rng.uniform(0.05, 0.4, n) / np.sqrt(252)
+    mu, cov, lo = rng.normal(0.12, 0.1, n), np.cov(returns, rowvar=False) * 252, round(1 / (2 * n), 4)
+    solved, _ = portfolio.max_sharpe(mu, cov, lo)
+    start = portfolio.best_return_portfolio(mu - portfolio.RISK_FREE, lo, 0.25)
+    moved = portfolio.exchange_weights(start, mu - portfolio.RISK_FREE, cov, lo, 0.25)
+    assert abs(moved.sum() - 1) < 1e-9 and moved.min() >= lo - 1e-12 and moved.max() <= 0.25 + 1e-12
+    np.testing.assert_allclose(moved, solved, atol=1e-5)
+
+
+def test_a_stalled_solver_does_not_change_the_weights(monkeypatch):
+    mu, cov = np.array([0.1, 0.2, 0.3, 0.4, 0.25]), np.diag([0.04, 0.09, 0.05, 0.2, 0.03])
+    solved, _ = portfolio.max_sharpe(mu, cov, 0.1)
+    monkeypatch.setattr(portfolio, "solve_qp", lambda q, c, e, b, a, d, x0: (x0, False))
+    moved, reason = portfolio.max_sharpe(mu, cov, 0.1)
+    assert reason is None
+    np.testing.assert_allclose(moved, solved, atol=1e-5)
+
+
 def test_max_sharpe_fallbacks():
     cov = np.eye(3) * 0.04
     assert portfolio.max_sharpe(np.array([0.1, 0.2, 0.3]), cov, 0.1667, 0.25)[1] == "bounds_infeasible"

@@ -39,12 +39,6 @@ def safe_div(num, den) -> Column:
     return F.try_divide(col_(num), col_(den))
 
 
-def positive_div(num, den) -> Column:
-    """num / den only where den > 0 (ratios that are meaningless otherwise)."""
-    d = col_(den)
-    return F.when(d > 0, col_(num) / d)
-
-
 def month_end(c) -> Column:
     """Calendar month end of a date."""
     return F.last_day(col_(c))
@@ -63,9 +57,3 @@ def guarded_corr(x, y) -> Column:
     sxx = F.regr_sxx(col_(y), col_(x))
     syy = F.regr_syy(col_(y), col_(x))
     return F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-
-
-def quantize(c, digits: int = 6) -> Column:
-    """Round half up at a fixed number of places, for stable comparisons."""
-    scale = float(10 ** digits)
-    return F.floor(col_(c) * scale + 0.5) / scale

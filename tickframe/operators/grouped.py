@@ -1,8 +1,7 @@
 """Python functions applied per group, as Arrow-batched grouped functions.
 
-For work no built-in expresses: an ordered series transform per ticker, a
-frame-in/frame-out function per ticker, date or sector, and a per-column
-reduction.  A group must fit in one task's memory, so the key must bound
+For work no built-in expresses: an ordered series transform per ticker, and a
+frame-in/frame-out function per ticker, date or sector.  A group must fit in one task's memory, so the key must bound
 the group (one ticker's sessions, one month's universe).
 """
 
@@ -51,14 +50,3 @@ def grouped_apply(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], p
             return pd.DataFrame([row])
 
     return df.groupBy(*keys).applyInPandas(apply, out_schema)
-
-
-def column_reduce(df: DataFrame, cols: list[str], fn: Callable[[pd.Series], float],
-                  name: str = "value") -> DataFrame:
-    """One scalar per column: ``fn`` over that column's values."""
-    long = df.unpivot([], cols, "column", "v")
-
-    def apply(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"column": [pdf["column"].iloc[0]], name: [float(fn(pdf["v"]))]})
-
-    return long.groupBy("column").applyInPandas(apply, f"column string, {name} double")

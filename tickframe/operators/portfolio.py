@@ -197,6 +197,33 @@ def sharpe_ratio(w: np.ndarray, mu: np.ndarray, cov: np.ndarray, risk_free: floa
     return (float(mu @ w) - risk_free) / np.sqrt(var) if var > 0 else float("inf")
 
 
+def exchange_weights(w: np.ndarray, excess: np.ndarray, cov: np.ndarray, lo: float, cap: float) -> np.ndarray:
+    """Raise the Sharpe ratio of feasible weights to its maximum by shifting weight
+    between two assets at a time: from the one whose share helps least to the one
+    whose share helps most, as far as it pays, until no shift pays."""
+    w = w.copy()
+    while True:
+        ret, risk = float(excess @ w), cov @ w
+        var = float(w @ risk)
+        if var <= 0:
+            return w
+        gain = excess / ret - risk / var  # of the logarithm of the ratio
+        up = int(np.argmax(np.where(w < cap, gain, -np.inf)))
+        down = int(np.argmin(np.where(w > lo, gain, np.inf)))
+        room = min(cap - w[up], w[down] - lo)
+        if gain[up] <= gain[down]:
+            return w
+        more, slope = excess[up] - excess[down], risk[up] - risk[down]
+        curve = cov[up, up] + cov[down, down] - 2 * cov[up, down]
+        bend = ret * curve - more * slope
+        step = min(room, (more * var - ret * slope) / bend) if bend > 0 else room
+        new = w.copy()
+        new[up], new[down] = (cap if step == cap - w[up] else w[up] + step), (lo if step == w[down] - lo else w[down] - step)
+        if sharpe_ratio(new, excess, cov, 0.0) <= sharpe_ratio(w, excess, cov, 0.0) * (1 + 1e-14):
+            return w
+        w = new
+
+
 def max_sharpe(mu: np.ndarray, cov: np.ndarray, lo: float, cap: float = WEIGHT_CAP,
                risk_free: float = RISK_FREE) -> tuple[np.ndarray | None, str | None]:
     """Long-only max-Sharpe weights, or (None, reason) when impossible."""
@@ -230,18 +257,15 @@ def max_sharpe(mu: np.ndarray, cov: np.ndarray, lo: float, cap: float = WEIGHT_C
             y, ok = solve_qp(2 * psd / q_scale, np.zeros(n), a[None, :], np.array([1.0]), ineq,
                              np.zeros(2 * n), start)
     except np.linalg.LinAlgError:
-        return None, "solver_failed"
-    total = y.sum()
-    if not ok or not np.isfinite(y).all() or total <= 0:
-        return None, "solver_failed"
-    w = np.clip(y / total, lo, cap)
-    w = w / w.sum()
-    # The optimum can be no worse than any feasible portfolio we know.
-    equal = np.full(n, 1.0 / n)
-    if sharpe_ratio(w, mu, psd, risk_free) < max(sharpe_ratio(best, mu, psd, risk_free),
-                                                sharpe_ratio(equal, mu, psd, risk_free)) - 1e-9:
-        return None, "solver_failed"
-    return w, None
+        y, ok = start, False
+    if ok and np.isfinite(y).all() and y.sum() > 0:
+        w = np.clip(y / y.sum(), lo, cap)
+        w = w / w.sum()
+        # The optimum can be no worse than any feasible portfolio we know.
+        known = max(sharpe_ratio(x, mu, psd, risk_free) for x in (best, np.full(n, 1.0 / n)))
+        if sharpe_ratio(w, mu, psd, risk_free) >= known - 1e-9:
+            return w, None
+    return exchange_weights(best, excess, psd, lo, cap), None  # slower, but never stalls
 
 
 def _weight_rows(pdf: pd.DataFrame, cap: float, risk_free: float, frequency: int) -> pd.DataFrame:

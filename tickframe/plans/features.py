@@ -150,12 +150,6 @@ def build_feature_table_query(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def trailing_prices(prices: DataFrame, as_of: dt.date, days: int = HISTORY_DAYS) -> DataFrame:
-    """Stored prices with date in [as_of - days, as_of)."""
-    day = F.lit(as_of).cast("date")
-    return prices.where((F.col("date") >= F.date_sub(day, days)) & (F.col("date") < day))
-
-
 def nightly_refresh(spark: SparkSession, root: str, price_table_path: str, feature_table_path: str,
                     as_of: dt.date | None = None) -> str:
     """The scheduled nightly job: append yesterday's session to the stored

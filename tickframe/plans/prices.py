@@ -21,6 +21,7 @@ from tickframe.sources.tables import read_bars
 
 PRICE_TABLE = "prices"
 QUARANTINE_TABLE = "quarantine"
+LOAD_REPORT_TABLE = "load_report"
 
 
 # --------------------------------------------------------------------------
@@ -152,7 +153,7 @@ class LoadReport:
 def run_price_load(spark: SparkSession, root: str, target: str | None = None) -> LoadReport:
     """Initial load: resolve and validate every delivered bar, write the price
     table partitioned by year (a new version replaces the previous one) and
-    the quarantine table, and report counts."""
+    the quarantine table, and report counts, which are stored beside them."""
     target = target or store_root(spark)
     raw = read_bars(spark, root)
     # One resolution pass feeds both tables and the report; it is
@@ -161,7 +162,8 @@ def run_price_load(spark: SparkSession, root: str, target: str | None = None) ->
     good, bad = bars_src.split_current(current)
     prices_path = store.replace_table(price_table_layout(good), f"{target}/{PRICE_TABLE}", ["year"])
     quarantine_path = store.replace_table(bad, f"{target}/{QUARANTINE_TABLE}")
-    counts = bars_src.load_counts(current).first()
+    report_path = store.replace_table(bars_src.load_counts(current), f"{target}/{LOAD_REPORT_TABLE}")
+    counts = spark.read.parquet(report_path).first()
     return LoadReport(prices_path, quarantine_path, **counts.asDict())
 
 
@@ -204,6 +206,15 @@ def default_as_of(prices_df: DataFrame) -> dt.date:
     return last + dt.timedelta(days=1)
 
 
+def last_session(bars_df: DataFrame, days: int = 30) -> dt.date:
+    """The last date with a valid bar. Only the newest ``days`` of deliveries are
+    resolved for it; the whole history only if none of those is valid."""
+    newest = bars_df.agg(F.max("date")).first()[0]
+    recent = bars_df.where(F.col("date") >= F.lit(newest - dt.timedelta(days=days)))
+    return (bars_src.price_table(recent).agg(F.max("date")).first()[0]
+            or bars_src.price_table(bars_df).agg(F.max("date")).first()[0])
+
+
 def append_session(spark: SparkSession, bars_df: DataFrame, table: str,
                    as_of: dt.date) -> int:
     """Append the bars of [as_of - 1 day, as_of) whose keys are not stored yet.
@@ -325,8 +336,10 @@ def close_matrix_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def one_year_return_query(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    """Trailing 370-day close-to-close return per ticker as of the day after the last session (or ``as_of``)."""
-    return one_year_return(prices(spark, root) if as_of else prices_once(spark, root), as_of)
+    """Trailing 370-day close-to-close return per ticker as of the day after the last session (or ``as_of``).
+    The date filter reaches the scan, so only that year of bars is resolved."""
+    as_of = as_of or last_session(read_bars(spark, root)) + dt.timedelta(days=1)
+    return one_year_return(prices(spark, root), as_of)
 
 
 def run_daily_append(spark: SparkSession, bars_df: DataFrame, table: str,

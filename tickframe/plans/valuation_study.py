@@ -157,9 +157,8 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 def snapshot(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
     """The valuation snapshot of a folder of raw tables, checkpointed because the study reads it several times."""
-    prices = pp.prices(spark, root) if as_of else pp.prices_once(spark, root)
     info = fundamentals.company_info_fields(read_table(spark, root, "company_info"))
-    return cut(valuation_snapshot(members(spark, root), info, pp.one_year_return(prices, as_of)))
+    return cut(valuation_snapshot(members(spark, root), info, pp.one_year_return_query(spark, root, as_of)))
 
 
 def valuation_snapshot_query(spark: SparkSession, root: str) -> DataFrame:
@@ -213,6 +212,6 @@ def export_valuation_report(snap: DataFrame, study: DataFrame, folder: str) -> t
 def export_valuation_report_query(spark: SparkSession, root: str) -> DataFrame:
     """Write both reports, then read the snapshot report back."""
     snap = snapshot(spark, root)
-    study = sector_valuation_study(valuation_outlier_filter(snap))
+    study = cut(sector_valuation_study(valuation_outlier_filter(snap)))
     snap_path, _ = export_valuation_report(snap, study, run_folder(spark, "valuation_report"))
     return export.read_csv_report(spark, snap_path, SNAPSHOT_SCHEMA)

@@ -42,11 +42,3 @@ def export_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
     for key, value in (properties or {}).items():
         writer = writer.option(key, value)
     writer.save()
-
-
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
-    """Read a database table through Spark's JDBC reader."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    return reader.load()
