@@ -37,7 +37,7 @@ _BEFORE, _AFTER = re.compile(r"(\S*)\s*(\S*)$"), re.compile(r"(\S*)\s*(\S*)")
 
 SPAN = "struct<start: long, end: long, kind: string>"
 STRING = "struct<start: long, end: long, value: string, seed: boolean, patterns: array<string>>"
-FOUND = (f"row long, doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
+FOUND = (f"row long, doc_id long, text_hash long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
          f"base array<{SPAN}>, strings array<{STRING}>")
 
 
@@ -85,7 +85,7 @@ def find_formats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         schema = None
         for batch in batches:
             out = []
-            for key, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            for key, text, text_hash in zip(*(batch.column(k).to_pylist() for k in ("doc_id", "text", "text_hash")), strict=True):
                 spans = format_spans(text)
                 strings = [(a, b, True) for a, b, _ in spans]
                 if _CLUE.search(text):
@@ -94,7 +94,7 @@ def find_formats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                                 if m.end() > reach[bisect_right(begins, m.start())]]  # not inside a known span
                 base = ",".join(f"{kind}:{a}:{b}" for a, b, kind in spans)
                 kinds = [kind for _, _, kind in spans]
-                out.append({"row": row, "doc_id": key, **{f"n_{kind}": kinds.count(kind) for kind in KINDS},
+                out.append({"row": row, "doc_id": key, "text_hash": text_hash, **{f"n_{kind}": kinds.count(kind) for kind in KINDS},
                             "base_sha256": hashlib.sha256(base.encode()).hexdigest(),
                             "base": [{"start": a, "end": b, "kind": kind} for a, b, kind in spans],
                             "strings": [{"start": a, "end": b, "value": text[a:b].lower(), "seed": seed,
@@ -103,11 +103,11 @@ def find_formats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())])
             string = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("value", pa.string()),
                                 ("seed", pa.bool_()), ("patterns", pa.list_(pa.string()))])
-            schema = schema or pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), *((f"n_{kind}", pa.int64()) for kind in KINDS),
+            schema = schema or pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("text_hash", pa.int64()), *((f"n_{kind}", pa.int64()) for kind in KINDS),
                                           ("base_sha256", pa.string()), ("base", pa.list_(span)), ("strings", pa.list_(string))])
             yield pa.RecordBatch.from_pylist(out, schema)
 
-    return keyed_text(docs, id_col, text_col).mapInArrow(find, FOUND)
+    return keyed_text(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text")).mapInArrow(find, FOUND)
 
 
 def confident_patterns(strings: DataFrame, rounds: int = 3, least_strings: int = 5, confidence: float = 0.5) -> DataFrame:
@@ -159,16 +159,22 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every span replaced by its kind in angle brackets; overlapping spans
-    are replaced as one, under the kind of the first. ``doc_id`` must not repeat."""
-    spans = personal_data(docs, id_col, text_col).where(F.size("found") > 0).select(F.col("doc_id").alias("_key"), "found")
+    are replaced as one, under the kind of the first. Rows come back one for one, be
+    their keys repeated or NULL; a NULL text stays NULL; all columns are kept."""
+    spans = (personal_data(docs, id_col, text_col).where(F.size("found") > 0)
+             .select("doc_id", "text_hash", "found").dropDuplicates(["doc_id", "text_hash"]))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))  # so that no column clashes with those of the spans
+    old = F.col("row")[text_col]
 
     def step(state: Column, span: Column) -> Column:
         fresh = span["start"] >= state["at"]
-        text = F.when(fresh, F.concat(state["out"], F.substring(text_col, state["at"].cast("int") + 1, (span["start"] - state["at"]).cast("int")),
+        text = F.when(fresh, F.concat(state["out"], F.substring(old, state["at"].cast("int") + 1, (span["start"] - state["at"]).cast("int")),
                                       F.lit("<"), span["kind"], F.lit(">"))).otherwise(state["out"])
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), text.alias("out"))
 
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-    whole = F.aggregate("found", start, step, lambda s: F.concat(s["out"], F.substring(F.col(text_col), s["at"].cast("int") + 1, F.length(text_col))))
-    joined = docs.join(spans, docs[id_col] == spans["_key"], "left")
-    return joined.withColumn(text_col, F.when(F.col("found").isNull(), F.col(text_col)).otherwise(whole)).select(docs.columns)
+    whole = F.aggregate("found", start, step, lambda s: F.concat(s["out"], F.substring(old, s["at"].cast("int") + 1, F.length(old))))
+    joined = rows.join(spans, F.col("row")[id_col].cast("long").eqNullSafe(F.col("doc_id"))
+                       & (F.xxhash64(old) == F.col("text_hash")), "left")
+    new = F.when(F.col("found").isNull(), old).otherwise(whole)
+    return joined.select(*[(new if name == text_col else F.col("row")[name]).alias(name) for name in docs.columns])
