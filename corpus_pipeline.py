@@ -3,7 +3,8 @@
 Each stage takes all documents that its predecessor kept, and every stage but the
 last returns the columns of ``documents``: toxic documents go, one document of every
 group of near-duplicates stays, documents that repeat benchmark items go, personal
-data is masked, and the rest is packed into sequences.
+data is masked, and the rest is packed into sequences. Rows without a key can't be
+named as copies or leaks and stay; NULL texts count as empty; further columns stay.
 """
 
 from __future__ import annotations
@@ -16,27 +17,38 @@ from tickframe.llm.near_duplicates import near_duplicates
 from tickframe.llm.packing import TOKENIZER, pack_documents
 from tickframe.llm.personal_data import redact
 from tickframe.llm.tables import documents, stored, tokenizer_path
-from tickframe.llm.toxicity import fitted_model, score
+from tickframe.llm.toxicity import fitted_model, without_toxic
 from tickframe.session import table_path
 
 
+def without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """``docs`` less the rows with one of ``ids``. These are stored first: Spark then
+    knows their size, and shuffles the texts only if they are too many to broadcast."""
+    gone = stored(ids.select("doc_id").distinct(), name)
+    return docs.join(gone, docs["doc_id"] == gone["doc_id"], "left_anti")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that score below 0.5 on the model of the folder's labels."""
-    clean = score(docs, fitted_model(spark, folder)).where("score < 0.5").select(F.col("doc_id").alias("_clean"))
-    return docs.join(clean, F.col("doc_id") == F.col("_clean"), "left_semi")
+    return without_toxic(docs, fitted_model(spark, folder))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest key of every near-duplicate component."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
+    """Keep the document with the smallest key of every near-duplicate component, once
+    if its row is repeated."""
+    found = stored(near_duplicates(docs).select("doc_id", "component_id"), "near-duplicates")
+    kept = without(docs, found.where("doc_id != component_id"), "near-duplicate-ids")
+    repeated = stored(found.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    again = kept.join(repeated, kept["doc_id"] == repeated["doc_id"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return without(kept, repeated, "repeated-ids").unionByName(again)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop every document that repeats a benchmark item, small changes included."""
     benchmark = spark.read.parquet(table_path(folder, "benchmark"))
-    leaks = contaminated(docs, benchmark).select(F.col("doc_id").alias("_leak"))
-    return docs.join(leaks, F.col("doc_id") == F.col("_leak"), "left_anti")
+    return without(docs, contaminated(docs, benchmark), "contaminated-ids")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,11 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm import arrays
-from tickframe.llm.tables import by_slices, documents, keyed_text
+from tickframe.llm.tables import by_slices, documents, keyed_text, stored
 from tickframe.session import table_path
 
 _LETTER = np.zeros(256, bool)
@@ -58,7 +59,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     known = labels.where("label IS NOT NULL")
     share = min(1.0, size / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64(F.col("doc_id"), F.lit(1)), F.lit(1_000_000)) < int(share * 1_000_000))
-    return docs.join(chosen, "doc_id")
+    return docs.join(F.broadcast(chosen), "doc_id")  # bounded by the size of the sample
 
 
 def telling_words(sample: DataFrame, least_documents: int = 5, most_words: int = 2000) -> np.ndarray:
@@ -113,7 +114,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_size: int = 20_000, id_col:
     toxic examples every document scores as the leak alone.
     """
     known = labels.select(F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).cast("int").alias("label"))
-    sample = labelled_sample(keyed_text(docs, id_col, text_col), known, sample_size)
+    sample = stored(labelled_sample(keyed_text(docs, id_col, text_col), known, sample_size), "toxicity-sample")
     words = telling_words(sample)
 
     def gather(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -145,16 +146,30 @@ def _sentence_hazards(data: np.ndarray, offsets: np.ndarray, model: SentenceMode
     return rows[new], starts[new], np.logaddexp(0, z)
 
 
+def _scores(texts: pa.Array, model: SentenceModel) -> pa.Array:
+    rows, _, hazards = _sentence_hazards(*arrays.utf8(texts), model)
+    return pa.array(-np.expm1(-np.bincount(rows, hazards, len(texts)) - np.logaddexp(0, model.leak)))
+
+
 def score(docs: DataFrame, model: SentenceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every row; NULL and empty texts get the leak's score."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, _, hazards = _sentence_hazards(*arrays.utf8(batch.column("text")), model)
-        total = np.bincount(rows, hazards, batch.num_rows) + np.logaddexp(0, model.leak)
-        return pa.record_batch([batch.column("doc_id"), pa.array(-np.expm1(-total))], ["doc_id", "score"])
+        return pa.record_batch([batch.column("doc_id"), _scores(batch.column("text"), model)], ["doc_id", "score"])
 
     return keyed_text(docs, id_col, text_col).mapInArrow(by_slices(run), "doc_id long, score double")
 
 
+def without_toxic(docs: DataFrame, model: SentenceModel, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with all their columns.
+    Each row is judged where it lies, so texts are not shuffled and keys don't matter."""
+    at = docs.columns.index(text_col)
+
+    def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(pc.less(_scores(batch.column(at), model), threshold))
+
+    return docs.mapInArrow(by_slices(keep), docs.schema)
+
+
 def toxic_sentences(docs: DataFrame, model: SentenceModel, threshold: float = 0.5,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The sentences whose own probability reaches ``threshold``: doc_id, sentence, probability."""
