@@ -40,7 +40,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def by_slices(function: Callable[[pa.RecordBatch], pa.RecordBatch], max_bytes: int = 4 << 20
+def by_slices(function: Callable[[pa.RecordBatch], pa.RecordBatch], max_bytes: int = 1 << 20
               ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Apply ``function`` to slices of the incoming batches that hold at most
     ``max_bytes`` (or one row), so that its working arrays stay small."""
