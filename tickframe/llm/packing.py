@@ -25,6 +25,8 @@ from tickframe.llm.tables import documents, keyed_text, per_worker, stored, toke
 from tickframe.llm.token_ids import IdEncoder
 
 TOKENIZER = "byte_bpe_50k.json"
+#: Words whose ids a worker keeps. Workers outlive their tasks, so this memory stays taken.
+CACHED_WORDS = 250_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, rank long"
 PLACES = "length long, first_rank long, last_rank long, first_sequence long, offset long"
 
@@ -35,7 +37,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     into full pieces, the first of which may be shorter. ``rank`` numbers the
     pieces of one length within a task (``part``)."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = per_worker(IdEncoder, tokenizer_file), TaskContext.get().partitionId()
+        encoder, part = per_worker(IdEncoder, tokenizer_file, CACHED_WORDS), TaskContext.get().partitionId()
         end, seen = np.uint32(end_id).astype("<u4").tobytes(), Counter()
         for batch in batches:
             rows = []
