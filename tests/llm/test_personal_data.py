@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from hypothesis import given, settings
@@ -48,6 +49,20 @@ def test_contexts_reveal_identifiers_of_other_formats(spark):
     assert all(found[200 + k] == [] for k in range(12))
 
 
+def test_secrets_are_found_without_an_email_in_their_context(spark):
+    rng = random.Random(3)
+    secrets = ["".join(rng.choice("0123456789abcdef") for _ in range(40)) + "7e" for _ in range(8)]  # made up for the test
+    rows = [(k, f'é then token = "{s}" follows') for k, s in enumerate(secrets[:6])]
+    rows += [(6, f"export API_KEY={secrets[6].upper()}"), (7, f"{{'password': 'x9!{secrets[7][:6]}'}}")]
+    rows += [(100 + k, f"we sent it to the user{k}@mail.example of old") for k in range(12)]
+    rows += [(200 + k, f"we sent it to the 123456789012{k:04} of old") for k in range(3)]
+    rows += [(300 + k, "we sent it to the town of old") for k in range(60)]
+    masked = {r.doc_id: r.text for r in redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(masked[k] == 'é then token = "<learned>" follows' for k in range(6))
+    assert masked[6] == "export API_KEY=<learned>" and masked[7] == "{'password': '<learned>'}"
+    assert all(masked[k] == text for k, text in rows if k >= 200)
+
+
 def test_odd_rows_and_redaction(spark, odd_docs, no_docs):
     assert personal_data(odd_docs).count() == len(ODD_TEXTS)
     assert personal_data(no_docs).count() == 0
