@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tests.llm.conftest import ODD_TEXTS
 from tickframe.llm import arrays
 from tickframe.llm.decontamination import contaminated
-from tickframe.llm.packing import best_fit, pack_documents
+from tickframe.llm.packing import best_fit, pack_documents, packed_documents
 from tickframe.llm.quality import KneserNey, quality_rules
 from tickframe.llm.toxicity import score, toxic_sentences, train
 
@@ -51,9 +51,9 @@ def test_packed_pieces_hold_every_token(odd_docs, no_docs):
     for key, text in ODD_TEXTS:
         ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         stops = [*range(len(ids), 0, -64)][::-1]
-        want += [(key, k, max(0, stop - 64), stop - max(0, stop - 64), zlib.crc32(ids[max(0, stop - 64):stop].tobytes()))
+        want += [(key, k, max(0, stop - 64), stop - max(0, stop - 64), ids[max(0, stop - 64):stop].tobytes())
                  for k, stop in enumerate(stops)]
-    assert Counter(tuple(r)[:5] for r in rows) == Counter(want)
+    assert Counter((*tuple(r)[:4], bytes(r.ids)) for r in rows) == Counter(want)
     for sequence in {r.sequence_id for r in rows}:
         at = 0
         for row in sorted((r for r in rows if r.sequence_id == sequence), key=lambda r: r.offset):
@@ -63,6 +63,15 @@ def test_packed_pieces_hold_every_token(odd_docs, no_docs):
     assert pack_documents(no_docs, BYTES).count() == 0
 
 
+def test_listed_pieces_carry_checksums_of_their_ids(spark, odd_docs, scratch_dir):
+    odd_docs.write.parquet(os.path.join(scratch_dir, "packing", "documents.parquet"))
+    library = Tokenizer.from_file(BYTES)
+    rows = {r.doc_id: r for r in packed_documents(spark, os.path.join(scratch_dir, "packing")).where("length < 2048 AND piece = 0").collect()}
+    ids = np.array([*library.encode(ODD_TEXTS[0][1], add_special_tokens=False).ids, 0], "<u4")
+    assert rows[1].ids_crc32 == zlib.crc32(ids.tobytes())
+    assert list(rows[1].asDict()) == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+
+
 def test_toxicity_is_learned_from_documents_and_found_in_sentences(spark, odd_docs, no_docs):
     rng = random.Random(4)
     rows, labels = [], []

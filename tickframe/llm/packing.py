@@ -10,7 +10,6 @@ classes, ranks the pieces inside them, and joins every piece with its place.
 
 from __future__ import annotations
 
-import zlib
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
@@ -21,25 +20,27 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickframe.llm.tables import documents, keyed_text, per_worker, stored, tokenizer_path
+from tickframe.llm.tables import by_slices, documents, keyed_text, per_worker, stored, tokenizer_path
 from tickframe.llm.token_ids import IdEncoder
 
 TOKENIZER = "byte_bpe_50k.json"
 #: Words whose ids a worker keeps. Workers outlive their tasks, so this memory stays taken.
 CACHED_WORDS = 250_000
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, rank long"
+PIECES = "doc_id long, piece int, start long, length long, ids binary, part int, rank long"
 PLACES = "length long, first_rank long, last_rank long, first_sequence long, offset long"
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every text, append ``end_id``, and cut what is longer than ``capacity``
-    into full pieces, the first of which may be shorter. ``rank`` numbers the
-    pieces of one length within a task (``part``)."""
+    into full pieces, the first of which may be shorter. ``ids`` holds a piece's ids as
+    little-endian unsigned 32-bit integers; ``rank`` numbers the pieces of one length
+    within a task (``part``)."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = per_worker(IdEncoder, tokenizer_file, CACHED_WORDS), TaskContext.get().partitionId()
         end, seen = np.uint32(end_id).astype("<u4").tobytes(), Counter()
-        for batch in batches:
+
+        def pieces(batch: pa.RecordBatch) -> pa.RecordBatch:
             rows = []
             for key, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 ids = encoder.encode(text) + end
@@ -47,12 +48,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
                 stops = range((total - 1) % capacity + 1, total + 1, capacity)
                 for k, stop in enumerate(stops):
                     start = 0 if k == 0 else stop - capacity
-                    rows.append((key, k, start, stop - start, zlib.crc32(ids[4 * start:4 * stop]), part, seen[stop - start]))
+                    rows.append((key, k, start, stop - start, ids[4 * start:4 * stop], part, seen[stop - start]))
                     seen[stop - start] += 1
-            kinds = (pa.int64(), pa.int32(), *[pa.int64()] * 3, pa.int32(), pa.int64())
-            yield pa.record_batch([pa.array(column, kind) for column, kind in
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64())
+            return pa.record_batch([pa.array(column, kind) for column, kind in
                                    zip(list(zip(*rows, strict=True)) or [()] * 7, kinds, strict=True)],
-                                  ["doc_id", "piece", "start", "length", "ids_crc32", "part", "rank"])
+                                  ["doc_id", "piece", "start", "length", "ids", "part", "rank"])
+
+        yield from by_slices(pieces)(batches)
 
     return keyed_text(docs, id_col, text_col).mapInArrow(cut, PIECES)
 
@@ -112,8 +115,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capaci
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` tokens.
 
-    One row per piece: where it begins in its document, its length and CRC-32, its
-    sequence and its offset there. Offsets are gapless from 0. A NULL text counts
+    One row per piece: where it begins in its document, its length, its ids (little-endian
+    unsigned 32-bit integers), its sequence and its offset there. A sequence is the ids of
+    its pieces by offset. Offsets are gapless from 0. A NULL text counts
     as empty and takes one token, the end id; repeated rows are packed each for
     itself; further columns are ignored; an empty table gives no rows.
     """
@@ -124,13 +128,15 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capaci
     counts = {row.length: row["count"] for row in by_part.groupBy("length").agg(F.sum("count").alias("count")).collect()}
     places = docs.sparkSession.createDataFrame(best_fit(counts, capacity), PLACES)
     rank = F.col("rank") + F.col("base")
-    return (pieces.join(base, ["length", "part"]).withColumn("rank", rank)
+    return (pieces.join(base.hint("shuffle_hash"), ["length", "part"]).withColumn("rank", rank)
             .join(F.broadcast(places), "length")  # bounded by the size classes, not by the corpus
             .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
-            .select("doc_id", "piece", "start", "length", "ids_crc32",
+            .select("doc_id", "piece", "start", "length", "ids",
                     (F.col("first_sequence") + F.col("rank") - F.col("first_rank")).alias("sequence_id"), "offset"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into 2,048-token sequences, each ended by id 0."""
-    return pack_documents(documents(spark, folder), tokenizer_path(TOKENIZER))
+    """All documents packed into 2,048-token sequences, each ended by id 0; a checksum
+    stands for the ids of each piece."""
+    packed = pack_documents(documents(spark, folder), tokenizer_path(TOKENIZER))
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
