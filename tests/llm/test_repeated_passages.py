@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 from collections import Counter
+from itertools import pairwise
 
 from tests.llm.conftest import ODD_TEXTS
-from tickframe.llm.repeated_passages import remove_repeats
+from tickframe.llm.repeated_passages import document_repeats, remove_repeats
 
 
-def brute(texts: list[bytes], length: int) -> list[tuple[int, int, int, str]]:
+def brute(texts: list[bytes], length: int) -> list[tuple[int, bytes, list[tuple[int, int]]]]:
     seen = Counter(t[k:k + length] for t in texts for k in range(len(t) - length + 1))
     out = []
     for t in texts:
@@ -18,15 +20,15 @@ def brute(texts: list[bytes], length: int) -> list[tuple[int, int, int, str]]:
         for k in range(len(t) - length + 1):
             if seen[t[k:k + length]] > 1:
                 gone[k:k + length] = [True] * length
-        spans = sum(g and not (k and gone[k - 1]) for k, g in enumerate(gone))
+        edges = [k for k, (a, b) in enumerate(pairwise([False, *gone, False])) if a != b]
         kept = bytes(b for b, g in zip(t, gone, strict=True) if not g)
-        out.append((len(t), sum(gone), spans, hashlib.sha256(kept).hexdigest()))
+        out.append((len(t), kept, list(zip(edges[::2], edges[1::2], strict=True))))
     return out
 
 
 def check(spark, rows, length, **options):
     frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    got = sorted(tuple(r) for r in remove_repeats(frame, length, **options).collect())
+    got = sorted((r.doc_id, r.n_bytes, bytes(r.kept), [tuple(s) for s in r.removed]) for r in remove_repeats(frame, length, **options).collect())
     want = brute([(text or "").encode() for _, text in rows], length)
     assert got == sorted((key, *row) for (key, _), row in zip(rows, want, strict=True))
 
@@ -47,6 +49,15 @@ def test_removed_bytes_equal_brute_force(spark):
     check(spark, [(1, "xyz" * 30)], 80)
 
 
+def test_listed_documents_carry_digests_of_what_is_kept(spark, scratch_dir):
+    passage = "".join(random.Random(5).choice("abcdefgh") for _ in range(250))
+    rows = [(1, f"one {passage} two"), (2, f"{passage}X{passage}"), (3, "three")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(os.path.join(scratch_dir, "repeats", "documents.parquet"))
+    got = sorted(tuple(r) for r in document_repeats(spark, os.path.join(scratch_dir, "repeats")).collect())
+    assert got == [(key, size, gone, spans, hashlib.sha256(left).hexdigest()) for key, size, gone, spans, left in (
+        (1, 258, 250, 1, b"one  two"), (2, 501, 500, 2, b"X"), (3, 5, 0, 0, b"three"))]
+
+
 def test_odd_rows(spark, no_docs):
     check(spark, [(k or 0, t) for k, t in ODD_TEXTS], 80)
     assert remove_repeats(no_docs).count() == 0

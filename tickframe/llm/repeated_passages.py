@@ -15,7 +15,6 @@ packed, to the buckets that own their ranges, and gets back one bit for each.
 
 from __future__ import annotations
 
-import hashlib
 import io
 from collections.abc import Iterator
 
@@ -34,7 +33,7 @@ from tickframe.session import cut
 SHORTER = np.uint64(24)
 DIGITS = "bucket int, chunk long, digits binary, twice binary"
 ANSWERS = "bucket int, chunk long, hits binary"
-ROWS = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+ROWS = "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>"
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -156,8 +155,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, chunk_bytes: int = 2 << 2
 
     A string that starts at two places, in one document or two, is removed at both;
     texts count as UTF-8 bytes and matches stay within a document. One row per input
-    row: n_bytes, n_removed, n_spans (maximal removed runs) and kept_sha256 of the
-    rest. NULL texts count as empty; a repeated row repeats its text, so both lose it;
+    row: n_bytes, the bytes ``kept`` (a character may be cut where a passage ends) and
+    the maximal runs ``removed``, by byte, ends exclusive. NULL texts count as empty; a repeated row repeats its text, so both lose it;
     further columns are ignored.
     """
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,13 +194,15 @@ def remove_repeats(docs: DataFrame, length: int = 200, chunk_bytes: int = 2 << 2
                 gone = arrays.runs_covered(at[np.isin(values, repeated)], length, len(chunk.data))
                 edge = np.zeros(len(gone) + 1, bool)
                 edge[chunk.offsets] = True
-                begins = gone & (edge[:-1] | ~np.concatenate([[False], gone[:-1]])[:len(gone)])
-                spans, removed = (np.concatenate([[0], np.cumsum(x)])[chunk.offsets] for x in (begins, gone))
-                kept = [hashlib.sha256(chunk.data[a:b][~gone[a:b]]).hexdigest()
-                        for a, b in zip(chunk.offsets[:-1], chunk.offsets[1:], strict=True)]
-                yield pa.record_batch([chunk.table.column("doc_id").combine_chunks(), *(pa.array(x) for x in (
-                    np.diff(chunk.offsets), np.diff(removed), np.diff(spans))), pa.array(kept, pa.string())],
-                    ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                starts = np.flatnonzero(gone & (edge[:-1] | ~np.concatenate([[False], gone[:-1]])[:len(gone)]))
+                ends = np.flatnonzero(gone & (edge[1:] | ~np.concatenate([gone[1:], [False]])[:len(gone)])) + 1
+                begin = chunk.offsets[np.searchsorted(chunk.offsets, starts, side="right") - 1]
+                spans = pa.StructArray.from_arrays([pa.array(starts - begin), pa.array(ends - begin)], ["start", "end"])
+                removed = pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, chunk.offsets), pa.int32()), spans)
+                left = np.concatenate([[0], np.cumsum(~gone)])[chunk.offsets].astype(np.int32)
+                kept = pa.Array.from_buffers(pa.binary(), len(left) - 1, [None, pa.py_buffer(left), pa.py_buffer(chunk.data[~gone])])
+                yield pa.record_batch([chunk.table.column("doc_id").combine_chunks(), pa.array(np.diff(chunk.offsets)), kept, removed],
+                                      ["doc_id", "n_bytes", "kept", "removed"])
 
     one = stored(_met_twice(chunks.mapInArrow(first, DIGITS)), "first-digits").withColumnRenamed("answers", "first")
     narrowed = chunks.join(one.hint("shuffle_hash"), "chunk", "left")
@@ -210,5 +211,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, chunk_bytes: int = 2 << 2
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without their repeated passages of 200 bytes or more."""
-    return remove_repeats(documents(spark, folder))
+    """How much of every document repeated passages of 200 bytes or more take up, and a
+    digest of the rest."""
+    return remove_repeats(documents(spark, folder)).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
