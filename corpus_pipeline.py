@@ -35,9 +35,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest key of every near-duplicate component, once
-    if its row is repeated."""
-    found = stored(near_duplicates(docs).select("doc_id", "component_id"), "near-duplicates")
-    kept = without(docs, found.where("doc_id != component_id"), "near-duplicate-ids")
+    if its row is repeated. Of different texts under one key, only the copies go."""
+    found = stored(near_duplicates(docs).select("doc_id", "text_hash", "component_id"), "near-duplicates")
+    copies = stored(found.where("doc_id != component_id").select("doc_id", "text_hash").distinct(), "near-duplicate-ids")
+    same_text = F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == copies["text_hash"]
+    kept = docs.join(copies, (docs["doc_id"] == copies["doc_id"]) & same_text, "left_anti")
     repeated = stored(found.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
     if repeated.isEmpty():
         return kept

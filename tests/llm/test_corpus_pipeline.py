@@ -26,6 +26,13 @@ def test_one_row_of_each_group_stays(spark, docs):
     assert corpus_pipeline.drop_near_duplicates(spark, docs.limit(0), "").count() == 0
 
 
+def test_a_text_stays_when_another_under_its_key_is_a_copy(spark):
+    other = "seven ships left the cold harbour at noon with salt and timber for the islands far to the west"
+    docs = spark.createDataFrame([(1, STORY), (2, STORY), (2, other)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(tuple(row) for row in kept.collect()) == [(1, STORY), (2, other)]
+
+
 def test_masking_keeps_rows_one_for_one(docs):
     masked = redact(docs)
     assert masked.columns == docs.columns

@@ -61,13 +61,16 @@ def simhashes(data: np.ndarray, offsets: np.ndarray, shingle: int) -> np.ndarray
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and the 64-bit ``fingerprint`` (as a signed long) of every row. A text of
-    fewer words than a shingle has counts as one shingle; one without words gets zero."""
+    """``doc_id``, ``text_hash`` (Spark's xxhash64) and the 64-bit ``fingerprint`` (as a
+    signed long) of every row. A text of fewer words than a shingle has counts as one
+    shingle; one without words gets zero."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = simhashes(*arrays.utf8(batch.column("text")), shingle)
-        return pa.record_batch([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+        return pa.record_batch([batch.column("doc_id"), batch.column("text_hash"), pa.array(found.view(np.int64))],
+                               ["doc_id", "text_hash", "fingerprint"])
 
-    return keyed_text(docs, id_col, text_col).mapInArrow(by_slices(run), "doc_id long, fingerprint long")
+    texts = keyed_text(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
+    return texts.mapInArrow(by_slices(run), "doc_id long, text_hash long, fingerprint long")
 
 
 def _close(one: np.ndarray, many: np.ndarray, near: np.ndarray, table: np.ndarray, bits: int) -> np.ndarray:
@@ -149,7 +152,7 @@ def linked_fingerprints(prints: DataFrame, bits: int = 4, block: int = 4096) ->
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` of every row.
+    """``doc_id``, ``text_hash``, ``fingerprint`` and ``component_id`` of every row.
 
     Two texts are linked if their fingerprints differ by at most ``bits`` bits; the
     component is the smallest key reachable over links. Exact copies collapse into
@@ -161,7 +164,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4, id_col: st
     components = connected_components(linked_fingerprints(distinct.where("node IS NOT NULL"), bits))
     roots = distinct.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(roots, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(roots, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
