@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.conftest import ODD_TEXTS
 from tickframe.llm import arrays
-from tickframe.llm.decontamination import contaminated
+from tickframe.llm.decontamination import MASKS, WINDOW, contaminated
 from tickframe.llm.packing import best_fit, pack_documents, packed_documents
 from tickframe.llm.quality import KneserNey, quality_rules
 from tickframe.llm.toxicity import score, toxic_sentences, train
@@ -123,6 +123,27 @@ def test_language_model_sums_to_one_and_noise_leaves_the_band(spark, no_docs):
     assert quality_rules(no_docs).count() == 0
 
 
+def test_every_overlap_with_a_fifth_of_its_words_changed_shares_a_seed():
+    """Bits stand for changed words. Of all stretches without a common seed, keep the
+    fewest changes for each last window, and lengthen them word by word."""
+    windows, half = np.arange(1 << WINDOW), 1 << (WINDOW - 1)
+    kept = [sum(1 << (WINDOW - 1 - int(k)) for k in mask) for mask in MASKS]
+    missed = np.all([windows & bits > 0 for bits in kept], axis=0)
+    fewest = np.where(missed & (windows < half), np.bitwise_count(windows), 1000)
+    for length in range(WINDOW, 300):
+        assert (5 * fewest[::2].astype(int) > length).all(), length  # an overlap ends with an equal word
+        before = fewest.reshape(2, half).min(axis=0)
+        fewest = np.where(missed, before[windows >> 1] + (windows & 1), 1000)
+
+
+def test_three_changed_words_of_fifteen_are_found(spark):
+    words = [f"w{chr(97 + k)}" for k in range(15)]
+    changed = ["other" if k in (4, 7, 10) else word for k, word in enumerate(words)]
+    found = contaminated(spark.createDataFrame([(1, " ".join(changed))], TEXT),
+                         spark.createDataFrame([(2, " ".join(words))], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.n_words, r.n_equal) for r in found] == [(1, 2, 15, 12)]
+
+
 def test_passages_with_changed_words_are_found(spark, odd_docs, no_docs):
     rng = random.Random(9)
     letters = "abcdefghijklmnop"

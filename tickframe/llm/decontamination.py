@@ -1,8 +1,9 @@
 """Benchmark passages in training documents, small changes included.
 
 Spaced seeds: each fixed mask hashes half the words of a 12-word window and ignores
-the rest. The masks leave out every pair of the window's quarters, so any two changed
-words are ignored by at least one of them. Documents and benchmark items that share a
+the rest. Six masks leave out every pair of the window's quarters, so any two changed
+words are ignored by at least one of them. Two more catch the short overlaps with three
+or four changes that never leave a window with only two. Documents and benchmark items that share a
 seed are laid over each other there, and the overlap is verified word by word.
 """
 
@@ -21,8 +22,9 @@ from tickframe.llm.tables import by_slices, documents, keyed_text
 from tickframe.session import table_path
 
 WINDOW = 12
-#: The word positions that each mask keeps: two of the four quarters.
+#: The word positions that each mask keeps: two of the four quarters, or an irregular half.
 MASKS = [np.concatenate([np.arange(3 * a, 3 * a + 3), np.arange(3 * b, 3 * b + 3)]) for a, b in combinations(range(4), 2)]
+MASKS += [np.array([0, 1, 2, 4, 5, 8]), np.array([0, 1, 2, 4, 5, 6])]
 HITS = "doc_id long, item_id long, start long, end long, n_words long, n_equal long"
 
 
