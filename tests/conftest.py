@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test tables, DuckDB runs."""
+"""Shared fixtures: one local Spark session and a scratch folder."""
 
 from __future__ import annotations
 
@@ -9,14 +9,6 @@ import pytest
 
 from tickframe.session import build_session
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def tables(name: str) -> str:
-    """A folder of test tables: ``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``."""
-    return os.path.join(DATA_ROOT, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="tickframe-tests-")

@@ -1,5 +1,5 @@
-"""Comparison helpers: DuckDB over the raw tables, and frame equality with
-a floating-point tolerance."""
+"""The test tables, DuckDB over them, and frame equality with a floating-point
+tolerance."""
 
 from __future__ import annotations
 
@@ -11,6 +11,11 @@ import numpy as np
 import pandas as pd
 
 
+def tables(name: str) -> str:
+    """A folder of test tables: ``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duck(folder: str, sql: str) -> pd.DataFrame:
     """Run ``sql`` in DuckDB with every table of ``folder`` as a view."""
     con = duckdb.connect()

@@ -11,8 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
-from helpers import assert_frames_match
+from helpers import assert_frames_match, tables
 from tickframe.functions.columns import normalize_symbol
 from tickframe.operators.clustering import seeded_lloyd
 from tickframe.operators.indicators import daily_indicators

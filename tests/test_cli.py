@@ -5,8 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from conftest import tables
-from helpers import assert_frames_match
+from helpers import assert_frames_match, tables
 from tickframe.__main__ import available_jobs, main
 from tickframe.plans import prices as pp
 

@@ -9,8 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import tables
-from helpers import assert_frames_match
+from helpers import assert_frames_match, tables
 from tickframe.operators import indicators, panel, regression
 from tickframe.plans import features as fp
 from tickframe.plans import prices as pp

@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import tables
+from helpers import tables
 from tickframe.operators import indicators
 from tickframe.plans import prices as pp
 

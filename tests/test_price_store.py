@@ -7,8 +7,7 @@ import os
 
 import pytest
 
-from conftest import tables
-from helpers import assert_frames_match, duck
+from helpers import assert_frames_match, duck, tables
 from tickframe.plans import prices as pp
 from tickframe.sources import store
 from tickframe.sources.tables import BARS_SCHEMA

@@ -11,8 +11,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import tables
-from helpers import assert_frames_match
+from helpers import assert_frames_match, tables
 from tickframe.plans import correlation_study as cs
 from tickframe.plans import features as fp
 from tickframe.plans import prices as pp

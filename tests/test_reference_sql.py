@@ -6,8 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from helpers import assert_frames_match, duck
-from conftest import tables
+from helpers import assert_frames_match, duck, tables
 from tickframe.plans import correlation_study as cs
 from tickframe.plans import features as fp
 from tickframe.plans import prices as pp

@@ -6,8 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import tables
-from helpers import assert_frames_match, duck
+from helpers import assert_frames_match, duck, tables
 from tickframe.operators import panel
 from tickframe.plans import features as fp
 from tickframe.plans import prices as pp

@@ -9,8 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
-from helpers import assert_frames_match
+from helpers import assert_frames_match, tables
 from tickframe.operators import clustering, portfolio
 from tickframe.plans import features as fp
 from tickframe.plans import prices as pp

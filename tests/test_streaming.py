@@ -12,8 +12,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import tables
-from helpers import assert_frames_match, duck
+from helpers import assert_frames_match, duck, tables
 from tickframe.operators import indicators
 from tickframe.plans import features as fp
 from tickframe.plans import prices as pp

@@ -11,8 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
-from helpers import assert_frames_match
+from helpers import assert_frames_match, tables
 from tickframe.functions.distributions import t_quantile, t_two_sided_p
 from tickframe.operators import metrics
 from tickframe.plans import correlation_study as cs
