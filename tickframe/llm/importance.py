@@ -156,7 +156,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 10, min_words: i
     weighed = texts.mapInArrow(by_slices(weigh), "doc_id long, n_words long, n_features long, weight long")
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 4294967296.0
-    scored = weighed.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform))))
+    scored = stored(weighed.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform)))), "scored-documents")
     # Ranks without a single task that sees all rows: the rows are dealt out in the order
     # of their ranks, numbered within each part, and moved on by the sizes of the parts before.
     order = [(F.col("n_words") >= min_words).desc(), F.col("score").desc(), F.col("doc_id").asc_nulls_last()]
