@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.conftest import ODD_TEXTS
-from tickframe.llm.collocations import collocations, phrase_counts, plain_phrases
+from tickframe.llm.collocations import collocations, frequent_phrases, plain_phrases
 
 
 def pieces(text: str | None) -> list[list[str]]:
@@ -57,12 +57,14 @@ def test_phrases_equal_a_direct_count(spark, shortest, longest, least, share, sh
         assert sorted(map(tuple, got)) == strongest(rows, shortest, longest, least, share, top)
 
 
-def test_longer_phrases_join_in_late_and_are_still_counted_in_every_shard(spark):
-    docs = spark.createDataFrame([(text, "en") for text, _ in texts(1)] * 2, "text string, lang string").repartition(2)
-    rows = phrase_counts(docs, 3, 10, shards=4).groupBy("phrase", "words").sum("n").collect()
-    direct = Counter(" ".join(w[k:k + n]) for text, _ in texts(1) * 2 for w in pieces(text) for n in (1, 2, 3) for k in range(len(w) - n + 1))
-    assert {r.phrase for r in rows} >= {p for p, n in direct.items() if n >= 10}
-    assert all(r["sum(n)"] == direct[r.phrase] for r in rows)
+def test_every_frequent_phrase_is_counted_over_all_shards(spark):
+    rows = texts(1) * 2
+    docs = spark.createDataFrame([(text, "en") for text, _ in rows], "text string, lang string").repartition(2)
+    direct = Counter(tuple(w[k:k + n]) for text, _ in rows for w in pieces(text) for n in (1, 2, 3) for k in range(len(w) - n + 1))
+    want = {(len(p), " ".join(p), n) for p, n in direct.items() if n >= 10}
+    want.add((0, "", sum(n for p, n in direct.items() if len(p) == 1)))
+    for shards in (1, 4, 20):
+        assert {(r.words, r.phrase, r.n) for r in frequent_phrases(docs, 3, 10, shards).collect()} == want
 
 
 def test_odd_rows(odd_docs, no_docs):

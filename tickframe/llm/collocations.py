@@ -4,16 +4,17 @@ Phrases of all lengths are counted in one cyclic scan over shards of the corpus
 (dynamic itemset counting). Single words are counted from the first shard on. As soon
 as both halves of a longer phrase (all words but the last, all but the first) have
 reached the threshold, the phrase joins in with the next shard, and leaves after one
-full cycle, when every shard has been seen once and its count is exact.
+full cycle at the latest.
 
-Which phrases have reached the threshold, and after which scan, is kept in a table of
-fixed size, by hash. Phrases that share a slot can only join in earlier than needed,
-which costs some work but changes no count.
+The threshold is judged shard by shard: what occurs 10 times in 4 shards occurs 3 times
+in one of them. So no running totals are kept, only a table of fixed size that says, by
+hash, after which scan a phrase reached it. Phrases that share a slot can only join in
+earlier than needed. A last scan counts the phrases that got there by their text, over
+all shards, so neither shortcut changes a result.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,6 @@ BLANK, BREAK = np.zeros(256, bool), np.zeros(256, bool)
 BLANK[[0x20, 0x09]] = True
 BREAK[[*b".,;:!?", 0x0A, 0x0B, 0x0C, 0x0D]] = True
 NEVER = 255
-COUNTS = "lang string, phrase string, n long, step int, words int"
 #: Spark's bitmap functions keep this many bits a row.
 BITMAP_BITS = 32_768
 
@@ -67,70 +67,70 @@ def plain_phrases(column: pa.Array) -> pa.Array:
     return gathered(out, bounds[:-1], bounds[1:])
 
 
-def count_phrases(langs: pa.Array, texts: pa.Array, step: int, shards: int, longest: int,
-                  reached: dict[int, np.ndarray]) -> pa.RecordBatch:
-    """Counts of the phrases that take part in scan ``step``: lang, words, phrase, n.
+def phrases(langs: np.ndarray, data: np.ndarray, offsets: np.ndarray, longest: int, reached: dict[int, np.ndarray]
+            ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length, the distinct phrases (by row of ``langs``) whose halves have both
+    reached the threshold: length, where one of them begins and ends, its number, its
+    64-bit hash, and the scan after which the later half had reached it (-1 for words).
 
-    ``reached[k]`` holds, by hash slot, the scan after which phrases of k words had
-    reached the threshold, or NEVER. Texts come from :func:`plain_phrases`.
+    ``data`` and ``offsets`` are texts made by :func:`plain_phrases`.
     """
-    data, offsets = arrays.utf8(texts)
     separator = (data == 32) | (data == 10)
     ends = np.flatnonzero(separator)
     starts = np.concatenate([[0], ends[:-1] + 1])[:len(ends)]
-    goes_on = data[ends] == 32
-    langs = langs.dictionary_encode()
-    lang = langs.indices.to_numpy()[np.searchsorted(offsets, starts, side="right") - 1]
     bounds = np.concatenate([[0], ends - np.arange(len(ends))]).astype(np.int64)
     words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(bounds), pa.py_buffer(data[~separator])])
     words = words.dictionary_encode()
-    key, at = lang.astype(np.int64) * len(words.dictionary) + words.indices.to_numpy(), np.arange(len(ends))
-    counted = np.full(len(ends), step < shards)
-    found = []
+    key = langs[np.searchsorted(offsets, starts, side="right") - 1].astype(np.int64) * len(words.dictionary) + words.indices.to_numpy()
+    at, latest = np.arange(len(ends)), np.full(len(ends), -1, np.int16)
     for length in range(1, longest + 1):
         distinct, sample, which, n = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-        sample = at[sample]  # one place of each distinct phrase
-        takes_part = np.zeros(len(distinct), bool)
-        takes_part[which] = counted
-        some = sample[takes_part]
-        found.append((lang[some], np.full(len(some), length, np.int32), starts[some], ends[some + length - 1], n[takes_part]))
-        if length == longest or not len(at):
-            break
-        slots = xxh64(data, starts[sample], ends[sample + length - 1], 42).view(np.int64) % len(reached[length])
-        since = np.full(len(ends) + 1, NEVER, np.uint8)
-        ids = np.zeros(len(ends) + 1, np.int64)
-        since[at], ids[at] = reached[length][slots][which], which
-        latest = np.maximum(since[:-1], since[1:])
-        at = np.flatnonzero((latest != NEVER) & goes_on)
-        key = ids[at] * len(distinct) + ids[at + 1]
-        counted = latest[at].astype(int) + shards >= step
-    lang_of, size, first, last, n = (np.concatenate(part) for part in zip(*found, strict=True))
-    return pa.record_batch([langs.dictionary.take(pa.array(lang_of)), pa.array(size), gathered(data, first, last), pa.array(n)],
-                           ["lang", "words", "phrase", "n"])
-
-
-def newly_reached(counts: DataFrame, min_count: int, reached: np.ndarray, step: int) -> int:
-    """Note ``step`` in the free slots of all phrases of ``counts`` that occur ``min_count``
-    times or more; returns how many slots that were. The driver gets one bit a slot."""
-    slot = F.pmod("key", F.lit(len(reached))) + 1
-    frequent = (counts.groupBy(F.xxhash64("phrase").alias("key")).agg(F.sum("n").alias("n"))
-                .where(F.col("n") >= min_count).select(slot.alias("slot")))
-    bitmaps = (frequent.groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+        first, last = starts[at[sample]], ends[at[sample] + length - 1]
+        hashes = xxh64(data, first, last, 42).view(np.int64)
+        yield length, first, last, n, hashes, latest[sample]
+        since, ids = np.full(len(ends) + 1, NEVER, np.uint8), np.zeros(len(ends) + 1, np.int64)
+        since[at], ids[at] = reached[length][hashes % len(reached[length])][which], which
+        later = np.maximum(since[:-1], since[1:])
+        at = np.flatnonzero((later != NEVER) & (data[ends] == 32))
+        key, latest = ids[at] * len(distinct) + ids[at + 1], later[at].astype(np.int16)
+
+
+def scan(corpus: DataFrame, step: int, shards: int, longest: int, share: int, reached: dict[int, np.ndarray]) -> dict[int, int]:
+    """One scan of one shard: count the phrases that take part and note ``step`` in the
+    slots of those that occur ``share`` times or more. Returns how many slots of each
+    length were filled. The driver gets one bit a slot."""
+    shared = corpus.sparkSession.sparkContext.broadcast(reached)  # of fixed size
+
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = []
+        langs = batch.column("lang").dictionary_encode().indices.to_numpy()
+        for length, _, _, n, hashes, latest in phrases(langs, *arrays.utf8(batch.column("text")), longest, shared.value):
+            own = shared.value[length]
+            some = (own[hashes % len(own)] == NEVER) & (latest + shards >= step)
+            found.append((np.full(some.sum(), length, np.int32), hashes[some], n[some]))
+        return pa.record_batch([pa.array(np.concatenate(part)) for part in zip(*found, strict=True)], ["words", "key", "n"])
+
+    frequent = (corpus.where(F.col("shard") == step % shards).select("lang", "text")
+                .mapInArrow(by_slices(count, 4 << 20), "words int, key long, n long")
+                .groupBy("words", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= share)
+                .select("words", (F.pmod("key", F.lit(len(reached[1]))) + 1).alias("slot")))
+    bitmaps = (frequent.groupBy("words", F.bitmap_bucket_number("slot").alias("bucket"))
                .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
-    new = 0
+    new = dict.fromkeys(reached, 0)
     for row in bitmaps.collect():
-        part = reached[(row.bucket - 1) * BITMAP_BITS:row.bucket * BITMAP_BITS]
+        part = reached[row.words][(row.bucket - 1) * BITMAP_BITS:row.bucket * BITMAP_BITS]
         fresh = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")[:len(part)].astype(bool) & (part == NEVER)
         part[fresh] = step
-        new += int(fresh.sum())
+        new[row.words] += int(fresh.sum())
+    shared.destroy()
     return new
 
 
-def phrase_counts(docs: DataFrame, longest: int, min_count: int, shards: int = 4, slots: int = 1 << 24,
-                  text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """lang, phrase, n and words of every phrase of up to ``longest`` words that is counted,
-    among them all that occur ``min_count`` times or more in their language; rows of
-    one phrase are partial counts, to be added up."""
+def frequent_phrases(docs: DataFrame, longest: int, min_count: int, shards: int = 4, slots: int = 1 << 24,
+                     text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """lang, words, phrase and n of every phrase of up to ``longest`` words that occurs
+    ``min_count`` times or more in its language, and, as a phrase of no words, the number
+    of all words of each language."""
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "phrases")
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         F.col(text_col).cast("string").alias("text")).where("text IS NOT NULL")
@@ -140,28 +140,34 @@ def phrase_counts(docs: DataFrame, longest: int, min_count: int, shards: int = 4
 
     (texts.mapInArrow(by_slices(plain, 4 << 20), "lang string, text string").where("text != ''")
      .withColumn("shard", (F.monotonically_increasing_id() % shards).cast("int"))
-     .write.partitionBy("shard").parquet(f"{folder}/texts"))
-    corpus = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
-    reached = {k: np.full(slots, NEVER, np.uint8) for k in range(1, longest)}
-    new = {k: [] for k in reached}  # how many slots were filled after each scan
-    for step in itertools.count():
-        active = [k for k in range(1, longest + 1) if (step < shards if k == 1 else any(new[k - 1][-shards:]))]
-        if not active:
-            break
-        shared = spark.sparkContext.broadcast(reached)
-
-        def count(batch: pa.RecordBatch, step: int = step, shared=shared) -> pa.RecordBatch:
-            return count_phrases(batch.column("lang"), batch.column("text"), step, shards, longest, shared.value)
-
-        (corpus.where(F.col("shard") == step % shards).select("lang", "text")
-         .mapInArrow(by_slices(count, 4 << 20), "lang string, words int, phrase string, n long")
-         .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
-         .write.partitionBy("words").parquet(f"{folder}/counts/step={step}"))
-        shared.destroy()
-        counts = spark.read.schema(COUNTS).parquet(f"{folder}/counts")
-        for k in reached:
-            new[k].append(newly_reached(counts.where(F.col("words") == k), min_count, reached[k], step) if k in active else 0)
-    return spark.read.schema(COUNTS).parquet(f"{folder}/counts").drop("step")
+     .write.partitionBy("shard").parquet(folder))
+    corpus = spark.read.schema("lang string, text string, shard int").parquet(folder)
+    reached = {k: np.full(slots, NEVER, np.uint8) for k in range(1, longest + 1)}
+    new: list[dict[int, int]] = []  # how many slots each scan filled
+    while len(new) < shards or any(any(seen.values()) for seen in new[-shards:]):
+        new.append(scan(corpus, len(new), shards, longest, -(-min_count // shards), reached))
+    shared = spark.sparkContext.broadcast(reached)
+
+    def name(batch: pa.RecordBatch) -> pa.RecordBatch:
+        data, offsets = arrays.utf8(batch.column("text"))
+        langs = batch.column("lang").dictionary_encode()
+        codes, found = langs.indices.to_numpy(), []
+        for length, first, last, n, hashes, _ in phrases(codes, data, offsets, longest, shared.value):
+            own = shared.value[length]
+            some = own[hashes % len(own)] != NEVER
+            lang = codes[np.searchsorted(offsets, first, side="right") - 1]
+            found.append((lang[some], np.full(some.sum(), length, np.int32), first[some], last[some], n[some]))
+            if length == 1:
+                total = np.bincount(lang, n, len(langs.dictionary)).astype(np.int64)
+                none = np.zeros(len(total), np.int32)
+                found.append((np.arange(len(total), dtype=np.int32), none, none, none, total))
+        lang, size, first, last, n = (np.concatenate(part) for part in zip(*found, strict=True))
+        return pa.record_batch([langs.dictionary.take(pa.array(lang)), pa.array(size), gathered(data, first, last), pa.array(n)],
+                               ["lang", "words", "phrase", "n"])
+
+    return stored(corpus.select("lang", "text").mapInArrow(by_slices(name, 4 << 20), "lang string, words int, phrase string, n long")
+                  .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+                  .where((F.col("n") >= min_count) | (F.col("words") == 0)), "frequent-phrases")
 
 
 def collocations(docs: DataFrame, shortest: int = 2, longest: int = 3, min_count: int = 10, share: int = 50,
@@ -178,13 +184,11 @@ def collocations(docs: DataFrame, shortest: int = 2, longest: int = 3, min_count
     'und'; repeated rows count each for itself; further columns are ignored; texts
     without such phrases give no rows.
     """
-    counts = phrase_counts(docs, longest, min_count, shards, slots, text_col, lang_col)
-    frequent = stored(counts.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
-                      .where(F.col("n") >= min_count), "frequent-phrases")
+    frequent = frequent_phrases(docs, longest, min_count, shards, slots, text_col, lang_col)
     candidates = frequent.where(F.col("words") >= shortest).withColumnRenamed("n", "a")
 
     def part(name: str, count: str) -> DataFrame:
-        return frequent.select("lang", F.col("phrase").alias(name), F.col("n").alias(count))
+        return frequent.where("words > 0").select("lang", F.col("phrase").alias(name), F.col("n").alias(count))
 
     cuts = (candidates.select("*", F.explode(F.expr("sequence(1, words - 1)")).alias("k"))
             .withColumn("left", F.expr("substring_index(phrase, ' ', k)"))
@@ -205,7 +209,7 @@ def collocations(docs: DataFrame, shortest: int = 2, longest: int = 3, min_count
     best = (kept.withColumn("deal", F.pmod(F.xxhash64("phrase"), F.lit(64)))
             .withColumn("rank", F.row_number().over(Window.partitionBy("lang", "deal").orderBy(*order))).where(F.col("rank") <= top)
             .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top))
-    sizes = counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
+    sizes = frequent.where("words = 0").select("lang", "n")
     return best.join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
