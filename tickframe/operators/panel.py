@@ -21,15 +21,16 @@ RANK_BELOW = 150
 WINSOR_CUTOFF = 0.005
 
 
-def monthly_panel(daily: DataFrame) -> DataFrame:
+def monthly_panel(daily: DataFrame, further: tuple[str, ...] = ()) -> DataFrame:
     """Month grain per ticker, labelled by calendar month end: mean daily
-    dollar volume and each indicator's last non-null value of the month."""
+    dollar volume and each indicator's last non-null value of the month.
+    ``further`` columns are carried along in the same way and may be NULL."""
     last_values = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col("date"))).alias(c)
-                   for c in MONTH_END_COLUMNS]
+                   for c in (*MONTH_END_COLUMNS, *further)]
     monthly = (daily.groupBy("ticker", month_end("date").alias("date"))
                .agg(*last_values, F.avg("dollar_volume").alias("dollar_volume")))
     return (monthly.dropna(subset=MONTH_END_COLUMNS + ["dollar_volume"])
-            .select("date", "ticker", *MONTH_END_COLUMNS, "dollar_volume"))
+            .select("date", "ticker", *MONTH_END_COLUMNS, "dollar_volume", *further))
 
 
 def with_liquidity(monthly: DataFrame, months: int = LIQUIDITY_MONTHS,
@@ -53,11 +54,17 @@ def average_rank_desc(value: str, by: str = "date") -> F.Column:
 def liquid_universe(monthly: DataFrame, rank_below: int = RANK_BELOW) -> DataFrame:
     """Each month's most liquid tickers: average rank strictly below the cut.
 
-    Rows without liquidity are removed before ranking.  The rank window is
-    partitioned by month, so its parallelism is the number of months and
-    its partition size is one month's tickers.
+    Rows without liquidity are removed before ranking.
+    """
+    return most_liquid(with_liquidity(monthly).where(F.col("liquidity").isNotNull()), rank_below)
+
+
+def most_liquid(liquid: DataFrame, rank_below: int = RANK_BELOW) -> DataFrame:
+    """Rows whose average liquidity rank within their month is below the cut.
+
+    The rank window is partitioned by month, so its parallelism is the number
+    of months and its partition size is one month's tickers.
     """
-    liquid = with_liquidity(monthly).where(F.col("liquidity").isNotNull())
     # A row's average rank is never below its plain rank, so rows with
     # rank() >= the cut can go first.  That filter is a top-k per month,
     # which Spark runs as a group limit before the exchange by month; the

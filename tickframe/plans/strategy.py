@@ -9,6 +9,7 @@ functions, and the daily panel is touched only by joins and aggregates.
 Features use whole-history statistics (z-scores, quantiles, mean betas)
 and today's index membership, so the back-test carries look-ahead by
 design of the research; treat its returns as descriptive, not achievable.
+:mod:`tickframe.plans.walk_forward` runs the same strategy without look-ahead.
 """
 
 from __future__ import annotations
@@ -70,9 +71,12 @@ class StrategyStages:
     returns: DataFrame
 
 
-def strategy_stages(prices: DataFrame, factors: DataFrame, checkpoint: bool = True) -> StrategyStages:
-    """Features, clusters, selection, lookback returns, weights and daily returns of the strategy as one plan; shared stages are checkpointed."""
-    features = fp.build_features(prices, factors, checkpoint=checkpoint)
+def strategy_stages(prices: DataFrame, factors: DataFrame, checkpoint: bool = True,
+                    features: DataFrame | None = None) -> StrategyStages:
+    """Features (unless given), clusters, selection, lookback returns, weights and daily
+    returns of the strategy as one plan; shared stages are checkpointed."""
+    if features is None:
+        features = fp.build_features(prices, factors, checkpoint=checkpoint)
     if checkpoint:
         features = fp._cut(features)
     clusters = monthly_clusters(features)

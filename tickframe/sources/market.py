@@ -27,6 +27,13 @@ def load_factor_table(factor_returns: DataFrame) -> DataFrame:
     return monthly.select(date.alias("date"), *values)
 
 
+def monthly_risk_free(factor_returns: DataFrame) -> DataFrame:
+    """The monthly risk-free return as a fraction, labelled by calendar month end."""
+    monthly = factor_returns.where(F.col("period").rlike(r"^\d{6}$"))
+    return monthly.select(F.last_day(F.to_date("period", "yyyyMM")).alias("date"),
+                          F.when(F.col("rf") != MISSING_CODE, F.col("rf") / 100.0).alias("rf"))
+
+
 def index_series(index_levels: DataFrame, symbol: str = MAIN_INDEX) -> DataFrame:
     """One row per date of an index; repeated rows collapse."""
     return (index_levels.where(F.col("symbol") == symbol)
