@@ -6,7 +6,7 @@ as both halves of a longer phrase (all words but the last, all but the first) ha
 reached the threshold, the phrase joins in with the next shard, and leaves after one
 full cycle at the latest.
 
-The threshold is judged shard by shard: what occurs 10 times in 4 shards occurs 3 times
+The threshold is judged shard by shard: what occurs 10 times in 3 shards occurs 4 times
 in one of them. So no running totals are kept, only a table of fixed size that says, by
 hash, after which scan a phrase reached it. Phrases that share a slot can only join in
 earlier than needed. A last scan counts the phrases that got there by their text, over
@@ -111,7 +111,7 @@ def scan(corpus: DataFrame, step: int, shards: int, longest: int, share: int, re
         return pa.record_batch([pa.array(np.concatenate(part)) for part in zip(*found, strict=True)], ["words", "key", "n"])
 
     frequent = (corpus.where(F.col("shard") == step % shards).select("lang", "text")
-                .mapInArrow(by_slices(count, 4 << 20), "words int, key long, n long")
+                .mapInArrow(by_slices(count, 2 << 20), "words int, key long, n long")
                 .groupBy("words", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= share)
                 .select("words", (F.pmod("key", F.lit(len(reached[1]))) + 1).alias("slot")))
     bitmaps = (frequent.groupBy("words", F.bitmap_bucket_number("slot").alias("bucket"))
@@ -126,7 +126,7 @@ def scan(corpus: DataFrame, step: int, shards: int, longest: int, share: int, re
     return new
 
 
-def frequent_phrases(docs: DataFrame, longest: int, min_count: int, shards: int = 4, slots: int = 1 << 24,
+def frequent_phrases(docs: DataFrame, longest: int, min_count: int, shards: int = 3, slots: int = 1 << 24,
                      text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """lang, words, phrase and n of every phrase of up to ``longest`` words that occurs
     ``min_count`` times or more in its language, and, as a phrase of no words, the number
@@ -138,7 +138,7 @@ def frequent_phrases(docs: DataFrame, longest: int, min_count: int, shards: int
     def plain(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.record_batch([batch.column("lang"), plain_phrases(batch.column("text"))], ["lang", "text"])
 
-    (texts.mapInArrow(by_slices(plain, 4 << 20), "lang string, text string").where("text != ''")
+    (texts.mapInArrow(by_slices(plain, 2 << 20), "lang string, text string").where("text != ''")
      .withColumn("shard", (F.monotonically_increasing_id() % shards).cast("int"))
      .write.partitionBy("shard").parquet(folder))
     corpus = spark.read.schema("lang string, text string, shard int").parquet(folder)
@@ -165,13 +165,13 @@ def frequent_phrases(docs: DataFrame, longest: int, min_count: int, shards: int
         return pa.record_batch([langs.dictionary.take(pa.array(lang)), pa.array(size), gathered(data, first, last), pa.array(n)],
                                ["lang", "words", "phrase", "n"])
 
-    return stored(corpus.select("lang", "text").mapInArrow(by_slices(name, 4 << 20), "lang string, words int, phrase string, n long")
+    return stored(corpus.select("lang", "text").mapInArrow(by_slices(name, 2 << 20), "lang string, words int, phrase string, n long")
                   .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
                   .where((F.col("n") >= min_count) | (F.col("words") == 0)), "frequent-phrases")
 
 
 def collocations(docs: DataFrame, shortest: int = 2, longest: int = 3, min_count: int = 10, share: int = 50,
-                 top: int = 2000, shards: int = 4, slots: int = 1 << 24, text_col: str = "text",
+                 top: int = 2000, shards: int = 3, slots: int = 1 << 24, text_col: str = "text",
                  lang_col: str = "lang") -> DataFrame:
     """The ``top`` phrases of each language by score: lang, rank, phrase, a, l, r, n, score.
 
