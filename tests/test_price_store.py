@@ -10,12 +10,12 @@ import pytest
 from helpers import assert_frames_match, duck, tables
 from tickframe.plans import prices as pp
 from tickframe.sources import store
-from tickframe.sources.tables import BARS_SCHEMA
+from tickframe.sources.tables import BARS_SCHEMA, read_bars
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_initial_load_report_and_tables(spark, folder):
-    report = pp.run_price_load(spark, tables(folder))
+    report = pp.run_price_load(spark, read_bars(spark, tables(folder)))
     expected = duck(tables(folder), pp.LOAD_REPORT_SQL).iloc[0]
     assert report.rows_read == expected.rows_read
     assert report.repeated_rows == expected.repeated_rows
@@ -37,7 +37,7 @@ def test_load_report_query_matches_sql(spark):
 
 
 def test_stored_prices_are_written_in_few_files_per_year(spark):
-    report = pp.run_price_load(spark, tables("sf0.01"))
+    report = pp.run_price_load(spark, read_bars(spark, tables("sf0.01")))
     local = report.prices_path.removeprefix("file:")
     years = [d for d in os.listdir(local) if d.startswith("year=")]
     files = {y: [f for f in os.listdir(os.path.join(local, y)) if f.endswith(".parquet")] for y in years}
@@ -47,7 +47,7 @@ def test_stored_prices_are_written_in_few_files_per_year(spark):
 
 
 def test_load_report_is_stored_beside_the_prices(spark, tmp_path):
-    report = pp.run_price_load(spark, tables("sf0.001"), str(tmp_path))
+    report = pp.run_price_load(spark, read_bars(spark, tables("sf0.001"), str(tmp_path)))
     stored = store.read_stored(spark, f"{tmp_path}/load_report").first()
     assert stored.asDict() == {name: getattr(report, name) for name in stored.asDict()}
 

@@ -11,6 +11,7 @@ from tickframe.plans import correlation_study as cs
 from tickframe.plans import features as fp
 from tickframe.plans import prices as pp
 from tickframe.plans import reference as rf
+from tickframe.plans import statement_history as sh
 from tickframe.streaming import jobs as st
 
 CASES = {
@@ -38,6 +39,9 @@ CASES = {
                            ["ticker", "metric_a", "metric_b"]),
     "average_correlation": (cs.average_correlation_query, cs.AVERAGE_CORRELATION_SQL,
                             ["metric_a", "metric_b"]),
+    "valuation_history": (sh.valuation_history_query, sh.VALUATION_HISTORY_SQL, ["date", "ticker"]),
+    "statement_revisions": (sh.statement_revisions_query, sh.STATEMENT_REVISIONS_SQL,
+                            ["ticker", "statement", "period_type", "period_end", "item", "revision"]),
     "stream_price_ingest": (st.stream_price_ingest_query, pp.PRICE_TABLE_SQL, ["date", "ticker"]),
     "stream_monthly_dollar_volume": (st.stream_monthly_dollar_volume_query, st.MONTHLY_DOLLAR_VOLUME_SQL,
                                      ["month", "ticker"]),

@@ -100,10 +100,14 @@ def test_split_by_correlation_with_ties(spark):
     rows = [("a", 0.5), ("b", 0.5), ("c", 0.1), ("d", 0.0), ("e", -0.2), ("f", None), ("g", -0.2), ("h", 0.9)]
     df = spark.createDataFrame(rows, "feature string, correlation double")
     out = dict(cs.split_by_correlation(df).select("feature", "group").collect())
-    # n = 7 with a correlation: one 'high' (largest), five 'low' (smallest, ties by name)
-    assert out["h"] == "high"
-    assert sorted(k for k, v in out.items() if v == "low") == ["a", "c", "d", "e", "g"]
-    assert "b" not in out and "f" not in out
+    # n = 7 with a correlation, in the order h a b c d e g: the first is 'high', the last five 'low'
+    assert out == {"h": "high", **dict.fromkeys("bcdeg", "low")}
+
+
+def test_correlations_that_differ_by_rounding_are_tied(spark):
+    rows = [("pe", 0.5 + 4e-15), ("pb", 0.5), ("x", 0.1), ("y", -0.1)]
+    out = cs.split_by_correlation(spark.createDataFrame(rows, "feature string, correlation double")).collect()
+    assert {r.feature: r.group for r in out} == {"pb": "high", "pe": "low", "x": "low", "y": "low"}
 
 
 def brute_force_fit(train: pd.DataFrame, test: pd.DataFrame, features: list[str]):

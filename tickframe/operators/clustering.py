@@ -18,6 +18,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from tickframe.operators.grouped import grouped_apply
+
 MAX_ITER = 300
 
 
@@ -62,8 +64,10 @@ def rsi_seeded_centres(features: list[str], seeds=(30.0, 45.0, 55.0, 70.0),
 
 
 def monthly_clusters(features_df: DataFrame, features: list[str], by: str = "date",
-                     seeds=(30.0, 45.0, 55.0, 70.0), seed_feature: str = "rsi") -> DataFrame:
-    """Cluster label per (by, ticker) from an independent fit per group."""
+                     seeds=(30.0, 45.0, 55.0, 70.0), seed_feature: str = "rsi",
+                     isolate_errors: bool = False) -> DataFrame:
+    """Cluster label per (by, ticker) from an independent fit per group.
+    ``isolate_errors`` as in :func:`~tickframe.operators.grouped.grouped_apply`."""
     centres = rsi_seeded_centres(features, seeds, seed_feature)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -77,5 +81,4 @@ def monthly_clusters(features_df: DataFrame, features: list[str], by: str = "dat
         return out
 
     schema = f"{by} date, ticker string, cluster int"
-    return (features_df.select(by, "ticker", *features)
-            .groupBy(by).applyInPandas(fit, schema))
+    return grouped_apply(features_df.select(by, "ticker", *features), [by], fit, schema, isolate_errors)

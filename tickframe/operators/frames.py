@@ -14,12 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def snake_case(name: str) -> str:
+    """A vendor's column name in lower-case snake case (``Adj Close`` -> ``adj_close``)."""
+    return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
+
+
 def normalize_columns(df: DataFrame, date_col: str = "Date", ticker_col: str = "Ticker") -> DataFrame:
     """Name the keys ``date`` and ``ticker``; other names become lower-case
     snake case (``Adj Close`` -> ``adj_close``, ``Mkt-RF`` -> ``mkt_rf``)."""
-    def snake(name: str) -> str:
-        return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
-    renames = {c: ("date" if c == date_col else "ticker" if c == ticker_col else snake(c)) for c in df.columns}
+    renames = {c: ("date" if c == date_col else "ticker" if c == ticker_col else snake_case(c)) for c in df.columns}
     return df.withColumnsRenamed(renames)
 
 

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.operators.grouped import grouped_apply
+
 FREQUENCY = 252
 LOOKBACK_MONTHS = 12
 WEIGHT_CAP = 0.25
@@ -293,11 +295,12 @@ WEIGHT_RUN_SCHEMA = ("rebalance_date date, ticker string, raw_weight double, "
 
 
 def optimise_weights(lookback: DataFrame, cap: float = WEIGHT_CAP, risk_free: float = RISK_FREE,
-                     frequency: int = FREQUENCY) -> DataFrame:
-    """Per rebalance date: raw weights, method and the reason for a fallback."""
+                     frequency: int = FREQUENCY, isolate_errors: bool = False) -> DataFrame:
+    """Per rebalance date: raw weights, method and the reason for a fallback.
+    ``isolate_errors`` as in :func:`~tickframe.operators.grouped.grouped_apply`."""
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         return _weight_rows(pdf, cap, risk_free, frequency)
-    return lookback.groupBy("rebalance_date").applyInPandas(solve, WEIGHT_RUN_SCHEMA)
+    return grouped_apply(lookback, ["rebalance_date"], solve, WEIGHT_RUN_SCHEMA, isolate_errors)
 
 
 def clean_weights(raw: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.distributions import t_quantile, t_two_sided_p
+from tickframe.operators.grouped import grouped_apply
 
 FACTORS = ["mkt_rf", "smb", "hml", "rmw", "cma"]
 BETA_WINDOW = 24
@@ -70,17 +71,18 @@ BETAS_SCHEMA = ("date date, ticker string, beta_mkt_rf double, beta_smb double,
 
 
 def rolling_factor_betas(horizon: DataFrame, factors: DataFrame,
-                         min_rows: int = MIN_JOINED_ROWS) -> DataFrame:
+                         min_rows: int = MIN_JOINED_ROWS, isolate_errors: bool = False) -> DataFrame:
     """Per ticker rolling regression of the one-month return on the factors.
 
     The factor table has one row per month (a calendar-bounded size), so it
     is broadcast.  Tickers with fewer than ``min_rows`` joined months drop.
+    ``isolate_errors`` as in :func:`~tickframe.operators.grouped.grouped_apply`.
     """
     joined = (horizon.select("date", "ticker", "return_1m")
               .join(F.broadcast(factors), "date"))
     counts = joined.groupBy("ticker").count().where(F.col("count") >= min_rows).select("ticker")
     kept = joined.join(counts, "ticker", "left_semi")
-    return kept.groupBy("ticker").applyInPandas(_betas_udf, BETAS_SCHEMA)
+    return grouped_apply(kept, ["ticker"], _betas_udf, BETAS_SCHEMA, isolate_errors)
 
 
 # ---------------------------------------------------------------------------
@@ -146,9 +148,10 @@ def inference_rows(fit: dict) -> list[dict]:
     return rows
 
 
-def grouped_ols(df: DataFrame, y: str, xs: list[str], by: list[str]) -> DataFrame:
+def grouped_ols(df: DataFrame, y: str, xs: list[str], by: list[str], isolate_errors: bool = False) -> DataFrame:
     """OLS with inference per group: moments aggregate in Spark, then each
-    group's small system is solved in a grouped function over one row."""
+    group's small system is solved in a grouped function over one row.
+    ``isolate_errors`` as in :func:`~tickframe.operators.grouped.grouped_apply`."""
     moments = df.dropna(subset=[y, *xs]).groupBy(*by).agg(*moment_aggregates(y, xs))
     schema_by = ", ".join(f"`{b}` {dict(df.dtypes)[b]}" for b in by)
     schema = (f"{schema_by}, term string, coef double, std_err double, t_value double, "
@@ -162,7 +165,7 @@ def grouped_ols(df: DataFrame, y: str, xs: list[str], by: list[str]) -> DataFram
         return pd.DataFrame(out, columns=[*by, "term", "coef", "std_err", "t_value", "p_value",
                                           "ci_low", "ci_high", "r_squared", "n"])
 
-    return moments.groupBy(*by).applyInPandas(solve, schema)
+    return grouped_apply(moments, by, solve, schema, isolate_errors)
 
 
 # ---------------------------------------------------------------------------

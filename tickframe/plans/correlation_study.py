@@ -134,18 +134,15 @@ def target_correlation(long: DataFrame) -> DataFrame:
 
 
 def split_by_correlation(correlations: DataFrame) -> DataFrame:
-    """Top quarter ('high') and bottom three quarters ('low') by signed
-    correlation, ties by feature name; a feature qualifying for both (only
-    possible through ties) is 'high'.  The screen ranks one row per
-    feature of the sample, so its single ordered window is small."""
+    """The first quarter ('high') and the last three quarters ('low') of the features by
+    signed correlation, highest first; correlations equal to 9 decimals go by name. The
+    screen has one row per feature of the sample, so its single ordered window is small."""
     rows = correlations.where(F.col("correlation").isNotNull())
-    all_rows = Window.partitionBy()
-    n = F.count(F.lit(1)).over(all_rows)
-    down = F.row_number().over(Window.orderBy(F.col("correlation").desc(), "feature"))
-    up = F.row_number().over(Window.orderBy(F.col("correlation").asc(), "feature"))
-    ranked = rows.select("feature", "correlation", n.alias("n"), down.alias("down"), up.alias("up"))
-    group = (F.when(F.col("down") <= F.floor(F.col("n") / 4), F.lit("high"))
-             .when(F.col("up") <= F.floor(F.col("n") * 3 / 4), F.lit("low")))
+    n = F.count(F.lit(1)).over(Window.partitionBy())
+    place = F.row_number().over(Window.orderBy((F.round("correlation", 9) + 0.0).desc(), "feature"))
+    ranked = rows.select("feature", "correlation", n.alias("n"), place.alias("place"))
+    group = (F.when(F.col("place") <= F.floor(F.col("n") / 4), F.lit("high"))
+             .when(F.col("place") > F.col("n") - F.floor(F.col("n") * 3 / 4), F.lit("low")))
     return ranked.select("feature", "correlation", group.alias("group")).where(F.col("group").isNotNull())
 
 

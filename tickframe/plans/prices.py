@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from tickframe.session import cut, run_folder, store_root
 from tickframe.sources import bars as bars_src
 from tickframe.sources import store
+from tickframe.sources.csv_bars import read_csv_bars
 from tickframe.sources.tables import read_bars
 
 PRICE_TABLE = "prices"
 QUARANTINE_TABLE = "quarantine"
 LOAD_REPORT_TABLE = "load_report"
+#: Stands for the last session of an empty table; no bar is as old.
+NO_SESSION = dt.date(1900, 1, 1)
 
 
 # --------------------------------------------------------------------------
@@ -150,12 +153,11 @@ class LoadReport:
     stored_keys: int
 
 
-def run_price_load(spark: SparkSession, root: str, target: str | None = None) -> LoadReport:
-    """Initial load: resolve and validate every delivered bar, write the price
+def run_price_load(spark: SparkSession, raw: DataFrame, target: str | None = None) -> LoadReport:
+    """Initial load of delivered bars: resolve and validate every delivered bar, write the price
     table partitioned by year (a new version replaces the previous one) and
     the quarantine table, and report counts, which are stored beside them."""
     target = target or store_root(spark)
-    raw = read_bars(spark, root)
     # One resolution pass feeds both tables and the report; it is
     # checkpointed so the three consumers never re-read the raw bars.
     current = cut(bars_src.current_bars_with_stats(raw))
@@ -191,7 +193,13 @@ def read_price_table(spark: SparkSession, path: str, start: dt.date | None = Non
 
 def load_price_history_query(spark: SparkSession, root: str) -> DataFrame:
     """Run the initial load and return the stored price table."""
-    report = run_price_load(spark, root)
+    report = run_price_load(spark, read_bars(spark, root))
+    return read_price_table(spark, report.prices_path)
+
+
+def import_csv_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the price table from the vendor's CSV files below ``folder``."""
+    report = run_price_load(spark, read_csv_bars(spark, folder))
     return read_price_table(spark, report.prices_path)
 
 
@@ -201,18 +209,20 @@ def quarantined_bars_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def default_as_of(prices_df: DataFrame) -> dt.date:
-    """The day after the last session present (one scalar to the driver)."""
-    last = prices_df.agg(F.max("date")).first()[0]
+    """The day after the last session present (one scalar to the driver); without
+    any session, the day after :data:`NO_SESSION`."""
+    last = prices_df.agg(F.max("date")).first()[0] or NO_SESSION
     return last + dt.timedelta(days=1)
 
 
 def last_session(bars_df: DataFrame, days: int = 30) -> dt.date:
     """The last date with a valid bar. Only the newest ``days`` of deliveries are
-    resolved for it; the whole history only if none of those is valid."""
-    newest = bars_df.agg(F.max("date")).first()[0]
+    resolved for it; the whole history only if none of those is valid. Without any
+    valid bar it is :data:`NO_SESSION`."""
+    newest = bars_df.agg(F.max("date")).first()[0] or NO_SESSION
     recent = bars_df.where(F.col("date") >= F.lit(newest - dt.timedelta(days=days)))
     return (bars_src.price_table(recent).agg(F.max("date")).first()[0]
-            or bars_src.price_table(bars_df).agg(F.max("date")).first()[0])
+            or bars_src.price_table(bars_df).agg(F.max("date")).first()[0] or NO_SESSION)
 
 
 def append_session(spark: SparkSession, bars_df: DataFrame, table: str,

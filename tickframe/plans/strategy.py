@@ -31,9 +31,9 @@ HIGH_RSI_CLUSTER = 3
 RSI_SEEDS = (30.0, 45.0, 55.0, 70.0)
 
 
-def monthly_clusters(features: DataFrame) -> DataFrame:
+def monthly_clusters(features: DataFrame, isolate_errors: bool = False) -> DataFrame:
     """The seeded 4-means label of every feature row, one fit per month."""
-    return clustering.monthly_clusters(features, fp.FEATURE_COLUMNS, "date", RSI_SEEDS, "rsi")
+    return clustering.monthly_clusters(features, fp.FEATURE_COLUMNS, "date", RSI_SEEDS, "rsi", isolate_errors)
 
 
 def cluster_profile(clusters: DataFrame, features: DataFrame) -> DataFrame:

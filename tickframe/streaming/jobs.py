@@ -294,7 +294,7 @@ def stream_bar_quality_counts(spark: SparkSession, stream: DataFrame, folder: st
     """Count, per delivered file, rows, repeats, late bars, corrections and invalid bars as files arrive."""
     norm = bars_src.normalize_bars(stream)
     prices = F.to_json(F.struct(*bars_src.PRICE_COLUMNS))
-    whole = F.to_json(F.struct(*norm.columns))
+    whole = F.to_json(F.struct(*[c for c in norm.columns if c != "file_name"]))
     staged = norm.select(
         "ticker", F.year("date").alias("year"), F.date_format("date", "yyyy-MM-dd").alias("day"),
         "file_name", F.date_format("loaded_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("loaded"),
@@ -424,12 +424,13 @@ WITH n AS (
          EXISTS (SELECT 1 FROM n s
                  WHERE s.date = n.date AND s.ticker = n.ticker AND s.loaded_at < n.loaded_at
                    AND (s.open, s.high, s.low, s.close, s.adj_close)
-                       IS DISTINCT FROM (n.open, n.high, n.low, n.close, n.adj_close)) AS corrected
+                       IS DISTINCT FROM (n.open, n.high, n.low, n.close, n.adj_close)) AS corrected,
+         row_number() OVER (PARTITION BY date, ticker, open, high, low, close, adj_close, volume, exchange,
+                                         loaded_at ORDER BY file_name) AS copy
   FROM n
 )
 SELECT file_name, count(*) AS rows,
-       count(*) - count(DISTINCT (date, ticker, open, high, low, close, adj_close, volume,
-                                  exchange, loaded_at)) AS repeated,
+       count(*) FILTER (WHERE copy > 1) AS repeated,
        count(*) FILTER (WHERE date < CAST(loaded_at AS DATE) - 1) AS late,
        count(*) FILTER (WHERE corrected) AS corrections,
        count(*) FILTER (WHERE close IS NULL OR adj_close IS NULL OR close <= 0 OR adj_close <= 0

@@ -110,39 +110,41 @@ QUALITY_OUTPUT = ("ticker string, year int, file_name string, rows bigint, repea
 
 
 def bar_quality_state(key, pdfs, state):
-    """State: every distinct delivered row of one ticker and year with its
-    copy count.  Emits, per file that delivered rows of the group, the rows,
-    repeats, late rows, corrections (an earlier load of the same day with
-    other prices exists) and invalid rows it contributed."""
+    """State: every distinct delivered row of one ticker and year, by file, with
+    its copy count.  Emits, per file that delivered rows of the group, the rows,
+    repeats (copies beyond the first, which is in the least file name), late
+    rows, corrections (an earlier load of the same day with other prices exists)
+    and invalid rows it contributed."""
     ticker, year = key
-    seen: dict[str, list] = {}
+    seen: dict[tuple[str, str], list] = {}
     if state.exists:
         h, day, f, ld, ph, late, inv, cnt = state.get
         for i in range(len(h)):
-            seen[h[i]] = [day[i], f[i], ld[i], ph[i], bool(late[i]), bool(inv[i]), int(cnt[i])]
+            seen[h[i], f[i]] = [day[i], f[i], ld[i], ph[i], bool(late[i]), bool(inv[i]), int(cnt[i])]
     fields = ["row_hash", "day", "file_name", "loaded", "price_hash", "late", "invalid"]
     for chunk in pdfs:
         if not len(chunk):
             continue
         # copies of one row collapse to a count per chunk before the loop
         for r in chunk.groupby(fields, sort=False).size().reset_index(name="n").itertuples(index=False):
-            if r.row_hash in seen:
-                seen[r.row_hash][6] += int(r.n)
+            if (r.row_hash, r.file_name) in seen:
+                seen[r.row_hash, r.file_name][6] += int(r.n)
             else:
-                seen[r.row_hash] = [r.day, r.file_name, r.loaded, r.price_hash, bool(r.late),
-                                    bool(r.invalid), int(r.n)]
-    hashes = sorted(seen)
-    state.update((hashes, *[[seen[h][i] for h in hashes] for i in range(7)]))
+                seen[r.row_hash, r.file_name] = [r.day, r.file_name, r.loaded, r.price_hash, bool(r.late),
+                                                bool(r.invalid), int(r.n)]
+    keys = sorted(seen)
+    state.update(([row_hash for row_hash, _ in keys], *[[seen[k][i] for k in keys] for i in range(7)]))
+    repeated = {k: seen[k][6] - (i == 0 or keys[i - 1][0] != k[0]) for i, k in enumerate(keys)}
     by_day: dict[str, list] = {}
-    for entry in seen.values():
-        by_day.setdefault(entry[0], []).append(entry)
+    for k, entry in seen.items():
+        by_day.setdefault(entry[0], []).append([*entry, repeated[k]])
     per_file: dict[str, list] = {}
     for entries in by_day.values():
-        for _, f, loaded, ph, late, inv, cnt in entries:
+        for _, f, loaded, ph, late, inv, cnt, again in entries:
             corrected = any(o[2] < loaded and o[3] != ph for o in entries)
             acc = per_file.setdefault(f, [0, 0, 0, 0, 0, loaded])
             acc[0] += cnt
-            acc[1] += cnt - 1
+            acc[1] += again
             acc[2] += cnt if late else 0
             acc[3] += cnt if corrected else 0
             acc[4] += cnt if inv else 0
