@@ -33,6 +33,14 @@ def test_a_text_stays_when_another_under_its_key_is_a_copy(spark):
     assert sorted(tuple(row) for row in kept.collect()) == [(1, STORY), (2, other)]
 
 
+def test_leaked_texts_go_and_other_texts_under_their_key_stay(spark, tmp_path):
+    leak = f"as everyone knows {STORY} indeed"
+    spark.createDataFrame([(1, STORY)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, leak), (1, "clean"), (None, leak), (None, "clean"), (2, None)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, "clean"), (2, None), (None, "clean")]
+
+
 def test_masking_keeps_rows_one_for_one(docs):
     masked = redact(docs)
     assert masked.columns == docs.columns

@@ -154,12 +154,12 @@ def test_passages_with_changed_words_are_found(spark, odd_docs, no_docs):
     for k in (3, 10, 17, 25):
         changed[k] = "changed"
     docs = [(0, words(40) + items[0][1] + words(9)), (1, changed), (2, words(80)), (3, items[2][1][:10] + words(30)),
-            (4, items[3][1][5:25]), (5, items[5][1]), (6, [w.upper() + "," for w in items[4][1]])]
+            (4, items[3][1][5:25]), (5, words(3) + items[5][1] + words(3)), (7, items[5][1][:5]), (6, [w.upper() + "," for w in items[4][1]])]
     benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in items] + [(9, None)], "item_id long, text string")
     frame = spark.createDataFrame([(k, " ".join(w)) for k, w in docs], TEXT)
     for block in (20_000, 2):
         got = {(r.doc_id, r.item_id): r for r in contaminated(frame, benchmark, block=block).collect()}
-        assert set(got) == {(0, 0), (1, 1), (4, 3), (6, 4)}
+        assert set(got) == {(0, 0), (1, 1), (4, 3), (5, 5), (6, 4)}
         assert (got[0, 0].start, got[0, 0].end, got[0, 0].n_words) == (240, 419, 30)
         assert got[1, 1].n_equal == 26
     assert contaminated(odd_docs, benchmark).count() == contaminated(no_docs, benchmark).count() == 0

@@ -2,9 +2,9 @@
 
 The template is ``<s>``, then for each turn ``[INST]role[/INST]text</s>``. Control
 strings are single reserved ids, spliced between segments that are encoded on their
-own, so no text can produce one. A text that spells a control string gets a backslash
-inside it (``[\\INST]``), which also keeps the formatted string readable back. Where
-a text begins and ends in its conversation's stream follows from the running sum of
+own, so no text can produce one. A text that spells a control string, or one of the
+tokenizer's own special strings, gets a backslash inside it (``[\\INST]``), which also
+keeps the formatted string readable back. Where a text begins and ends in its conversation's stream follows from the running sum of
 segment lengths, and the spans of assistant texts are the loss mask.
 """
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +24,25 @@ from tickframe.llm.tables import per_worker, stored
 from tickframe.llm.token_ids import IdEncoder
 
 CONTROLS = ("<s>", "</s>", "[INST]", "[/INST]")
-_SPELLED = re.compile(r"([<\[])(\\*)(/?s>|/?INST\])")
-_ESCAPED = re.compile(r"([<\[])\\(\\*)(/?s>|/?INST\])")
 STREAM = "conv_id long, start long, ids binary, loss_start long, loss_end long"
 DIGEST = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
           "formatted_chars long, n_tokens long, loss_tokens long")
 
 
-def escape(text: str) -> str:
+@lru_cache
+def _spelled(controls: tuple[str, ...], least: int) -> re.Pattern:
+    """Any control string with at least ``least`` backslashes after its first character."""
+    return re.compile("|".join(rf"{re.escape(c[0])}\\{{{least},}}{re.escape(c[1:])}" for c in controls if len(c) > 1))
+
+
+def escape(text: str, controls: tuple[str, ...] = CONTROLS) -> str:
     """Put one more backslash into every control string, escaped ones included."""
-    return _SPELLED.sub(r"\1\2\\\3", text)
+    return _spelled(controls, 0).sub(lambda m: f"{m[0][0]}\\{m[0][1:]}", text)
 
 
-def unescape(text: str) -> str:
-    return _ESCAPED.sub(r"\1\2\3", text)
+def unescape(text: str, controls: tuple[str, ...] = CONTROLS) -> str:
+    """What :func:`escape` made ``text`` from."""
+    return _spelled(controls, 1).sub(lambda m: m[0][0] + m[0][2:], text)
 
 
 class ChatCodec:
@@ -47,6 +53,8 @@ class ChatCodec:
         first = self.encoder.tokenizer.get_vocab_size()
         self.ids = {control: np.array([first + k], "<u4") for k, control in enumerate(CONTROLS)}
         self.controls = {first + k: control for k, control in enumerate(CONTROLS)}
+        special = self.encoder.tokenizer.get_added_tokens_decoder()
+        self.escaped = (*CONTROLS, *sorted({token.content for token in special.values()} - set(CONTROLS)))
 
     def turn(self, role: str, text: str, opens: bool) -> tuple[np.ndarray, int, int]:
         """Ids of a turn, and where its text begins and ends among them."""
@@ -56,7 +64,7 @@ class ChatCodec:
         return np.concatenate(segments), int(ends[-3]), int(ends[-2])
 
     def _plain(self, text: str) -> np.ndarray:
-        return np.frombuffer(self.encoder.encode(escape(text)), "<u4")
+        return np.frombuffer(self.encoder.encode(escape(text, self.escaped)), "<u4")
 
     def strings(self, ids: np.ndarray) -> list[str]:
         """The stream's control strings and the (escaped) texts between them."""
@@ -123,12 +131,12 @@ def read_chat_streams(streams: DataFrame, tokenizer_file: str) -> DataFrame:
                 parts = codec.strings(ids)
                 at = parts.index("[INST]")
                 close = parts.index("[/INST]")
-                role, text = unescape("".join(parts[at + 1:close])), unescape("".join(parts[close + 1:-1]))
+                role, text = (unescape("".join(part), codec.escaped) for part in (parts[at + 1:close], parts[close + 1:-1]))
                 state[1] += 1
                 state[2].update(f"{role}\n{text}\n".encode())
                 if row["loss_start"] is not None:
                     span = ids[row["loss_start"] - row["start"]:row["loss_end"] - row["start"]]
-                    learned = unescape("".join(codec.strings(span)))
+                    learned = unescape("".join(codec.strings(span)), codec.escaped)
                     state[3] += len(learned)
                     state[4].update(learned.encode())
                     state[7] += len(span)

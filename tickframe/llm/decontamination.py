@@ -3,14 +3,16 @@
 Spaced seeds: each fixed mask hashes half the words of a 12-word window and ignores
 the rest. Six masks leave out every pair of the window's quarters, so any two changed
 words are ignored by at least one of them. Two more catch the short overlaps with three
-or four changes that never leave a window with only two. Documents and benchmark items that share a
-seed are laid over each other there, and the overlap is verified word by word.
+or four changes that never leave a window with only two. An
+item of fewer words than the window has one seed, made of all its words. Documents and
+benchmark items that share a seed are laid over each other there, and the overlap is
+verified word by word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ WINDOW = 12
 #: The word positions that each mask keeps: two of the four quarters, or an irregular half.
 MASKS = [np.concatenate([np.arange(3 * a, 3 * a + 3), np.arange(3 * b, 3 * b + 3)]) for a, b in combinations(range(4), 2)]
 MASKS += [np.array([0, 1, 2, 4, 5, 8]), np.array([0, 1, 2, 4, 5, 6])]
-HITS = "doc_id long, item_id long, start long, end long, n_words long, n_equal long"
+HITS = "doc_id long, text_hash long, item_id long, start long, end long, n_words long, n_equal long"
 
 
 def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -42,11 +44,12 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...
     return arrays.RollingHash(lowered).of(first, last), starts, ends, rows
 
 
-def _seeds(hashes: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _seeds(hashes: np.ndarray, rows: np.ndarray, size: int = WINDOW, masks: list[np.ndarray] = MASKS
+           ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each mask, the first word of every window inside a row and its seed hash."""
-    n = len(hashes) - WINDOW + 1
-    at = np.flatnonzero(rows[:n] == rows[WINDOW - 1:]) if n > 0 else np.zeros(0, np.int64)
-    for k, mask in enumerate(MASKS):
+    n = len(hashes) - size + 1
+    at = np.flatnonzero(rows[:n] == rows[size - 1:]) if n > 0 else np.zeros(0, np.int64)
+    for k, mask in enumerate(masks):
         seed = np.full(len(at), k + 1, np.uint64)
         for position in mask:
             seed = (seed ^ hashes[at + position]) * np.uint64(arrays.BASE)
@@ -72,17 +75,26 @@ class SeedIndex:
         self.keys = items.column("doc_id").to_pylist()
         self.hashes, _, _, rows = _word_hashes(*arrays.utf8(column))
         self.first = np.searchsorted(rows, np.arange(len(self.keys) + 1))
+        size = np.diff(self.first)
+        self.short = np.unique(size[(size > 0) & (size < WINDOW)]).tolist()
         found = list(_seeds(self.hashes, rows))
+        for n in self.short:
+            found += [(at[size[rows[at]] == n], seed[size[rows[at]] == n]) for at, seed in self._whole(self.hashes, rows, n)]
         seeds, at = np.concatenate([s for _, s in found]), np.concatenate([a for a, _ in found])
         order = np.argsort(seeds, kind="stable")
         self.seeds, self.at, self.item = seeds[order], at[order], rows[at[order]]
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.seeds >> np.uint64(44)] = True
 
+    @staticmethod
+    def _whole(hashes: np.ndarray, rows: np.ndarray, n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Seeds of all stretches of ``n`` words, no word left out."""
+        return _seeds(hashes, rows, n, [np.arange(n)])
+
     def overlaps(self, hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Distinct (item, place of the item's first word among ``hashes``, row) with a common seed."""
         found = [np.zeros((0, 3), np.int64)]
-        for at, seed in _seeds(hashes, rows):
+        for at, seed in chain(_seeds(hashes, rows), *(self._whole(hashes, rows, n) for n in self.short)):
             hit = np.flatnonzero(self.maybe[seed >> np.uint64(44)])
             low, high = (np.searchsorted(self.seeds, seed[hit], side=side) for side in ("left", "right"))
             many = high - low
@@ -99,14 +111,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = 13, s
     """Where documents repeat benchmark items: one row per document, item and place.
 
     An overlap counts if it spans at least ``least_words`` words (or, for an item of
-    12 words, all of them), ``share`` of which are equal. ``start`` and ``end`` are
-    code points, ``n_words`` the words of the overlap and ``n_equal`` the equal ones.
-    Items of fewer than 12 words are too short to tell from chance and never match.
+    12 words, all of them), ``share`` of which are equal. An item of fewer words must
+    occur whole and unchanged. ``start`` and ``end`` are code points, ``n_words`` the
+    words of the overlap and ``n_equal`` the equal ones; ``text_hash`` is Spark's
+    xxhash64 of the text, which tells apart different texts under one key.
     The items are a query set: they are taken in blocks of about ``block``, each laid
     against all documents. NULL texts are empty; repeated items and documents each
     get their rows; further columns are ignored.
     """
-    texts, items = keyed_text(docs, id_col, text_col), keyed_text(benchmark, item_col, text_col)
+    texts = keyed_text(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
+    items = keyed_text(benchmark, item_col, text_col)
     blocks = max(1, -(-items.count() // block))
     found = None
     for k in range(blocks):
@@ -128,9 +142,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = 13, s
                     out.append((row, index.keys[item], int(characters[starts[low + start]] - base),
                                 int(characters[ends[low + end - 1]] - base), n_words, int(equal[start:end].sum())))
             columns = list(zip(*dict.fromkeys(out), strict=True)) or [()] * 6
-            return pa.record_batch([batch.column("doc_id").take(pa.array(columns[0], pa.int64())),
+            own = pa.array(columns[0], pa.int64())
+            return pa.record_batch([batch.column("doc_id").take(own), batch.column("text_hash").take(own),
                                     *(pa.array(c, pa.int64()) for c in columns[1:])],
-                                   ["doc_id", "item_id", "start", "end", "n_words", "n_equal"])
+                                   ["doc_id", "text_hash", "item_id", "start", "end", "n_words", "n_equal"])
 
         part = texts.mapInArrow(by_slices(search), HITS)
         found = part if found is None else found.unionByName(part)
@@ -139,4 +154,4 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = 13, s
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of ``documents`` that repeats an item of ``benchmark``."""
-    return contaminated(documents(spark, folder), spark.read.parquet(table_path(folder, "benchmark")))
+    return contaminated(documents(spark, folder), spark.read.parquet(table_path(folder, "benchmark"))).drop("text_hash")
