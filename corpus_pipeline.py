@@ -4,7 +4,7 @@ Each stage takes all documents that its predecessor kept, and every stage but th
 last returns the columns of ``documents``: toxic documents go, one document of every
 group of near-duplicates stays, documents that repeat benchmark items go, personal
 data is masked, and the rest is packed into sequences. Rows without a key can't be
-named as copies or leaks and stay; NULL texts count as empty; further columns stay.
+named as copies and stay; NULL texts count as empty; further columns stay.
 """
 
 from __future__ import annotations
@@ -48,9 +48,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop every document that repeats a benchmark item, small changes included."""
-    benchmark = spark.read.parquet(table_path(folder, "benchmark"))
-    return without(docs, contaminated(docs, benchmark), "contaminated-ids")
+    """Drop every document that repeats a benchmark item, small changes included. Of
+    different texts under one key, or without a key, only those that repeat one go."""
+    leaks = contaminated(docs, spark.read.parquet(table_path(folder, "benchmark")))
+    gone = stored(leaks.select("doc_id", "text_hash").distinct(), "contaminated-ids")
+    same_text = F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == gone["text_hash"]
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc_id"]) & same_text, "left_anti")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
