@@ -3,21 +3,20 @@
 The metrics (returns, moving averages, rolling volatility, volume average,
 valuation ratios) are row-frame windows over one ticker's bars: a single
 exchange by ticker and one sort serve every window.  The summaries
-(describe, Ljung-Box, correlation matrices) are grouped aggregates over the
-long ``(ticker, metric, date, value)`` form, so the partial aggregation
-happens map-side and no ticker's history is ever gathered in Python.
+(describe, Ljung-Box) are grouped aggregates over the long ``(ticker, metric,
+date, value)`` form, so the partial aggregation happens map-side; correlation
+matrices take one ticker's days at a time.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.functions.columns import guarded_corr
-
 METRICS = ["daily_return", "ma20", "ma50", "volatility_20", "volume_ma20", "pb", "pe"]
 LJUNG_BOX_LAGS = 10
 QUARTILES = [0.25, 0.5, 0.75]
@@ -132,28 +131,21 @@ def ljung_box(long: DataFrame, by: list[str], order: str = "date",
                        F.when(ok, chi2_tail_even_expr(q, lags)).alias("p_value"))
 
 
-def correlation_matrix(df: DataFrame, by: list[str], metrics: list[str]) -> DataFrame:
+def correlation_matrix(df: DataFrame, by: str, metrics: list[str]) -> DataFrame:
     """Pearson correlation of every ordered metric pair per group, diagonal
     included, over rows where both are non-null; NULL when fewer than two
-    such rows or a side is constant.  One aggregate computes every pair."""
-    aggs = []
-    pairs = list(itertools.combinations_with_replacement(range(len(metrics)), 2))
-    for i, j in pairs:
-        a, b = metrics[i], metrics[j]
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs.append(F.count_if(both).alias(f"n_{i}_{j}"))
-        if i == j:
-            aggs.append(F.when(F.var_pop(a) > 0, F.lit(1.0)).alias(f"r_{i}_{j}"))
-        else:
-            aggs.append(guarded_corr(a, b).alias(f"r_{i}_{j}"))
-    wide = df.groupBy(*by).agg(*aggs)
-    cells = []
-    for i, j in pairs:
-        for a, b in {(i, j), (j, i)}:
-            n = F.col(f"n_{i}_{j}")
-            cells.append(F.struct(F.lit(metrics[a]).alias("metric_a"), F.lit(metrics[b]).alias("metric_b"),
-                                  n.alias("n"), F.when(n >= 2, F.col(f"r_{i}_{j}")).alias("correlation")))
-    return wide.select(*by, F.inline(F.array(*cells)))
+    such rows or a side is constant.  A group is one ticker's days, which the
+    daily metrics have already brought together."""
+    def correlate(pdf: pd.DataFrame) -> pd.DataFrame:
+        values = pdf[metrics].astype("float64")
+        known = values.notna().to_numpy("int64")
+        r = values.corr(min_periods=2).to_numpy(copy=True)
+        np.fill_diagonal(r, np.where(np.isnan(np.diag(r)), np.nan, 1.0))
+        return pd.DataFrame({by: pdf[by].iloc[0], "metric_a": np.repeat(metrics, len(metrics)), "metric_b": np.tile(metrics, len(metrics)),
+                             "n": (known.T @ known).ravel(), "correlation": r.ravel()})
+
+    schema = f"{by} {dict(df.dtypes)[by]}, metric_a string, metric_b string, n bigint, correlation double"
+    return df.select(by, *metrics).groupBy(by).applyInPandas(correlate, schema)
 
 
 def average_correlation(matrix: DataFrame) -> DataFrame:

@@ -266,7 +266,7 @@ def ljung_box_query(spark: SparkSession, root: str) -> DataFrame:
 
 def correlation_matrix_query(spark: SparkSession, root: str) -> DataFrame:
     """Per-ticker Pearson matrix of the daily metrics on pairwise-complete days."""
-    return metrics.correlation_matrix(historical_metrics(daily(spark, root)), ["ticker"], metrics.METRICS)
+    return metrics.correlation_matrix(historical_metrics(daily(spark, root)), "ticker", metrics.METRICS)
 
 
 def average_correlation_query(spark: SparkSession, root: str) -> DataFrame:

@@ -48,19 +48,18 @@ def clean_header(c) -> F.Column:
     return F.trim(F.regexp_replace(amp, r"(?U)\s+", " "))
 
 
-def page_rows(pages: DataFrame) -> DataFrame:
-    """Raw cells of each page's first table: (page_id, fetched_at, pos, cells)."""
-    table = F.regexp_extract("html", _FIRST_TABLE, 1)
-    rows = F.regexp_extract_all(table, F.lit(_ROW), 1)
+def first_tables(pages: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of every page, the raw cells of its first table by row, and the
+    table's headers (no headers without a table)."""
+    rows = F.regexp_extract_all(F.regexp_extract("html", _FIRST_TABLE, 1), F.lit(_ROW), 1)
     cells = F.transform(rows, lambda r: F.regexp_extract_all(r, F.lit(_CELL), 1))
-    return (pages.select("page_id", "fetched_at", F.posexplode(cells).alias("pos", "cells")))
+    headers = F.coalesce(F.transform(F.get("table", F.lit(0)), clean_header), F.array().cast("array<string>"))
+    return pages.select(*columns, cells.alias("table")).select(*columns, "table", headers.alias("headers"))
 
 
 def _headered(pages: DataFrame) -> DataFrame:
-    rows = page_rows(pages)
-    headers = (rows.where(F.col("pos") == 0)
-               .select("page_id", F.transform("cells", clean_header).alias("headers")))
-    return rows.where(F.col("pos") > 0).join(headers, "page_id")
+    rows = first_tables(pages, "page_id", "fetched_at")
+    return rows.select("page_id", "fetched_at", "headers", F.posexplode("table").alias("pos", "cells")).where(F.col("pos") > 0)
 
 
 def _cell(name: str) -> F.Column:
@@ -98,12 +97,7 @@ def parse_constituent_pages(pages: DataFrame) -> DataFrame:
 
 def pages_missing_headers(pages: DataFrame) -> DataFrame:
     """Pages whose first table lacks one of the expected headers."""
-    rows = page_rows(pages).where(F.col("pos") == 0)
-    headers = F.transform("cells", clean_header)
-    missing = F.array_except(F.array(*[F.lit(h) for h in EXPECTED_HEADERS]), headers)
-    return (pages.select("page_id", "url", "fetched_at")
-            .join(rows.select("page_id", missing.alias("missing_headers")), "page_id", "left")
-            .select("page_id", "url", "fetched_at",
-                    F.coalesce("missing_headers", F.array(*[F.lit(h) for h in EXPECTED_HEADERS]))
-                    .alias("missing_headers"))
+    missing = F.array_except(F.array(*[F.lit(h) for h in EXPECTED_HEADERS]), F.col("headers"))
+    return (first_tables(pages, "page_id", "url", "fetched_at")
+            .select("page_id", "url", "fetched_at", missing.alias("missing_headers"))
             .where(F.size("missing_headers") > 0))

@@ -151,11 +151,13 @@ def _base(spark: SparkSession, price_store: PriceStore) -> tuple[DataFrame | Non
     return spark.read.schema(DELIVERY_SCHEMA).parquet(version), through
 
 
-def current_deliveries(spark: SparkSession, price_store: PriceStore,
-                       before: int | None = None) -> DataFrame | None:
+def current_deliveries(spark: SparkSession, price_store: PriceStore, before: int | None = None,
+                       keys: DataFrame | None = None) -> DataFrame | None:
     """The latest delivery per key over the compacted base and the batches
     written after it (older batch folders are pruned by their batch id),
-    optionally only batches with an id below ``before``."""
+    optionally only batches with an id below ``before``, and only the
+    (date, ticker) in ``keys``: other dates are then never read, and other
+    keys leave before anything is resolved."""
     base, through = _base(spark, price_store)
     log = read_batches(spark, price_store.deliveries, DELIVERY_SCHEMA)
     parts = []
@@ -169,6 +171,9 @@ def current_deliveries(spark: SparkSession, price_store: PriceStore,
     if not parts:
         return None
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if keys is not None:
+        first, last = keys.agg(F.min("date"), F.max("date")).first()
+        rows = rows.where(F.col("date").between(first, last)).join(keys, ["date", "ticker"], "left_semi")
     payload = F.struct(*[c for c in rows.columns if c not in ("date", "ticker")])
     return (rows.groupBy("date", "ticker").agg(F.max_by(payload, bars_src.delivery_order()).alias("b"))
             .select("date", "ticker", "b.*"))
@@ -252,7 +257,8 @@ def stream_feature_refresh(spark: SparkSession, stream: DataFrame, price_store:
     its own stored rows don't hide that the rebuild is still due."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         compacted = _base(spark, price_store)[1] >= batch_id
-        changed = compacted or changes_store(batch, current_deliveries(spark, price_store, batch_id))
+        keys = bars_src.normalize_bars(batch).select("date", "ticker")
+        changed = compacted or changes_store(batch, current_deliveries(spark, price_store, batch_id, keys))
         ingest_batch(batch, price_store, batch_id)
         if changed:
             prices = current_prices(spark, price_store)
