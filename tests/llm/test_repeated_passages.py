@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import os
 import random
 from collections import Counter
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+
 from tests.llm.conftest import ODD_TEXTS
-from tickframe.llm.repeated_passages import document_repeats, remove_repeats
+from tickframe.llm.repeated_passages import Chunk, _bounds, document_repeats, remove_repeats
 
 
 def brute(texts: list[bytes], length: int) -> list[tuple[int, bytes, list[tuple[int, int]]]]:
@@ -58,6 +62,17 @@ def test_listed_documents_carry_digests_of_what_is_kept(spark, scratch_dir):
         (1, 258, 250, 1, b"one  two"), (2, 501, 500, 2, b"X"), (3, 5, 0, 0, b"three"))]
 
 
+def test_buckets_share_the_digits_evenly():
+    rows = pa.table({"doc_id": [0], "text": [random.Random(1).randbytes(150_000).hex()]})
+    sink = io.BytesIO()
+    with pa.ipc.new_stream(sink, rows.schema) as out:
+        out.write_table(rows)
+    digits = np.unique(Chunk(sink.getvalue(), 200).first_digits())
+    for buckets in (16, 100):
+        share = np.diff([*np.searchsorted(digits, _bounds(buckets, 68)), len(digits)]) * buckets / len(digits)
+        assert share.min() > 0.5 and share.max() < 1.5
+
+
 def test_odd_rows(spark, no_docs):
     check(spark, [(k or 0, t) for k, t in ODD_TEXTS], 80)
     assert remove_repeats(no_docs).count() == 0

@@ -86,9 +86,9 @@ class Chunk:
         return np.flatnonzero(self.whole & (first[at] == digits))
 
 
-def _sent(values: np.ndarray, chunk: int, buckets: int) -> pa.RecordBatch:
+def _sent(values: np.ndarray, chunk: int, bounds: np.ndarray) -> pa.RecordBatch:
     values, counts = np.unique(values, return_counts=True)
-    cuts = np.searchsorted(values, _bounds(buckets))
+    cuts = np.searchsorted(values, bounds)
     parts = [(k, a, b) for k, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(values)], strict=True)) if b > a]
     return pa.record_batch([pa.array([k for k, _, _ in parts], pa.int32()), pa.array([chunk] * len(parts), pa.int64()),
                             pa.array([_pack(values[a:b]) for _, a, b in parts], pa.binary()),
@@ -96,14 +96,24 @@ def _sent(values: np.ndarray, chunk: int, buckets: int) -> pa.RecordBatch:
                            ["bucket", "chunk", "digits", "twice"])
 
 
-def _bounds(buckets: int) -> np.ndarray:
-    return np.array([(k << 64) // buckets for k in range(buckets)], np.uint64)
+def _bounds(buckets: int, width: int = 1) -> np.ndarray:
+    """Where each bucket begins, so that all get about the same number of digits.
+
+    Digits are the values that are smallest among ``width`` neighbours somewhere. Of
+    evenly spread values, one at the fraction x of the range is so with probability
+    (1-x)^(w-1) (1 + (w-1) x); the buckets are quantiles of that distribution.
+    """
+    if width == 1:
+        return np.array([(k << 64) // buckets for k in range(buckets)], np.uint64)
+    x = np.linspace(0, 1, 1 << 16)
+    below = 1 - (width + 1) / 2 * (1 - x) ** width + (width - 1) / 2 * (1 - x) ** (width + 1)
+    return (np.interp(np.arange(buckets) / buckets, below, x) * 2.0**64).astype(np.uint64)
 
 
-def _answered(values: np.ndarray, answers: list[dict] | None, buckets: int) -> np.ndarray:
+def _answered(values: np.ndarray, answers: list[dict] | None, bounds: np.ndarray) -> np.ndarray:
     """The distinct ``values`` that occur twice or more in the corpus."""
     values = np.unique(values)
-    cuts = [*np.searchsorted(values, _bounds(buckets)), len(values)]
+    cuts = [*np.searchsorted(values, bounds), len(values)]
     found = [values[cuts[a["bucket"]]:cuts[a["bucket"] + 1]][np.unpackbits(
         np.frombuffer(a["hits"], np.uint8), count=cuts[a["bucket"] + 1] - cuts[a["bucket"]]).astype(bool)]
         for a in sorted(answers or [], key=lambda a: a["bucket"])]
@@ -156,8 +166,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, chunk_bytes: int = 2 << 2
     A string that starts at two places, in one document or two, is removed at both;
     texts count as UTF-8 bytes and matches stay within a document. One row per input
     row: n_bytes, the bytes ``kept`` (a character may be cut where a passage ends) and
-    the maximal runs ``removed``, by byte, ends exclusive. NULL texts count as empty; a repeated row repeats its text, so both lose it;
-    further columns are ignored.
+    the maximal runs ``removed``, by byte, ends exclusive. NULL texts count as empty; a
+    repeated row repeats its text, so both lose it; further columns are ignored.
     """
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 32
@@ -171,26 +181,27 @@ def remove_repeats(docs: DataFrame, length: int = 200, chunk_bytes: int = 2 << 2
     bundled = keyed_text(docs, id_col, text_col).mapInArrow(bundle, "chunk long, blob binary")
     chunks = _dealt_by_chunk(bundled)
     buckets = max(16, chunks.count())
+    short, whole = _bounds(buckets, length - max(1, 2 * length // 3) + 1), _bounds(buckets)
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                yield _sent(Chunk(row["blob"], length).first_digits(), row["chunk"], buckets)
+                yield _sent(Chunk(row["blob"], length).first_digits(), row["chunk"], short)
 
     def second(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 chunk = Chunk(row["blob"], length)
-                at = chunk.candidates(_answered(chunk.first_digits(), row["first"], buckets))
-                yield _sent(chunk.windows[at], row["chunk"], buckets)
+                at = chunk.candidates(_answered(chunk.first_digits(), row["first"], short))
+                yield _sent(chunk.windows[at], row["chunk"], whole)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 chunk = Chunk(row["blob"], length)
-                at = chunk.candidates(_answered(chunk.first_digits(), row["first"], buckets))
+                at = chunk.candidates(_answered(chunk.first_digits(), row["first"], short))
                 values = chunk.windows[at]
-                repeated = _answered(values, row["second"], buckets)
+                repeated = _answered(values, row["second"], whole)
                 gone = arrays.runs_covered(at[np.isin(values, repeated)], length, len(chunk.data))
                 edge = np.zeros(len(gone) + 1, bool)
                 edge[chunk.offsets] = True
