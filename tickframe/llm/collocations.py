@@ -6,7 +6,7 @@ as both halves of a longer phrase (all words but the last, all but the first) ha
 reached the threshold, the phrase joins in with the next shard, and leaves after one
 full cycle at the latest.
 
-The threshold is judged shard by shard: what occurs 10 times in 3 shards occurs 4 times
+The threshold is judged shard by shard: what occurs 10 times in 4 shards occurs 3 times
 in one of them. So no running totals are kept, only a table of fixed size that says, by
 hash, after which scan a phrase reached it. Phrases that share a slot can only join in
 earlier than needed. A last scan counts the phrases that got there by their text, over
@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -84,7 +85,9 @@ def phrases(langs: np.ndarray, data: np.ndarray, offsets: np.ndarray, longest: i
     key = langs[np.searchsorted(offsets, starts, side="right") - 1].astype(np.int64) * len(words.dictionary) + words.indices.to_numpy()
     at, latest = np.arange(len(ends)), np.full(len(ends), -1, np.int16)
     for length in range(1, longest + 1):
-        distinct, sample, which, n = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
+        which, distinct = pd.factorize(key)
+        n, sample = np.bincount(which, minlength=len(distinct)), np.zeros(len(distinct), np.int64)
+        sample[which] = np.arange(len(key))  # one place of each
         first, last = starts[at[sample]], ends[at[sample] + length - 1]
         hashes = xxh64(data, first, last, 42).view(np.int64)
         yield length, first, last, n, hashes, latest[sample]
@@ -126,7 +129,7 @@ def scan(corpus: DataFrame, step: int, shards: int, longest: int, share: int, re
     return new
 
 
-def frequent_phrases(docs: DataFrame, longest: int, min_count: int, shards: int = 3, slots: int = 1 << 24,
+def frequent_phrases(docs: DataFrame, longest: int, min_count: int, shards: int = 4, slots: int = 1 << 24,
                      text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """lang, words, phrase and n of every phrase of up to ``longest`` words that occurs
     ``min_count`` times or more in its language, and, as a phrase of no words, the number
@@ -171,7 +174,7 @@ def frequent_phrases(docs: DataFrame, longest: int, min_count: int, shards: int
 
 
 def collocations(docs: DataFrame, shortest: int = 2, longest: int = 3, min_count: int = 10, share: int = 50,
-                 top: int = 2000, shards: int = 3, slots: int = 1 << 24, text_col: str = "text",
+                 top: int = 2000, shards: int = 4, slots: int = 1 << 24, text_col: str = "text",
                  lang_col: str = "lang") -> DataFrame:
     """The ``top`` phrases of each language by score: lang, rank, phrase, a, l, r, n, score.
 
