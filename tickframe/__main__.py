@@ -15,11 +15,22 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tickframe.plans import correlation_study, features, prices, reference, strategy, valuation_study
+from tickframe.plans import (
+    correlation_study,
+    failures,
+    features,
+    prices,
+    reference,
+    statement_history,
+    strategy,
+    valuation_study,
+    walk_forward,
+)
 from tickframe.session import STORE_CONF, build_session
 from tickframe.streaming import jobs as streaming
 
-MODULES = [prices, reference, features, strategy, correlation_study, valuation_study, streaming]
+MODULES = [prices, reference, features, strategy, correlation_study, valuation_study,
+           statement_history, walk_forward, failures, streaming]
 
 
 def available_jobs() -> dict:
