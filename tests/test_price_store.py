@@ -47,7 +47,7 @@ def test_stored_prices_are_written_in_few_files_per_year(spark):
 
 
 def test_load_report_is_stored_beside_the_prices(spark, tmp_path):
-    report = pp.run_price_load(spark, read_bars(spark, tables("sf0.001"), str(tmp_path)))
+    report = pp.run_price_load(spark, read_bars(spark, tables("sf0.001")), str(tmp_path))
     stored = store.read_stored(spark, f"{tmp_path}/load_report").first()
     assert stored.asDict() == {name: getattr(report, name) for name in stored.asDict()}
 
