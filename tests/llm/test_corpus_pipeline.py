@@ -57,3 +57,9 @@ def test_toxic_rows_go_whatever_their_key(spark):
                                 "doc_id long, text string")
     assert sorted(row.doc_id for row in without_toxic(new, model).collect()) == [7, 7, 8]
     assert without_toxic(new.limit(0), model).count() == 0
+
+
+def test_the_last_stage_gives_whole_sequences(spark, docs):
+    rows = corpus_pipeline.pack(spark, docs, "").collect()
+    assert sorted(key or 0 for row in rows for key in row.doc_ids) == [0, 1, 2, 2, 3, 3, 4, 5]
+    assert all(len(row.ids) == 4 * row.n_tokens == 4 * sum(row.lengths) for row in rows)

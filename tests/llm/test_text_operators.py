@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tests.llm.conftest import ODD_TEXTS
 from tickframe.llm import arrays
 from tickframe.llm.decontamination import MASKS, WINDOW, contaminated
-from tickframe.llm.packing import best_fit, pack_documents, packed_documents
+from tickframe.llm.packing import best_fit, pack_documents, packed_documents, whole_sequences
 from tickframe.llm.quality import KneserNey, quality_rules
 from tickframe.llm.toxicity import score, toxic_sentences, train
 
@@ -63,6 +63,32 @@ def test_packed_pieces_hold_every_token(odd_docs, no_docs):
     assert pack_documents(no_docs, BYTES).count() == 0
 
 
+def test_whole_sequences_give_every_document_back(odd_docs, no_docs):
+    library = Tokenizer.from_file(BYTES)
+    sequences = whole_sequences(pack_documents(odd_docs, BYTES, capacity=4096)).collect()
+    held = []
+    for row in sequences:
+        ids = np.frombuffer(bytes(row.ids), "<u4")
+        assert len(ids) == row.n_tokens == sum(row.lengths) <= 4096
+        stops = np.cumsum(row.lengths)
+        held += [(key, ids[stop - n:stop].tobytes()) for key, n, stop in zip(row.doc_ids, row.lengths, stops, strict=True)]
+    assert Counter(held) == Counter((key, np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], "<u4").tobytes())
+                                    for key, text in ODD_TEXTS)
+    assert whole_sequences(pack_documents(no_docs, BYTES)).count() == 0
+
+
+def test_placing_pieces_moves_no_token_ids(odd_docs):
+    plan = pack_documents(odd_docs, BYTES)._jdf.queryExecution().executedPlan().toString().splitlines()
+    scan = next(k for k, line in enumerate(plan) if "token_pieces" in line)
+    depth, above = plan[scan].index("FileScan"), []
+    for line in plan[scan - 1::-1]:  # the steps that the ids pass through
+        step = re.search("[A-Z]", line)
+        if step and step.start() < depth:
+            depth = step.start()
+            above.append(line[depth:])
+    assert any("Join" in step for step in above) and not any(step.startswith("Exchange") for step in above)
+
+
 def test_listed_pieces_carry_checksums_of_their_ids(spark, odd_docs, scratch_dir):
     odd_docs.write.parquet(os.path.join(scratch_dir, "packing", "documents.parquet"))
     library = Tokenizer.from_file(BYTES)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.tables import by_slices, documents, keyed_text, per_worker, stored, tokenizer_path
 from tickframe.llm.token_ids import IdEncoder
+from tickframe.session import run_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 #: Words whose ids a worker keeps. Workers outlive their tasks, so this memory stays taken.
@@ -111,30 +112,54 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int,
     return places
 
 
+def stored_by_part(pieces: DataFrame) -> DataFrame:
+    """Write the pieces to the shared folder in buckets of whole parts. A join by part
+    then reads every bucket where it lies, and no token ids are shuffled for it."""
+    spark = pieces.sparkSession
+    path = run_folder(spark, "token-pieces")
+    name = path.rsplit("/", 1)[-1].replace("-", "_")
+    pieces.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "part").option("path", path).saveAsTable(name)
+    found = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the catalog's entry: the files stay, and ``found`` reads them
+    return found
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capacity: int = 2048,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` tokens.
 
     One row per piece: where it begins in its document, its length, its ids (little-endian
-    unsigned 32-bit integers), its sequence and its offset there. A sequence is the ids of
-    its pieces by offset. Offsets are gapless from 0. A NULL text counts
+    unsigned 32-bit integers), its sequence and its offset there; ``whole_sequences`` puts
+    them together. Offsets are gapless from 0. A NULL text counts
     as empty and takes one token, the end id; repeated rows are packed each for
     itself; further columns are ignored; an empty table gives no rows.
     """
-    pieces = stored(token_pieces(docs, tokenizer_file, end_id, capacity, id_col, text_col), "token-pieces")
-    by_part = pieces.groupBy("length", "part").count()
+    pieces = stored_by_part(token_pieces(docs, tokenizer_file, end_id, capacity, id_col, text_col))
+    by_part = stored(pieces.groupBy("length", "part").count(), "piece-counts")
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    base = by_part.select("length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
+    earlier = by_part.select("length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
+    bases = earlier.groupBy("part").agg(  # one entry per length, at most ``capacity``
+        F.map_from_entries(F.collect_list(F.struct("length", "earlier"))).alias("bases"))
     counts = {row.length: row["count"] for row in by_part.groupBy("length").agg(F.sum("count").alias("count")).collect()}
     places = docs.sparkSession.createDataFrame(best_fit(counts, capacity), PLACES)
-    rank = F.col("rank") + F.col("base")
-    return (pieces.join(base.hint("shuffle_hash"), ["length", "part"]).withColumn("rank", rank)
+    return (pieces.join(bases.hint("shuffle_hash"), "part").withColumn("rank", F.col("rank") + F.col("bases")[F.col("length")])
             .join(F.broadcast(places), "length")  # bounded by the size classes, not by the corpus
             .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
             .select("doc_id", "piece", "start", "length", "ids",
                     (F.col("first_sequence") + F.col("rank") - F.col("first_rank")).alias("sequence_id"), "offset"))
 
 
+def whole_sequences(packed: DataFrame) -> DataFrame:
+    """The training sequences that ``pack_documents`` lays out, one row each: sequence_id,
+    n_tokens, ids (little-endian unsigned 32-bit integers), and by offset the doc_ids of its
+    pieces and their lengths, so that attention can be kept within documents."""
+    parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "ids")))  # at most one per token
+    return packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts")).select(
+        "sequence_id", "n_tokens",
+        F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"])).alias("ids"),
+        F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths"))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into 2,048-token sequences, each ended by id 0; a checksum
     stands for the ids of each piece."""
