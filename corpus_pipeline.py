@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.decontamination import contaminated
 from tickframe.llm.near_duplicates import near_duplicates
-from tickframe.llm.packing import TOKENIZER, pack_documents
+from tickframe.llm.packing import TOKENIZER, pack_documents, whole_sequences
 from tickframe.llm.personal_data import redact
 from tickframe.llm.tables import documents, stored, tokenizer_path
 from tickframe.llm.toxicity import fitted_model, without_toxic
@@ -62,8 +62,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack what is left into sequences of 2,048 tokens."""
-    return pack_documents(docs, tokenizer_path(TOKENIZER))
+    """Pack what is left into sequences of at most 2,048 tokens, one row each: its token
+    ids, and the keys and lengths of the documents, or pieces of them, that it holds."""
+    return whole_sequences(pack_documents(docs, tokenizer_path(TOKENIZER)))
 
 
 STAGES = [
