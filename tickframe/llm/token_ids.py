@@ -16,6 +16,9 @@ from tokenizers import Tokenizer
 
 #: A space that no word follows joins the white space beside it.
 LOOSE_SPACE = re.compile(r" (?!\S)")
+#: Letters of western languages, and perhaps one mark: always a pre-token each.
+ACCENTED = "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+PLAIN_WORD = re.compile(f"([A-Za-z{ACCENTED}]+)([.,;:!?]?)").fullmatch
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -44,11 +47,15 @@ class _Words(dict):
     def __init__(self, tokenizer: Tokenizer, limit: int):
         self.split, self.limit = tokenizer.pre_tokenizer.pre_tokenize_str, limit
         self.pieces = _Pieces(tokenizer, 2 * limit)
+        self.spelling = str.maketrans({letter: self.split(letter)[0][0] for letter in ACCENTED})
 
     def __missing__(self, word: str) -> bytes:
         pieces = self.pieces
-        if word.isascii() and word.isalpha():
-            ids = pieces["Ġ" + word]
+        if plain := PLAIN_WORD(word):
+            letters, mark = plain.groups()
+            if not word.isascii():
+                letters = letters.translate(self.spelling)
+            ids = pieces["Ġ" + letters] + (pieces[mark] if mark else b"")
         else:
             ids = b"".join([pieces[piece] for piece, _ in self.split(" " + word)])
         if len(self) < self.limit:
