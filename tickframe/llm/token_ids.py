@@ -74,12 +74,12 @@ class IdEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker per core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([LOOSE_SPACE.pattern, *map(re.escape, added)])).search
+        self.added = [content for content in added if content]
         self.word = _Words(self.tokenizer, cache).__getitem__
 
     def encode(self, text: str) -> bytes:
         first, space, rest = text.partition(" ")
-        if not space or self.whole(text):
+        if not space or LOOSE_SPACE.search(text) or any(content in text for content in self.added):
             return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         head = _packed(self.tokenizer.encode(first, add_special_tokens=False).ids) if first else b""
         return head + b"".join(map(self.word, rest.split(" ")))
