@@ -47,7 +47,8 @@ def test_looked_up_ids_equal_the_library(text):
 def test_looked_up_ids_of_accented_and_marked_words():
     encoder = IdEncoder(BYTES, cache=50)
     letters = [chr(k) for k in range(0xA0, 0x180)]
-    for text in ["x " + " ".join(f"a{c}b {c} {c}. {c}{c}, {c}'s {c}.{c}" for c in letters), "I can't. No? d'été: Ünï; it's! a.b a.. A1."]:
+    for text in ["x " + " ".join(f"a{c}b {c} {c}. {c}{c}, {c}'s {c}.{c}" for c in letters), "I can't. No? d'été: Ünï; it's! a.b a.. A1.",
+                 "one <|endoftext|> two x<|endoftext|>"]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
