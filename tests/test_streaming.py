@@ -3,6 +3,7 @@ across a restart from the checkpoint, and with a file delivered twice."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -17,6 +18,7 @@ from tickframe.operators import indicators
 from tickframe.plans import features as fp
 from tickframe.plans import prices as pp
 from tickframe.sources import store
+from tickframe.sources.tables import BARS_SCHEMA
 from tickframe.streaming import jobs
 
 KEY = ["date", "ticker"]
@@ -138,3 +140,20 @@ def test_compaction_keeps_the_current_prices(spark, scratch_dir):
     assert store.latest_version(spark, price_store.base) is not None
     actual = jobs.current_prices(spark, price_store).toPandas()
     assert_frames_match(actual, duck(tables("odd"), pp.PRICE_TABLE_SQL), KEY)
+
+
+def made_up_bars(spark, folder: str) -> None:
+    """Three years of two tickers, one bar a month, the last one delivered twice."""
+    rows = [(dt.date(2020 + m // 12, m % 12 + 1, 5), ticker, *[10.0 + m % 7] * 5, 1000, "X", f"{m}.csv", dt.datetime(2023, 1, 1))
+            for m in range(36) for ticker in ("AA", "BB")]
+    spark.createDataFrame([*rows, rows[-1]], BARS_SCHEMA).coalesce(1).write.parquet(folder)
+
+
+@pytest.mark.parametrize("job", ["stream_bar_quality_counts"])
+def test_a_ticker_is_one_key_of_the_state(spark, scratch_dir, job):
+    inbox, out = f"{tempfile.mkdtemp(dir=scratch_dir)}/bars", tempfile.mkdtemp(dir=scratch_dir)
+    made_up_bars(spark, inbox)
+    getattr(jobs, job)(spark, jobs.bar_stream(spark, inbox), out)
+    state = spark.read.format("statestore").load(f"{out}/_checkpoint")
+    assert state.count() == 2
+    assert [f.dataType.simpleString() for f in state.schema["value"].dataType["groupState"].dataType] == ["binary"]

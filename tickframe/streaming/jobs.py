@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tickframe.operators.indicators import dollar_volume
 from tickframe.plans import features as fp
 from tickframe.plans.prices import PRICE_TABLE_SQL
 from tickframe.session import run_folder, table_path
@@ -84,8 +83,8 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame | N
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     """The most recent batch's row for each key."""
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
-    return (log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("v"))
-            .select(*keys, "v.*"))
+    # one aggregate a column: Spark hashes numbers and dates but would sort structs
+    return log.groupBy(*keys).agg(*[F.max_by(c, BATCH_COLUMN).alias(c) for c in values])
 
 
 def run_stream(stream: DataFrame, sink, checkpoint: str, available_now: bool = True,
@@ -274,12 +273,10 @@ def stream_monthly_dollar_volume(spark: SparkSession, stream: DataFrame, folder:
                                  available_now: bool = True) -> None:
     """Keep per-ticker monthly bar counts and dollar volume current as bar files arrive; a later delivery of a day replaces the earlier one's contribution."""
     staged = bars_src.normalize_bars(stream).select(
-        "ticker", F.year("date").alias("year"),
-        F.date_format("date", "yyyy-MM-dd").alias("day"), version_key().alias("version"),
-        bars_src.rejection_reason().isNull().alias("valid"), dollar_volume().alias("dv"),
-        F.col("volume").isNull().alias("volume_null"), *tie_columns())
-    totals = staged.groupBy("ticker", "year").applyInPandasWithState(
-        st.monthly_dollar_volume_state, st.MONTHLY_OUTPUT, st.MONTHLY_STATE, "update",
+        "ticker", F.unix_date("date").alias("day"), version_key().alias("version"),
+        bars_src.rejection_reason().isNull().alias("valid"), *tie_columns())
+    totals = staged.groupBy("ticker").applyInPandasWithState(
+        st.monthly_dollar_volume_state, st.MONTHLY_OUTPUT, st.STATE, "update",
         GroupStateTimeout.NoTimeout)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -299,16 +296,13 @@ def stream_bar_quality_counts(spark: SparkSession, stream: DataFrame, folder: st
                               available_now: bool = True) -> None:
     """Count, per delivered file, rows, repeats, late bars, corrections and invalid bars as files arrive."""
     norm = bars_src.normalize_bars(stream)
-    prices = F.to_json(F.struct(*bars_src.PRICE_COLUMNS))
-    whole = F.to_json(F.struct(*[c for c in norm.columns if c != "file_name"]))
     staged = norm.select(
-        "ticker", F.year("date").alias("year"), F.date_format("date", "yyyy-MM-dd").alias("day"),
-        "file_name", F.date_format("loaded_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("loaded"),
-        F.sha2(whole, 256).alias("row_hash"), F.sha2(prices, 256).alias("price_hash"),
+        "ticker", F.unix_date("date").alias("day"), "loaded_at",
+        F.coalesce("volume", F.lit(st.NO_VOLUME)).alias("volume"), *bars_src.PRICE_COLUMNS, "exchange", "file_name",
         (F.col("date") < F.date_sub(F.to_date("loaded_at"), 1)).alias("late"),
         bars_src.rejection_reason().isNotNull().alias("invalid"))
-    counts = staged.groupBy("ticker", "year").applyInPandasWithState(
-        st.bar_quality_state, st.QUALITY_OUTPUT, st.QUALITY_STATE, "update",
+    counts = staged.groupBy("ticker").applyInPandasWithState(
+        st.bar_quality_state, st.QUALITY_OUTPUT, st.STATE, "update",
         GroupStateTimeout.NoTimeout)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -319,13 +313,11 @@ def stream_bar_quality_counts(spark: SparkSession, stream: DataFrame, folder: st
 def bar_quality_view(spark: SparkSession, folder: str) -> DataFrame:
     """The current per-file delivery counts."""
     log = read_batches(spark, f"{folder}/per_key", st.QUALITY_OUTPUT)
-    latest = latest_per_key(log, ["ticker", "year", "file_name"])
+    latest = latest_per_key(log, ["ticker", "file_name"])
     return (latest.groupBy("file_name")
             .agg(*[F.sum(c).cast("bigint").alias(c)
                    for c in ["rows", "repeated", "late", "corrections", "invalid"]],
-                 F.min("first_loaded").alias("first_loaded"))
-            .select("file_name", "rows", "repeated", "late", "corrections", "invalid",
-                    F.to_timestamp_ntz(F.col("first_loaded")).alias("first_loaded_at")))
+                 F.min("first_loaded").alias("first_loaded_at")))
 
 
 def stream_daily_indicators(spark: SparkSession, stream: DataFrame, folder: str,
@@ -333,10 +325,10 @@ def stream_daily_indicators(spark: SparkSession, stream: DataFrame, folder: str,
     """Keep RSI, Garman-Klass, Bollinger bands and dollar volume current per bar from per-ticker state."""
     norm = bars_src.normalize_bars(stream)
     staged = norm.select(
-        "ticker", F.date_format("date", "yyyy-MM-dd").alias("day"), version_key().alias("version"),
+        "ticker", F.unix_date("date").alias("day"), version_key().alias("version"),
         bars_src.rejection_reason().isNull().alias("valid"), *tie_columns())
     rows = staged.groupBy("ticker").applyInPandasWithState(
-        st.daily_indicator_state, st.INDICATOR_OUTPUT, st.INDICATOR_STATE, "update",
+        st.daily_indicator_state, st.INDICATOR_OUTPUT, st.STATE, "update",
         GroupStateTimeout.NoTimeout)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -347,9 +339,9 @@ def stream_daily_indicators(spark: SparkSession, stream: DataFrame, folder: str,
 def daily_indicators_view(spark: SparkSession, folder: str) -> DataFrame:
     """The current per-bar indicators: each key's latest emission, deleted bars left out."""
     log = read_batches(spark, f"{folder}/rows", st.INDICATOR_OUTPUT)
-    latest = latest_per_key(log, ["date", "ticker"])
+    latest = latest_per_key(log, ["day", "ticker"])
     return latest.where(~F.col("deleted")).select(
-        F.to_date("date").alias("date"), "ticker", "rsi", "garman_klass_vol", "bb_low", "bb_mid",
+        F.date_from_unix_date("day").alias("date"), "ticker", "rsi", "garman_klass_vol", "bb_low", "bb_mid",
         "bb_high", "dollar_volume")
 
 

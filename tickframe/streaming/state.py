@@ -5,176 +5,201 @@ key's state, merges them, and emits the key's current result rows.  The
 sinks keep the latest emission per key, so a correction or a late bar
 replaces what the key emitted before instead of adding to it.
 
-Deliveries are ordered by a string that sorts like the batch jobs'
-delivery order: the load time formatted with fixed width, the file name,
-then the exchange and the prices (NULL lowest) to break ties between
-different rows of one file.
+Rows are handled as whole columns, and a key's state is one Arrow record
+batch of them, so the work per delivered bar stays small.  A key is a ticker:
+each key of a micro-batch has a fixed cost that far exceeds that of its rows,
+so finer keys (a ticker's years) would cost more than they save.  Deliveries of one
+day are ordered like in the batch jobs: by load time and file name (together
+the ``version``), then by exchange and prices (NULL lowest) to break ties
+between different rows of one file.
 """
 
 from __future__ import annotations
 
-import math
-import struct
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tickframe.operators.indicators import BB_LENGTH, BB_WIDTH, RSI_LENGTH
 
+STATE = "rows binary"
+_PRICES = ["open", "high", "low", "close", "adj_close"]
+_BARS = pa.schema([("day", pa.int32()), ("valid", pa.bool_()), ("version", pa.string()), ("exchange", pa.string()),
+                   *((c, pa.float64()) for c in [*_PRICES, "volume"])])
 
-_TIE_PRICES = ["open", "high", "low", "close", "adj_close", "volume"]
 
+def _stored(state, schema: pa.Schema) -> dict[str, np.ndarray]:
+    """The columns of a key's state; without state, no rows."""
+    if not state.exists:
+        return {f.name: np.empty(0, f.type.to_pandas_dtype()) for f in schema}
+    batch = pa.ipc.read_record_batch(pa.py_buffer(state.get[0]), schema)
+    return {name: batch.column(name).to_numpy(zero_copy_only=False) for name in schema.names}
 
-def _sortable(v) -> str:
-    """A string that sorts like the number, with NULL below every number."""
-    if v is None or (isinstance(v, float) and math.isnan(v)):
-        return "0"
-    bits = struct.unpack(">Q", struct.pack(">d", float(v)))[0]
-    bits = bits ^ 0xFFFFFFFFFFFFFFFF if bits >> 63 else bits | (1 << 63)
-    return "1" + format(bits, "016x")
 
+def _store(state, rows: dict[str, np.ndarray], schema: pa.Schema) -> None:
+    batch = pa.record_batch([pa.array(rows[f.name], f.type) for f in schema], schema=schema)
+    state.update((batch.serialize().to_pybytes(),))
 
-def order_key(r) -> str:
-    """Delivery order of a staged row (see the module docstring)."""
-    return "\x00".join([r.version, r.exchange or "",
-                        "".join(_sortable(getattr(r, c)) for c in _TIE_PRICES)])
 
+def _joined(chunk: pd.DataFrame, rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The new rows, then the known ones."""
+    return {name: np.concatenate([chunk[name].to_numpy(old.dtype), old]) for name, old in rows.items()}
 
-def _distinct_rows(pdfs: Iterator[pd.DataFrame]):
-    """The key's new rows chunk by chunk, exact copies dropped per chunk, so
-    a hot group of repeated deliveries never has to fit in memory at once."""
+
+def _current(pdfs: Iterator[pd.DataFrame], rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The latest delivery of each day, in order of the days. A repeated delivery
+    leaves the known row in place."""
     for chunk in pdfs:
-        if len(chunk):
-            yield from chunk.drop_duplicates().itertuples(index=False)
+        if not len(chunk):
+            continue
+        rows = _joined(chunk, rows)
+        day = rows["day"]
+        days, at = np.unique(day, return_index=True)
+        if len(days) < len(day):
+            numbers = [np.where(np.isnan(rows[c]), -np.inf, rows[c]) for c in ["volume", *_PRICES[::-1]]]
+            texts = [pd.factorize(pd.Series(rows[c]).fillna(""), sort=True)[0] for c in ("exchange", "version")]
+            order = np.lexsort([*numbers, *texts, day])
+            at = order[np.append(day[order][1:] != day[order][:-1], True)]
+        rows = {name: values[at] for name, values in rows.items()}
+    return rows
 
 
 # ---------------------------------------------------------------------------
-# Monthly dollar volume per (ticker, year), reported per month
+# Monthly dollar volume per ticker, reported per month
 # ---------------------------------------------------------------------------
 
-MONTHLY_STATE = ("dates array<string>, versions array<string>, valid array<boolean>, "
-                 "dv array<double>, volume_null array<boolean>")
 MONTHLY_OUTPUT = ("ticker string, month date, bars bigint, dollar_volume double, "
                   "null_volume bigint")
 
 
 def monthly_dollar_volume_state(key, pdfs, state):
-    """State: the current delivery of each date of one ticker and year.
-    Emits the totals over current, valid bars of every month of the group
+    """State: the current delivery of each date of one ticker.
+    Emits the totals over current, valid bars of every month of the ticker
     (a month left without valid bars reports zero bars)."""
-    ticker, _ = key
-    current: dict[str, tuple] = {}
-    if state.exists:
-        dates, versions, valid, dv, vnull = state.get
-        for i, d in enumerate(dates):
-            current[d] = (versions[i], valid[i], dv[i], vnull[i])
-    for r in _distinct_rows(pdfs):
-        old = current.get(r.day)
-        order = order_key(r)
-        if old is None or order > old[0]:
-            dv = None if r.dv is None or (isinstance(r.dv, float) and math.isnan(r.dv)) else float(r.dv)
-            current[r.day] = (order, bool(r.valid), dv, bool(r.volume_null))
-    days = sorted(current)
-    state.update((days, [current[d][0] for d in days], [current[d][1] for d in days],
-                  [current[d][2] for d in days], [current[d][3] for d in days]))
-    months: dict[str, list] = {}
-    for d in days:
-        acc = months.setdefault(d[:7], [0, [], 0])
-        version, ok, dv, vnull = current[d]
-        if ok:
-            acc[0] += 1
-            if vnull:
-                acc[2] += 1
-            elif dv is not None:
-                acc[1].append(dv)
-    keys = sorted(months)
+    rows = _current(pdfs, _stored(state, _BARS))
+    _store(state, rows, _BARS)
+    months, which = np.unique(rows["day"].astype("datetime64[D]").astype("datetime64[M]"), return_inverse=True)
+    traded = rows["valid"] & ~np.isnan(rows["volume"])
+    bars, with_volume = (np.bincount(which[some], minlength=len(months)) for some in (rows["valid"], traded))
+    value = np.bincount(which[traded], (rows["adj_close"] * rows["volume"] / 1e6)[traded], len(months))
     yield pd.DataFrame({
-        "ticker": [ticker] * len(keys),
-        "month": [(pd.Timestamp(k + "-01") + pd.offsets.MonthEnd(0)).date() for k in keys],
-        "bars": [months[k][0] for k in keys],
-        "dollar_volume": [float(sum(months[k][1])) if months[k][1] else None for k in keys],
-        "null_volume": [months[k][2] for k in keys],
-    })
+        "ticker": [key[0]] * len(months), "month": ((months + 1).astype("datetime64[D]") - 1).tolist(),
+        "bars": bars, "dollar_volume": np.where(with_volume > 0, value, np.nan), "null_volume": bars - with_volume})
 
 
 # ---------------------------------------------------------------------------
-# Delivery quality per (ticker, year), reported per file
+# Delivery quality per ticker, reported per file
 # ---------------------------------------------------------------------------
 
-QUALITY_STATE = ("row_hash array<string>, day array<string>, file_name array<string>, "
-                 "loaded array<string>, price_hash array<string>, late array<boolean>, "
-                 "invalid array<boolean>, copies array<bigint>")
-QUALITY_OUTPUT = ("ticker string, year int, file_name string, rows bigint, repeated bigint, "
-                  "late bigint, corrections bigint, invalid bigint, first_loaded string")
+#: Volumes are compared as whole numbers, so NULL needs a value of its own.
+NO_VOLUME = -2 ** 63
+_DELIVERED = pa.schema([("day", pa.int32()), ("loaded_at", pa.timestamp("us")), ("volume", pa.int64()),
+                        *((c, pa.float64()) for c in _PRICES), ("exchange", pa.string()), ("file_name", pa.string()),
+                        ("late", pa.bool_()), ("invalid", pa.bool_()), ("copies", pa.int64())])
+QUALITY_OUTPUT = ("ticker string, file_name string, rows bigint, repeated bigint, "
+                  "late bigint, corrections bigint, invalid bigint, first_loaded timestamp_ntz")
+
+
+def _shared_days(rows: dict[str, np.ndarray]) -> np.ndarray:
+    """Where the rows are whose day has others too."""
+    _, which, n = np.unique(rows["day"], return_inverse=True, return_counts=True)
+    return np.flatnonzero(n[which] > 1)
+
+
+def _bits(rows: dict[str, np.ndarray], at: np.ndarray) -> list[tuple]:
+    """The prices of some rows in a form in which NULL equals NULL."""
+    return list(zip(*((rows[c][at] + 0.0).view(np.int64).tolist() for c in _PRICES), strict=True))
+
+
+def _counted(rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Each distinct row of each file once, with its number of copies."""
+    at = _shared_days(rows)
+    if not len(at):
+        return rows
+    known: dict[tuple, int] = {}
+    copies, keep = rows["copies"].copy(), np.ones(len(rows["day"]), bool)
+    fields = [rows[c][at].tolist() for c in ("day", "loaded_at", "volume", "exchange", "file_name")]
+    for i, *row in zip(at.tolist(), *fields, _bits(rows, at), strict=True):
+        first = known.setdefault(tuple(row), i)
+        if first != i:
+            copies[first] += copies[i]
+            keep[i] = False
+    return {name: values[keep] for name, values in (rows | {"copies": copies}).items()}
+
+
+def _repeats_and_corrections(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Copies of each row beyond the first, which is in the least file name, and
+    whether an earlier load of its day had other prices."""
+    repeated, corrected = rows["copies"] - 1, np.zeros(len(rows["day"]), bool)
+    at = _shared_days(rows)
+    at = at[np.lexsort([pd.factorize(rows["file_name"][at], sort=True)[0], rows["loaded_at"][at], rows["day"][at]])]
+    seen, earlier, now, last = set(), set(), set(), (None, None)
+    fields = [rows[c][at].tolist() for c in ("day", "loaded_at", "volume", "exchange")]
+    for i, day, loaded, volume, exchange, prices in zip(at.tolist(), *fields, _bits(rows, at), strict=True):
+        if day != last[0]:
+            seen, earlier, now = set(), set(), set()
+        elif loaded != last[1]:
+            earlier, now = earlier | now, set()
+        last = day, loaded
+        corrected[i] = len(earlier) > 1 or (len(earlier) == 1 and prices not in earlier)
+        now.add(prices)
+        row = loaded, volume, exchange, prices
+        repeated[i] += row in seen
+        seen.add(row)
+    return repeated, corrected
 
 
 def bar_quality_state(key, pdfs, state):
-    """State: every distinct delivered row of one ticker and year, by file, with
-    its copy count.  Emits, per file that delivered rows of the group, the rows,
+    """State: every distinct delivered row of one ticker, by file, with
+    its copy count.  Emits, per file that delivered rows of the ticker, the rows,
     repeats (copies beyond the first, which is in the least file name), late
     rows, corrections (an earlier load of the same day with other prices exists)
     and invalid rows it contributed."""
-    ticker, year = key
-    seen: dict[tuple[str, str], list] = {}
-    if state.exists:
-        h, day, f, ld, ph, late, inv, cnt = state.get
-        for i in range(len(h)):
-            seen[h[i], f[i]] = [day[i], f[i], ld[i], ph[i], bool(late[i]), bool(inv[i]), int(cnt[i])]
-    fields = ["row_hash", "day", "file_name", "loaded", "price_hash", "late", "invalid"]
+    rows = _stored(state, _DELIVERED)
     for chunk in pdfs:
-        if not len(chunk):
-            continue
-        # copies of one row collapse to a count per chunk before the loop
-        for r in chunk.groupby(fields, sort=False).size().reset_index(name="n").itertuples(index=False):
-            if (r.row_hash, r.file_name) in seen:
-                seen[r.row_hash, r.file_name][6] += int(r.n)
-            else:
-                seen[r.row_hash, r.file_name] = [r.day, r.file_name, r.loaded, r.price_hash, bool(r.late),
-                                                bool(r.invalid), int(r.n)]
-    keys = sorted(seen)
-    state.update(([row_hash for row_hash, _ in keys], *[[seen[k][i] for k in keys] for i in range(7)]))
-    repeated = {k: seen[k][6] - (i == 0 or keys[i - 1][0] != k[0]) for i, k in enumerate(keys)}
-    by_day: dict[str, list] = {}
-    for k, entry in seen.items():
-        by_day.setdefault(entry[0], []).append([*entry, repeated[k]])
-    per_file: dict[str, list] = {}
-    for entries in by_day.values():
-        for _, f, loaded, ph, late, inv, cnt, again in entries:
-            corrected = any(o[2] < loaded and o[3] != ph for o in entries)
-            acc = per_file.setdefault(f, [0, 0, 0, 0, 0, loaded])
-            acc[0] += cnt
-            acc[1] += again
-            acc[2] += cnt if late else 0
-            acc[3] += cnt if corrected else 0
-            acc[4] += cnt if inv else 0
-            acc[5] = min(acc[5], loaded)
-    files = sorted(per_file)
+        if len(chunk):
+            rows = _counted(_joined(chunk.assign(copies=1), rows))
+    _store(state, rows, _DELIVERED)
+    repeated, corrected = _repeats_and_corrections(rows)
+    which, files = pd.factorize(rows["file_name"])
+    copies, first = rows["copies"], np.full(len(files), np.iinfo(np.int64).max)
+    np.minimum.at(first, which, rows["loaded_at"].astype("datetime64[us]").astype(np.int64))
+
+    def total(values: np.ndarray) -> np.ndarray:
+        return np.bincount(which, values, len(files)).astype(np.int64)
+
     yield pd.DataFrame({
-        "ticker": [ticker] * len(files), "year": [year] * len(files), "file_name": files,
-        "rows": [per_file[f][0] for f in files], "repeated": [per_file[f][1] for f in files],
-        "late": [per_file[f][2] for f in files], "corrections": [per_file[f][3] for f in files],
-        "invalid": [per_file[f][4] for f in files], "first_loaded": [per_file[f][5] for f in files],
-    })
+        "ticker": [key[0]] * len(files), "file_name": files,
+        "rows": total(copies), "repeated": total(repeated), "late": total(copies * rows["late"]),
+        "corrections": total(copies * corrected), "invalid": total(copies * rows["invalid"]),
+        "first_loaded": first.astype("datetime64[us]")})
 
 
 # ---------------------------------------------------------------------------
 # Recursive daily indicators per ticker
 # ---------------------------------------------------------------------------
 
-INDICATOR_STATE = ("dates array<string>, versions array<string>, valid array<boolean>, "
-                   "open array<double>, high array<double>, low array<double>, "
-                   "x array<double>, volume array<double>, "
-                   "gain_num array<double>, loss_num array<double>, den array<double>, "
-                   "emitted array<boolean>")
-INDICATOR_OUTPUT = ("date string, ticker string, rsi double, garman_klass_vol double, "
+_SMOOTHED = pa.schema([*_BARS, ("gain", pa.float64()), ("loss", pa.float64()), ("emitted", pa.bool_()), ("new", pa.bool_())])
+INDICATOR_OUTPUT = ("day int, ticker string, rsi double, garman_klass_vol double, "
                     "bb_low double, bb_mid double, bb_high double, dollar_volume double, "
                     "deleted boolean")
-_GK = 2 * math.log(2) - 1
+_GK = 2 * np.log(2) - 1
 
 
-def _num(v) -> float:
-    return float("nan") if v is None else float(v)
+def _log_ratio(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """ln(a / b) of positive numbers, otherwise NaN."""
+    positive = (a > 0) & (b > 0)
+    return np.log(np.where(positive, a, np.nan) / np.where(positive, b, np.nan))
+
+
+def _smoothed(values: np.ndarray, before: float) -> list[float]:
+    """Exponentially weighted sums that go on from the sum ``before``."""
+    keep = 1.0 - 1.0 / RSI_LENGTH
+    return list(accumulate(values.tolist(), lambda total, value: value + keep * total, initial=before))[1:]
 
 
 def daily_indicator_state(key, pdfs, state):
@@ -184,63 +209,36 @@ def daily_indicator_state(key, pdfs, state):
     restarts it at its own date, and every row from there on is emitted
     again.  A date whose current delivery is invalid is emitted as deleted.
     """
-    (ticker,) = key
-    names = ["versions", "valid", "open", "high", "low", "x", "volume",
-             "gain_num", "loss_num", "den", "emitted"]
-    book: dict[str, list] = {}
-    if state.exists:
-        st = state.get
-        for i, d in enumerate(st[0]):
-            book[d] = [st[k + 1][i] for k in range(len(names))]
-    first_changed = None
-    for r in _distinct_rows(pdfs):
-        old = book.get(r.day)
-        key = order_key(r)
-        if old is None or key > old[0]:
-            emitted = bool(old[10]) if old is not None else False
-            book[r.day] = [key, bool(r.valid), _num(r.open), _num(r.high), _num(r.low),
-                           _num(r.adj_close), _num(r.volume), None, None, None, emitted]
-            if first_changed is None or r.day < first_changed:
-                first_changed = r.day
-    days = sorted(book)
-    out = []
-    if first_changed is not None:
-        valid_days = [d for d in days if book[d][1]]
-        start = next((i for i, d in enumerate(valid_days) if d >= first_changed), len(valid_days))
-        b = 1.0 - 1.0 / RSI_LENGTH
-        if start > 0:
-            prev = book[valid_days[start - 1]]
-            g, lo, den = prev[7], prev[8], prev[9]
-        else:
-            g = lo = den = 0.0
-        level = np.log1p(np.array([book[d][5] for d in valid_days], dtype="float64"))
-        for i in range(start, len(valid_days)):
-            e = book[valid_days[i]]
-            if i > 0:
-                diff = e[5] - book[valid_days[i - 1]][5]
-                g = max(diff, 0.0) + b * g
-                lo = max(-diff, 0.0) + b * lo
-                den = 1.0 + b * den
-            e[7], e[8], e[9], e[10] = g, lo, den, True
-            rsi = None
-            if i >= RSI_LENGTH and (g + lo) > 0:
-                rsi = 100.0 * (g / den) / ((g + lo) / den)
-            bands = (None, None, None)
-            if i + 1 >= BB_LENGTH:
-                window = level[i + 1 - BB_LENGTH:i + 1]
-                mid, sd = float(window.mean()), float(window.std(ddof=0))
-                bands = (mid - BB_WIDTH * sd, mid, mid + BB_WIDTH * sd)
-            hl = math.log(e[3] / e[4]) if e[3] > 0 and e[4] > 0 else float("nan")
-            co = math.log(e[5] / e[2]) if e[5] > 0 and e[2] > 0 else float("nan")
-            gk = hl * hl / 2 - _GK * co * co
-            dv = e[5] * e[6] / 1e6
-            out.append((valid_days[i], ticker, rsi, None if math.isnan(gk) else gk, *bands,
-                        None if math.isnan(dv) else dv, False))
-        for d in days:
-            e = book[d]
-            if not e[1] and d >= first_changed and e[10]:
-                out.append((d, ticker, None, None, None, None, None, None, True))
-                e[10] = False
-    state.update((days, *[[book[d][k] for d in days] for k in range(len(names))]))
-    yield pd.DataFrame(out, columns=["date", "ticker", "rsi", "garman_klass_vol", "bb_low",
-                                     "bb_mid", "bb_high", "dollar_volume", "deleted"])
+    known = _stored(state, _SMOOTHED)
+    rows = _current((chunk.assign(gain=np.nan, loss=np.nan, emitted=False, new=True) for chunk in pdfs), known)
+    if not rows["new"].any():
+        return
+    changed = rows["day"][rows["new"]].min()
+    rows["emitted"] = np.isin(rows["day"], known["day"][known["emitted"]])
+    valid = np.flatnonzero(rows["valid"])
+    start = int(np.searchsorted(rows["day"][valid], changed))
+    again, x = valid[start:], rows["adj_close"][valid]
+    before = valid[start - 1] if start else None
+    change = np.diff(x[start - 1:]) if start else np.diff(x, prepend=x[:1])
+    for name, part in (("gain", change), ("loss", -change)):
+        rows[name][again] = _smoothed(np.maximum(part, 0.0), float(rows[name][before]) if start else 0.0)
+    total = rows["gain"][again] + rows["loss"][again]
+    known_rsi = (np.arange(start, len(valid)) >= RSI_LENGTH) & (total > 0)
+    bands = np.full((2, len(again)), np.nan)
+    level = np.log1p(x[max(start + 1 - BB_LENGTH, 0):])
+    if len(again) and len(level) >= BB_LENGTH:
+        windows = sliding_window_view(level, BB_LENGTH)
+        bands[:, len(again) - len(windows):] = windows.mean(axis=1), windows.std(axis=1)
+    price = {c: rows[c][again] for c in [*_PRICES, "volume"]}
+    gone = np.flatnonzero(~rows["valid"] & rows["emitted"] & (rows["day"] >= changed))
+    rows["emitted"][again], rows["emitted"][gone], rows["new"][:] = True, False, False
+    _store(state, rows, _SMOOTHED)
+    yield pd.DataFrame({
+        "day": rows["day"][again], "ticker": key[0],
+        "rsi": 100.0 * rows["gain"][again] / np.where(known_rsi, total, np.nan),
+        "garman_klass_vol": _log_ratio(price["high"], price["low"]) ** 2 / 2 - _GK * _log_ratio(price["adj_close"], price["open"]) ** 2,
+        "bb_low": bands[0] - BB_WIDTH * bands[1], "bb_mid": bands[0], "bb_high": bands[0] + BB_WIDTH * bands[1],
+        "dollar_volume": price["adj_close"] * price["volume"] / 1e6, "deleted": False})
+    if len(gone):
+        empty = dict.fromkeys(["rsi", "garman_klass_vol", "bb_low", "bb_mid", "bb_high", "dollar_volume"], np.nan)
+        yield pd.DataFrame({"day": rows["day"][gone], "ticker": key[0], **empty, "deleted": True})
