@@ -149,7 +149,7 @@ def made_up_bars(spark, folder: str) -> None:
     spark.createDataFrame([*rows, rows[-1]], BARS_SCHEMA).coalesce(1).write.parquet(folder)
 
 
-@pytest.mark.parametrize("job", ["stream_bar_quality_counts", "stream_daily_indicators"])
+@pytest.mark.parametrize("job", ["stream_bar_quality_counts", "stream_daily_indicators", "stream_monthly_dollar_volume"])
 def test_a_ticker_is_one_key_of_the_state(spark, scratch_dir, job):
     inbox, out = f"{tempfile.mkdtemp(dir=scratch_dir)}/bars", tempfile.mkdtemp(dir=scratch_dir)
     made_up_bars(spark, inbox)
