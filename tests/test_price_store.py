@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
+import tempfile
 
 import pytest
 
 from helpers import assert_frames_match, duck, tables
 from tickframe.plans import prices as pp
+from tickframe.session import store_root
 from tickframe.sources import store
 from tickframe.sources.tables import BARS_SCHEMA, read_bars
 
@@ -63,3 +66,12 @@ def test_last_session_skips_days_without_a_valid_bar(spark):
     bars = spark.createDataFrame([(day, "AAA", 1.0, 2.0, 1.0, close, close, 5, "X", "f.csv", dt.datetime(2024, 3, 5))
                                   for day, close in rows], BARS_SCHEMA)
     assert pp.last_session(bars) == dt.date(2024, 1, 5)
+
+
+def test_load_keeps_resolved_bars_in_columns(spark, scratch_dir):
+    before = set(glob.glob(f"{store_root(spark).removeprefix('file:')}/resolved_bars-*"))
+    bar = (dt.date(2024, 1, 2), "AA", *[1.0] * 5, 7, "X", "a.csv", dt.datetime(2024, 1, 3))
+    report = pp.run_price_load(spark, spark.createDataFrame([bar, bar], BARS_SCHEMA), tempfile.mkdtemp(dir=scratch_dir))
+    assert (report.rows_read, report.repeated_rows, report.stored_keys) == (2, 1, 1)
+    (new,) = set(glob.glob(f"{store_root(spark).removeprefix('file:')}/resolved_bars-*")) - before
+    assert spark.read.parquet(new).count() == 1

@@ -158,9 +158,13 @@ def run_price_load(spark: SparkSession, raw: DataFrame, target: str | None = Non
     table partitioned by year (a new version replaces the previous one) and
     the quarantine table, and report counts, which are stored beside them."""
     target = target or store_root(spark)
-    # One resolution pass feeds both tables and the report; it is
-    # checkpointed so the three consumers never re-read the raw bars.
-    current = cut(bars_src.current_bars_with_stats(raw))
+    # One resolution pass feeds both tables and the report; it is stored
+    # so the three consumers never re-read the raw bars. Parquet takes a
+    # fraction of a checkpoint's space, and each consumer reads only its columns.
+    resolved = bars_src.current_bars_with_stats(raw)
+    path = run_folder(spark, "resolved_bars")
+    resolved.write.parquet(path)
+    current = spark.read.schema(resolved.schema).parquet(path)
     good, bad = bars_src.split_current(current)
     prices_path = store.replace_table(price_table_layout(good), f"{target}/{PRICE_TABLE}", ["year"])
     quarantine_path = store.replace_table(bad, f"{target}/{QUARANTINE_TABLE}")
