@@ -68,6 +68,14 @@ def test_last_session_skips_days_without_a_valid_bar(spark):
     assert pp.last_session(bars) == dt.date(2024, 1, 5)
 
 
+def test_close_matrix_deals_narrow_rows(spark):
+    rows = [(dt.date(2024, 1, d), t, float(d)) for d in (1, 2) for t in ("AA", "BB") if (d, t) != (2, "BB")]
+    wide = pp.close_matrix(spark.createDataFrame(rows, "date date, ticker string, adj_close double"))
+    assert sorted(map(tuple, wide.collect())) == [(dt.date(2024, 1, 1), 1.0, 1.0), (dt.date(2024, 1, 2), 2.0, None)]
+    plan = wide._jdf.queryExecution().sparkPlan().toString() + wide._jdf.queryExecution().executedPlan().toString()
+    assert plan.rfind("pivotfirst") < plan.rfind("Exchange")
+
+
 def test_load_keeps_resolved_bars_in_columns(spark, scratch_dir):
     before = set(glob.glob(f"{store_root(spark).removeprefix('file:')}/resolved_bars-*"))
     bar = (dt.date(2024, 1, 2), "AA", *[1.0] * 5, 7, "X", "a.csv", dt.datetime(2024, 1, 3))

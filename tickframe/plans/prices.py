@@ -307,7 +307,9 @@ def close_matrix(prices_df: DataFrame) -> DataFrame:
     """Wide matrix of adjusted closes: one row per session, one column per
     ticker.  Only for display and export; every job keeps the long form."""
     tickers = sorted(row.ticker for row in prices_df.select("ticker").distinct().collect())  # the column names
-    return prices_df.groupBy("date").pivot("ticker", tickers).agg(F.first("adj_close"))
+    # Dealt by date while the rows are still narrow: a task then holds the wide rows of its own dates only.
+    rows = prices_df.select("date", "ticker", "adj_close").repartition("date")
+    return rows.groupBy("date").pivot("ticker", tickers).agg(F.first("adj_close"))
 
 
 def one_year_return(prices_df: DataFrame, as_of: dt.date | None = None,
