@@ -67,6 +67,16 @@ def test_every_frequent_phrase_is_counted_over_all_shards(spark):
         assert {(r.words, r.phrase, r.n) for r in frequent_phrases(docs, 3, 10, shards).collect()} == want
 
 
+def test_phrases_of_words_that_become_frequent_late(spark):
+    # Made-up rows: dealt to four shards in turn, so only the last shard has the phrases of three
+    # words. By then the many pairs of the others have filled nearly all of the few slots.
+    pairs = " ".join(f"{a} {b}." for a in "abcdefghijklmnop" for b in "abcdefghijklmnop") * 3
+    late = " ".join(f"{k}x {k}y {k}z." for k in range(8)) * 12
+    docs = spark.createDataFrame([(text, "en") for text in (pairs, pairs, pairs, late)], "text string, lang string").coalesce(1)
+    found = {(r.phrase, r.n) for r in frequent_phrases(docs, 3, 10, 4, 150).where("words = 3").collect()}
+    assert found == {(f"{k}x {k}y {k}z", 12) for k in range(8)}
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = [(text, "en") for _, text in ODD_TEXTS]
     assert sorted(map(tuple, collocations(odd_docs, min_count=2).collect())) == strongest(rows, 2, 3, 2, 50, 2000)

@@ -92,7 +92,8 @@ def phrases(langs: np.ndarray, data: np.ndarray, offsets: np.ndarray, longest: i
         hashes = xxh64(data, first, last, 42).view(np.int64)
         yield length, first, last, n, hashes, latest[sample]
         since, ids = np.full(len(ends) + 1, NEVER, np.uint8), np.zeros(len(ends) + 1, np.int64)
-        since[at], ids[at] = reached[length][hashes % len(reached[length])][which], which
+        # A slot may have been filled by another phrase, before this one took part.
+        since[at], ids[at] = np.maximum(reached[length][hashes % len(reached[length])][which], latest), which
         later = np.maximum(since[:-1], since[1:])
         at = np.flatnonzero((later != NEVER) & (data[ends] == 32))
         key, latest = ids[at] * len(distinct) + ids[at + 1], later[at].astype(np.int16)
