@@ -12,10 +12,10 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from tests.llm.conftest import ODD_TEXTS
-from tickframe.llm import arrays
+from tickframe.llm import arrays, quality
 from tickframe.llm.decontamination import MASKS, WINDOW, contaminated
 from tickframe.llm.packing import best_fit, pack_documents, packed_documents, whole_sequences
-from tickframe.llm.quality import KneserNey, quality_rules
+from tickframe.llm.quality import count_grams, kneser_ney, quality_rules
 from tickframe.llm.toxicity import score, toxic_sentences, train
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -135,20 +135,65 @@ def test_base_rules_equal_their_definitions(spark):
         assert row.base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
 
 
+def padded_grams(text: bytes, order: int) -> list[bytes]:
+    text = b"\xff" * (order - 1) + text
+    return [text[k:k + order] for k in range(len(text) - order + 1)]
+
+
+def chance(levels: list[Counter], gram: bytes) -> float:
+    """Modified Kneser-Ney probability of the last byte, straight from its definition."""
+    if not gram:
+        return 1 / 256
+    level = levels[len(gram) - 1]
+    n = [max(1, sum(c == x for c in level.values())) for x in (1, 2, 3, 4)]
+    y = n[0] / (n[0] + 2 * n[1])
+
+    def discount(count: int) -> float:
+        k = min(count, 3)
+        return min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.05), 0.95 * count)
+
+    after = {g: c for g, c in level.items() if g[:-1] == gram[:-1]}
+    lower = chance(levels, gram[1:])
+    if not after:
+        return lower
+    own = after[gram] - discount(after[gram]) if gram in after else 0.0
+    return (own + sum(map(discount, after.values())) * lower) / sum(after.values())
+
+
 def test_language_model_sums_to_one_and_noise_leaves_the_band(spark, no_docs):
     rng = random.Random(8)
     rows = [(k, prose(rng, 60), "en") for k in range(150)]
     rows += [(900, "".join(rng.choice("qxzjkvwq  ") for _ in range(400)), "en")]
     got = {r.doc_id: r for r in quality_rules(spark.createDataFrame(rows, f"{TEXT}, lang string"), most_repeated=100).collect()}
     assert not got[900].kept and sum(got[k].kept for k in range(150)) >= 149
-    grams = np.unique(np.array([rng.randrange(1 << 24) & 0x0C30C3 for _ in range(400)], np.uint32))
-    model = KneserNey(grams, np.array([rng.randint(1, 9) for _ in grams]))
-    for context in (int(grams[0]) >> 6, int(grams[5]) >> 6, 12345):
-        every = (np.uint32(context) << np.uint32(6)) | np.arange(64, dtype=np.uint32)
-        assert abs(np.exp(model._log(every, 4)).sum() - 1) < 1e-6
+    texts = ["Ab aB é1 é2", "ab ab\tAB è1", "a", "", "Ab aB é1 é2 #|"]
+    levels = [Counter(k for t in texts for k in padded_grams(t.encode(), 5))]
+    for _ in range(4):
+        levels.insert(0, Counter(gram[1:] for gram in levels[0]))
+    got = {r.gram.to_bytes(5, "big"): r for r in kneser_ney(count_grams(spark.createDataFrame([(t,) for t in texts], "text string"))).collect()}
+    assert {gram: r["count"] for gram, r in got.items()} == levels[-1]
+    for gram, row in got.items():
+        every = [chance(levels, gram[:-1] + bytes([k])) for k in range(256)]
+        assert abs(sum(every) - 1) < 1e-6 and abs(np.exp(row.log) - every[gram[-1]]) < 1e-9
     assert quality_rules(no_docs).count() == 0
 
 
+def test_perplexity_does_not_depend_on_which_ngrams_the_tasks_hold(spark, monkeypatch):
+    rng = random.Random(9)
+    rows = [(k % 30, prose(rng, k, "Été ÉTÉ 12 21 <a> |a| the old mill"), "en") for k in range(40)] + [(None, None, None), (3, " \n x  ", "en")]
+    docs = spark.createDataFrame(rows, f"{TEXT}, lang string").coalesce(2)
+    results = []
+    for most in (1 << 18, 60, 0):
+        monkeypatch.setattr(quality.commonest, "__defaults__", (most,))
+        found = quality_rules(docs).select("doc_id", "n_words", "log_perplexity", "error", "kept").collect()
+        results.append(sorted(found, key=lambda r: (r.doc_id is None, r.doc_id, r.n_words)))
+    for one, *others in zip(*results, strict=True):
+        assert (one.log_perplexity is None) == (one.n_words == 0)
+        for other in others:
+            assert (one.doc_id, one.n_words, one.kept) == (other.doc_id, other.n_words, other.kept)
+            np.testing.assert_allclose(np.array(one[2:4], float), np.array(other[2:4], float), rtol=1e-6, atol=1e-6)
+
+
 def test_every_overlap_with_a_fifth_of_its_words_changed_shares_a_seed():
     """Bits stand for changed words. Of all stretches without a common seed, keep the
     fewest changes for each last window, and lengthen them word by word."""

@@ -1,132 +1,142 @@
 """Quality rules: repetition and length rules, and perplexity bands by language.
 
-A character n-gram model with modified Kneser-Ney smoothing is counted over all
-documents by Spark and kept as sorted arrays of n-gram codes. Characters fall into
-64 classes (letters, digits, white space, marks, folded non-ASCII bytes), so a code
-has 6 bits a character and the model cannot outgrow 64**order entries. A document
-whose perplexity lies far above or below that of its language is rejected: noise
-and markup lie above, word lists and endless repetition below.
+An n-gram model with modified Kneser-Ney smoothing is counted by Spark over the bytes
+of all documents, as they are, and stays a table that grows with them. Only its
+commonest n-grams are sent to the tasks; a join finds the others. Perplexity is taken
+per word. A document whose perplexity lies far above or below that of its language is
+rejected: noise and markup lie above, tables and endless repetition below.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.llm import arrays
 from tickframe.llm.tables import by_slices, documents, keyed_text, stored
 
-ORDER = 4
-BITS = 6
-#: Classes: 0-25 letters, 26 capitals, 27 digits, 28 white space, 29 markup symbols,
-#: 30 . and , 31 other ASCII marks, 32-63 non-ASCII bytes folded by their low five bits.
-CLASSES = np.full(256, 31, np.uint32)
-CLASSES[97:123] = np.arange(26)
-CLASSES[65:91], CLASSES[48:58], CLASSES[[32, 9, 10, 13]], CLASSES[list(b"#*$%&|<>")], CLASSES[[44, 46]] = 26, 27, 28, 29, 30
-CLASSES[128:] = 32 + (np.arange(128) & 31)
+ORDER = 5
+BITS = 8
+#: Stands before the first byte of a text; no UTF-8 text holds this byte.
+START = 0xFF
+#: At most so many of the commonest n-grams are sent to every task.
+COMMON = 1 << 18
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 FEATURES = ("doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-            "n_repeat_words long, log_perplexity double, error double")
+            "n_repeat_words long, cost double, squares double, rare array<struct<word: int, known: double, gram: long>>")
 
 
-def _grams(data: np.ndarray, order: int) -> np.ndarray:
-    """Code of the ``order`` characters that end at each byte from ``order - 1`` on."""
-    classes = CLASSES[data]
-    codes = np.zeros(max(len(data) - order + 1, 0), np.uint32)
-    for k in range(order):
-        codes = (codes << np.uint32(BITS)) | classes[k:k + len(codes)]
-    return codes
-
-
-def _inside(offsets: np.ndarray, order: int) -> np.ndarray:
-    """Which n-grams, by their start, stay within one row."""
-    n = max(int(offsets[-1]) - order + 1, 0)
-    across = np.zeros(n + order, bool)
+def _grams(data: np.ndarray, offsets: np.ndarray, order: int = ORDER) -> np.ndarray:
+    """For each byte, the code of the ``order`` bytes of its text that end with it."""
+    codes = data.astype(np.int64)
     for k in range(1, order):
-        across[np.maximum(offsets[1:-1] - k, 0)] = True
-    return ~across[:n]
+        before = np.full(len(data), START, np.int64)
+        before[k:] = data[:-k]
+        first = (offsets[:-1, None] + np.arange(k)).ravel()
+        before[first[first < len(data)]] = START
+        codes |= before << (BITS * k)
+    return codes
 
 
 def count_grams(docs: DataFrame, order: int = ORDER) -> DataFrame:
-    """How often each n-gram occurs in all texts: gram, count. Every task adds up its own first."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
-
-        def add(batch: pa.RecordBatch) -> None:
-            nonlocal grams, counts
-            data, offsets = arrays.utf8(batch.column("text"))
-            new, n = np.unique(_grams(data, order)[_inside(offsets, order)], return_counts=True)
-            grams, place = np.unique(np.concatenate([grams, new]), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([counts, n]), len(grams)).astype(np.int64)
-
-        for _ in by_slices(add, 8 << 20)(batches):
-            pass
-        yield pa.record_batch([pa.array(grams.astype(np.int64)), pa.array(counts)], ["gram", "count"])
-
-    return docs.select("text").mapInArrow(count, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
-
-
-class KneserNey:
-    """Interpolated modified Kneser-Ney probabilities, in one pair of sorted arrays
-    (codes and log-probabilities) and one of back-off weights for each order."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int = ORDER):
-        self.order = order
-        tables = [(grams.astype(np.uint32), counts.astype(float))]
-        for k in range(order - 1, 0, -1):  # lower orders count the characters seen before an n-gram
-            suffix, kinds = np.unique(tables[0][0] & np.uint32((1 << BITS * k) - 1), return_counts=True)
-            tables.insert(0, (suffix, kinds.astype(float)))
-        self.grams, self.logs, self.contexts, self.backoffs = [], [], [], []
-        lower = np.full(1 << BITS, 2.0 ** -BITS)  # below the single characters: all alike
-        for k, (codes, numbers) in enumerate(tables, 1):
-            n1, n2, n3, n4 = (max(1, int((numbers == x).sum())) for x in (1, 2, 3, 4))
-            y = n1 / (n1 + 2 * n2)
-            discounts = np.array([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3])
-            discount = np.clip(discounts, 0.05, None)[np.minimum(numbers, 3).astype(int)] if len(codes) else numbers
-            discount = np.minimum(discount, numbers * 0.95)
-            contexts, place = np.unique(codes >> np.uint32(BITS), return_inverse=True)
-            total = np.bincount(place, numbers, len(contexts))
-            backoff = np.bincount(place, discount, len(contexts)) / np.maximum(total, 1)
-            below = lower[codes] if k == 1 else np.exp(self._log(codes & np.uint32((1 << BITS * (k - 1)) - 1), k - 1))
-            self.grams.append(codes)
-            self.logs.append(np.log((numbers - discount) / total[place] + backoff[place] * below))
-            self.contexts.append(contexts)
-            self.backoffs.append(np.log(backoff))
-
-    def _log(self, codes: np.ndarray, order: int) -> np.ndarray:
-        """Log-probability of the last character of each n-gram after those before it."""
-        if order == 0:
-            return np.full(len(codes), -BITS * np.log(2))
-        grams, contexts = self.grams[order - 1], self.contexts[order - 1]
-        if not len(grams):
-            return self._log(codes, 0)
-        at = np.minimum(np.searchsorted(grams, codes), len(grams) - 1)
-        out, unseen = self.logs[order - 1][at], np.flatnonzero(grams[at] != codes)
-        if len(unseen):
-            rest = codes[unseen]
-            context = rest >> np.uint32(BITS)
-            at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
-            weight = np.where(contexts[at] == context, self.backoffs[order - 1][at], 0.0)
-            out[unseen] = weight + self._log(rest & np.uint32((1 << BITS * (order - 1)) - 1), order - 1)
-        return out
-
-    def log_perplexity(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Mean negative log-probability of each row's characters and its standard
-        error (NaN below ``order`` bytes)."""
-        inside = np.flatnonzero(_inside(offsets, self.order))
-        codes, place = np.unique(_grams(data, self.order)[inside], return_inverse=True)
-        rows = np.searchsorted(offsets, inside, side="right") - 1
-        each, rows_in = self._log(codes, self.order), len(offsets) - 1
-        with np.errstate(invalid="ignore", divide="ignore"):
-            n = np.bincount(rows, minlength=rows_in).astype(float)
-            mean = -np.bincount(rows, each[place], rows_in) / n
-            spread = np.bincount(rows, (each ** 2)[place], rows_in) / n - mean ** 2
-            return mean, np.sqrt(np.maximum(spread, 0) / n)
+    """How often each n-gram occurs in all texts: gram, count. Every task adds up stretches of its own first."""
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = pa.array(_grams(*arrays.utf8(batch.column("text")), order)).value_counts()
+        return pa.record_batch([found.field("values"), found.field("counts")], ["gram", "count"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_slices(lambda part: part, 16 << 20)(batches):
+            parts = pa.Table.from_batches(by_slices(count, 2 << 20)([batch]))
+            yield from parts.group_by("gram").aggregate([("count", "sum")]).rename_columns(["gram", "count"]).to_batches()
+
+    return docs.select("text").mapInArrow(add_up, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
+
+
+def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
+    """Log-probability of the last byte of each counted n-gram after those before it
+    (interpolated, modified Kneser-Ney): gram, count, log."""
+    levels = [counts]
+    for k in range(order - 1, 0, -1):  # lower orders count the bytes seen before an n-gram
+        suffix = F.col("gram").bitwiseAND(F.lit((1 << BITS * k) - 1))
+        levels.insert(0, levels[0].groupBy(suffix.alias("gram")).agg(F.count("*").alias("count")))
+    rare = reduce(DataFrame.unionAll, [level.select(F.lit(k).alias("k"), "count") for k, level in enumerate(levels, 1)])
+    numbers = {row.k: row for row in rare.groupBy("k").agg(
+        *(F.count_if(F.col("count") == x).alias(f"n{x}") for x in (1, 2, 3, 4))).collect()}
+    below = None
+    for k, level in enumerate(levels, 1):
+        n1, n2, n3, n4 = (max(1, x) for x in numbers[k][1:]) if k in numbers else (1, 1, 1, 1)
+        y = n1 / (n1 + 2 * n2)
+        discounts = [max(x, 0.05) for x in (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)]
+        discount = F.when(F.col("count") == 1, discounts[0]).when(F.col("count") == 2, discounts[1]).otherwise(discounts[2])
+        context = Window.partitionBy(F.shiftright("gram", BITS))
+        level = level.withColumn("discount", F.least(discount, 0.95 * F.col("count"))).select(
+            "gram", "count", "discount", F.sum("count").over(context).alias("total"), F.sum("discount").over(context).alias("left"))
+        if below is None:
+            level = level.withColumn("lower", F.lit(2.0 ** -BITS))
+        else:
+            level = level.join(below, F.col("gram").bitwiseAND(F.lit((1 << BITS * (k - 1)) - 1)) == F.col("suffix"))
+        chance = (F.col("count") - F.col("discount") + F.col("left") * F.col("lower")) / F.col("total")
+        below = level.select(F.col("gram").alias("suffix"), chance.alias("lower"), "count")
+        if k < order:
+            below = below.drop("count")
+    return below.select(F.col("suffix").alias("gram"), "count", F.log("lower").alias("log"))
+
+
+def commonest(model: DataFrame, most: int = COMMON) -> tuple[pa.Array, np.ndarray]:
+    """Codes and log-probabilities of the commonest n-grams, ``most`` at most."""
+    size = F.length(F.bin("count"))
+    kept, least = 0, 65
+    for row in sorted(model.groupBy(size.alias("size")).agg(F.count("*").alias("n")).collect(), reverse=True):
+        kept += row.n
+        if kept > most:
+            break
+        least = row.size
+    rows = model.where(size >= least).select("gram", "log").toArrow()
+    return rows.column("gram").combine_chunks(), rows.column("log").to_numpy()
+
+
+def word_costs(data: np.ndarray, offsets: np.ndarray, grams: pa.Array, logs: np.ndarray) -> list[pa.Array]:
+    """Negative log-probability of each row's words, each with the white space after
+    it: sum and sum of squares over the words whose n-grams are all in ``grams``, and
+    of the other words each n-gram that is not, with what the rest of the word costs."""
+    n, (starts, _, rows) = len(offsets) - 1, arrays.words(data, offsets)
+    stops = np.minimum(np.append(starts[1:], len(data)), offsets[rows + 1]) if len(starts) else starts
+    codes = _grams(data, offsets)
+    place = pc.fill_null(pc.index_in(pa.array(codes), value_set=grams), -1).to_numpy()
+    each = -np.append(logs, 0.0)[place]
+    costs = np.add.reduceat(np.append(each, 0.0), np.column_stack([starts, stops]).ravel())[::2] if len(starts) else np.zeros(0)
+    missing = np.flatnonzero(place < 0)
+    word = np.searchsorted(starts, missing, side="right") - 1
+    inside = (word >= 0) & (missing < np.append(stops, 0)[word])
+    missing, word = missing[inside], word[inside]
+    whole = np.ones(len(starts), bool)
+    whole[word] = False
+    ends = np.searchsorted(missing, offsets).astype(np.int32)
+    first = np.searchsorted(rows, np.arange(n))
+    rare = pa.StructArray.from_arrays([pa.array((word - first[rows[word]]).astype(np.int32)), pa.array(costs[word]),
+                                       pa.array(codes[missing])], ["word", "known", "gram"])
+    return [*(pa.array(np.bincount(rows[whole], costs[whole] ** power, n).astype(float)) for power in (1, 2)),
+            pa.ListArray.from_arrays(pa.array(ends), rare)]
+
+
+def with_perplexity(measured: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the log-perplexity per word and its standard error (NULL without words),
+    after looking up the n-grams that the tasks did not have."""
+    words = (measured.select("row", F.explode("rare").alias("r")).select("row", "r.*").join(model.select("gram", "log"), "gram")
+             .groupBy("row", "word").agg((F.first("known") - F.sum("log")).alias("more")))
+    sums = words.groupBy("row").agg(F.sum("more").alias("more"), F.sum(F.col("more") ** 2).alias("more_squares"))
+    mean, squares = (F.try_divide(F.col(a) + F.coalesce(F.col(b), F.lit(0.0)), F.col("n_words"))
+                     for a, b in (("cost", "more"), ("squares", "more_squares")))
+    return (measured.join(sums, "row", "left").withColumn("log_perplexity", mean)
+            .withColumn("error", F.sqrt(F.try_divide(F.greatest(squares - mean ** 2, F.lit(0.0)), F.col("n_words"))))
+            .drop("row", "cost", "squares", "rare", "more", "more_squares"))
 
 
 def _repeats(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,27 +181,26 @@ def quality_rules(docs: DataFrame, least_words: int = 20, most_repeated: int = 3
 
     The band reaches ``fence`` interquartile ranges beyond the quartiles of
     log-perplexity of the documents of one language that pass the base rules, and
-    ``errors`` standard errors further, since few characters make a poor estimate.
+    ``errors`` standard errors further, since few words make a poor estimate.
     ``base_failed``: fewer than ``least_words`` words, or more than ``most_repeated``
     percent of them in repeated 8-word windows. One row per input row; a NULL text
     counts as empty, NULL is a language of its own, further columns are ignored.
     """
-    texts = keyed_text(docs, id_col, text_col)
-    rows = count_grams(texts).toArrow()  # at most 64**order rows
-    model = KneserNey(*(rows.column(name).to_numpy()[order] for order in [np.argsort(rows.column("gram").to_numpy())]
-                        for name in ("gram", "count")))
+    model = stored(kneser_ney(stored(count_grams(keyed_text(docs, id_col, text_col)), "quality-grams")), "quality-model")
+    grams, logs = commonest(model)
 
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, offsets = arrays.utf8(batch.column("text"))
         found = text_features(data, offsets)
         return pa.record_batch([batch.column("doc_id"), batch.column("lang"), *map(pa.array, found.values()),
-                                *(pa.array(x, from_pandas=True) for x in model.log_perplexity(data, offsets))],
-                               ["doc_id", "lang", *found, "log_perplexity", "error"])
+                                *word_costs(data, offsets, grams, logs)],
+                               ["doc_id", "lang", *found, "cost", "squares", "rare"])
 
     named = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(lang_col).cast("string").alias("lang"),
                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
-    measured = stored(named.mapInArrow(by_slices(measure), FEATURES), "quality-measures").withColumn("base_failed", failed)
+    measured = named.mapInArrow(by_slices(measure), FEATURES).withColumn("row", F.monotonically_increasing_id())
+    measured = stored(with_perplexity(stored(measured, "quality-costs"), model), "quality-measures").withColumn("base_failed", failed)
     quartiles = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.75)), 10_000)
     bands = measured.where(~F.col("base_failed")).groupBy(F.col("lang").alias("of")).agg(quartiles.alias("q")).select(
         "of", (F.col("q")[0] - fence * (F.col("q")[1] - F.col("q")[0])).alias("lower"),
