@@ -157,3 +157,19 @@ def test_a_ticker_is_one_key_of_the_state(spark, scratch_dir, job):
     state = spark.read.format("statestore").load(f"{out}/_checkpoint")
     assert state.count() == 2
     assert [f.dataType.simpleString() for f in state.schema["value"].dataType["groupState"].dataType] == ["binary"]
+
+
+@pytest.mark.parametrize("job, view", [("stream_daily_indicators", "daily_indicators_view"),
+                                       ("stream_monthly_dollar_volume", "monthly_dollar_volume_view")])
+def test_rows_of_a_single_batch_are_read_without_a_shuffle(spark, scratch_dir, job, view):
+    inbox, out = f"{tempfile.mkdtemp(dir=scratch_dir)}/bars", tempfile.mkdtemp(dir=scratch_dir)
+    made_up_bars(spark, inbox)
+    getattr(jobs, job)(spark, jobs.bar_stream(spark, inbox), out)
+    once = getattr(jobs, view)(spark, out)
+    assert "Exchange" not in once._jdf.queryExecution().executedPlan().toString()
+    assert once.count() == 72
+    again = f"{tempfile.mkdtemp(dir=scratch_dir)}/bars"
+    made_up_bars(spark, again)
+    land(again, [name for name in os.listdir(again) if name.endswith(".parquet")], inbox)
+    getattr(jobs, job)(spark, jobs.bar_stream(spark, inbox), out)
+    assert getattr(jobs, view)(spark, out).count() == 72

@@ -80,8 +80,12 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame | N
             .drop("attempt"))
 
 
-def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """The most recent batch's row for each key."""
+def latest_per_key(spark: SparkSession, folder: str, schema: str, keys: list[str]) -> DataFrame:
+    """The most recent batch's row for each key, of batches that hold a key once each."""
+    log = read_batches(spark, folder, schema)
+    fs, written, _ = store._fs(spark, f"{folder}/{BATCH_COLUMN}=*/attempt=*")
+    if len(fs.globStatus(written)) == 1:  # every key is there once
+        return log.drop(BATCH_COLUMN)
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     # one aggregate a column: Spark hashes numbers and dates but would sort structs
     return log.groupBy(*keys).agg(*[F.max_by(c, BATCH_COLUMN).alias(c) for c in values])
@@ -99,12 +103,6 @@ def run_stream(stream: DataFrame, sink, checkpoint: str, available_now: bool = T
     query.awaitTermination()
 
 
-def version_key() -> F.Column:
-    """Sorts like (loaded_at, file_name)."""
-    return F.concat(F.date_format("loaded_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("|"),
-                    F.col("file_name"))
-
-
 # ---------------------------------------------------------------------------
 # Price ingest (merge-on-read upsert)
 # ---------------------------------------------------------------------------
@@ -273,7 +271,7 @@ def stream_monthly_dollar_volume(spark: SparkSession, stream: DataFrame, folder:
                                  available_now: bool = True) -> None:
     """Keep per-ticker monthly bar counts and dollar volume current as bar files arrive; a later delivery of a day replaces the earlier one's contribution."""
     staged = bars_src.normalize_bars(stream).select(
-        "ticker", F.unix_date("date").alias("day"), version_key().alias("version"),
+        "ticker", F.unix_date("date").alias("day"), "loaded_at", "file_name",
         bars_src.rejection_reason().isNull().alias("valid"), *tie_columns())
     totals = staged.groupBy("ticker").applyInPandasWithState(
         st.monthly_dollar_volume_state, st.MONTHLY_OUTPUT, st.STATE, "update",
@@ -286,8 +284,7 @@ def stream_monthly_dollar_volume(spark: SparkSession, stream: DataFrame, folder:
 
 def monthly_dollar_volume_view(spark: SparkSession, folder: str) -> DataFrame:
     """The current monthly totals: each key's latest emission, months without valid bars left out."""
-    log = read_batches(spark, f"{folder}/totals", st.MONTHLY_OUTPUT)
-    latest = latest_per_key(log, ["month", "ticker"])
+    latest = latest_per_key(spark, f"{folder}/totals", st.MONTHLY_OUTPUT, ["month", "ticker"])
     return latest.where(F.col("bars") > 0).select("month", "ticker", "bars", "dollar_volume",
                                                   "null_volume")
 
@@ -312,8 +309,7 @@ def stream_bar_quality_counts(spark: SparkSession, stream: DataFrame, folder: st
 
 def bar_quality_view(spark: SparkSession, folder: str) -> DataFrame:
     """The current per-file delivery counts."""
-    log = read_batches(spark, f"{folder}/per_key", st.QUALITY_OUTPUT)
-    latest = latest_per_key(log, ["ticker", "file_name"])
+    latest = latest_per_key(spark, f"{folder}/per_key", st.QUALITY_OUTPUT, ["ticker", "file_name"])
     return (latest.groupBy("file_name")
             .agg(*[F.sum(c).cast("bigint").alias(c)
                    for c in ["rows", "repeated", "late", "corrections", "invalid"]],
@@ -325,7 +321,7 @@ def stream_daily_indicators(spark: SparkSession, stream: DataFrame, folder: str,
     """Keep RSI, Garman-Klass, Bollinger bands and dollar volume current per bar from per-ticker state."""
     norm = bars_src.normalize_bars(stream)
     staged = norm.select(
-        "ticker", F.unix_date("date").alias("day"), version_key().alias("version"),
+        "ticker", F.unix_date("date").alias("day"), "loaded_at", "file_name",
         bars_src.rejection_reason().isNull().alias("valid"), *tie_columns())
     rows = staged.groupBy("ticker").applyInPandasWithState(
         st.daily_indicator_state, st.INDICATOR_OUTPUT, st.STATE, "update",
@@ -338,8 +334,7 @@ def stream_daily_indicators(spark: SparkSession, stream: DataFrame, folder: str,
 
 def daily_indicators_view(spark: SparkSession, folder: str) -> DataFrame:
     """The current per-bar indicators: each key's latest emission, deleted bars left out."""
-    log = read_batches(spark, f"{folder}/rows", st.INDICATOR_OUTPUT)
-    latest = latest_per_key(log, ["day", "ticker"])
+    latest = latest_per_key(spark, f"{folder}/rows", st.INDICATOR_OUTPUT, ["day", "ticker"])
     return latest.where(~F.col("deleted")).select(
         F.date_from_unix_date("day").alias("date"), "ticker", "rsi", "garman_klass_vol", "bb_low", "bb_mid",
         "bb_high", "dollar_volume")

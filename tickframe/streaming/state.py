@@ -9,9 +9,8 @@ Rows are handled as whole columns, and a key's state is one Arrow record
 batch of them, so the work per delivered bar stays small.  A key is a ticker:
 each key of a micro-batch has a fixed cost that far exceeds that of its rows,
 so finer keys (a ticker's years) would cost more than they save.  Deliveries of one
-day are ordered like in the batch jobs: by load time and file name (together
-the ``version``), then by exchange and prices (NULL lowest) to break ties
-between different rows of one file.
+day are ordered like in the batch jobs: by load time and file name, then by
+exchange and prices (NULL lowest) to break ties between different rows of one file.
 """
 
 from __future__ import annotations
@@ -28,8 +27,8 @@ from tickframe.operators.indicators import BB_LENGTH, BB_WIDTH, RSI_LENGTH
 
 STATE = "rows binary"
 _PRICES = ["open", "high", "low", "close", "adj_close"]
-_BARS = pa.schema([("day", pa.int32()), ("valid", pa.bool_()), ("version", pa.string()), ("exchange", pa.string()),
-                   *((c, pa.float64()) for c in [*_PRICES, "volume"])])
+_BARS = pa.schema([("day", pa.int32()), ("valid", pa.bool_()), ("loaded_at", pa.timestamp("us")), ("file_name", pa.string()),
+                   ("exchange", pa.string()), *((c, pa.float64()) for c in [*_PRICES, "volume"])])
 
 
 def _stored(state, schema: pa.Schema) -> dict[str, np.ndarray]:
@@ -58,12 +57,14 @@ def _current(pdfs: Iterator[pd.DataFrame], rows: dict[str, np.ndarray]) -> dict[
             continue
         rows = _joined(chunk, rows)
         day = rows["day"]
-        days, at = np.unique(day, return_index=True)
-        if len(days) < len(day):
-            numbers = [np.where(np.isnan(rows[c]), -np.inf, rows[c]) for c in ["volume", *_PRICES[::-1]]]
-            texts = [pd.factorize(pd.Series(rows[c]).fillna(""), sort=True)[0] for c in ("exchange", "version")]
-            order = np.lexsort([*numbers, *texts, day])
-            at = order[np.append(day[order][1:] != day[order][:-1], True)]
+        _, at, which, n = np.unique(day, return_index=True, return_inverse=True, return_counts=True)
+        some = np.flatnonzero(n[which] > 1)
+        if len(some):  # only days with several deliveries need an order
+            shared = {name: values[some] for name, values in rows.items()}
+            numbers = [np.where(np.isnan(shared[c]), -np.inf, shared[c]) for c in ["volume", *_PRICES[::-1]]]
+            texts = [pd.factorize(pd.Series(shared[c]).fillna(""), sort=True)[0] for c in ("exchange", "file_name")]
+            order = some[np.lexsort([*numbers, *texts, shared["loaded_at"], shared["day"]])]
+            at[n > 1] = order[np.append(day[order][1:] != day[order][:-1], True)]
         rows = {name: values[at] for name, values in rows.items()}
     return rows
 
