@@ -44,18 +44,19 @@ def _store(state, rows: dict[str, np.ndarray], schema: pa.Schema) -> None:
     state.update((batch.serialize().to_pybytes(),))
 
 
-def _joined(chunk: pd.DataFrame, rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """The new rows, then the known ones."""
-    return {name: np.concatenate([chunk[name].to_numpy(old.dtype), old]) for name, old in rows.items()}
+def _joined(chunk: pd.DataFrame, rows: dict[str, np.ndarray], **added) -> dict[str, np.ndarray]:
+    """The new rows, then the known ones. ``added`` columns have one value in all new rows."""
+    return {name: np.concatenate([np.full(len(chunk), added[name], old.dtype) if name in added
+                                  else chunk[name].to_numpy(old.dtype), old]) for name, old in rows.items()}
 
 
-def _current(pdfs: Iterator[pd.DataFrame], rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+def _current(pdfs: Iterator[pd.DataFrame], rows: dict[str, np.ndarray], **added) -> dict[str, np.ndarray]:
     """The latest delivery of each day, in order of the days. A repeated delivery
     leaves the known row in place."""
     for chunk in pdfs:
         if not len(chunk):
             continue
-        rows = _joined(chunk, rows)
+        rows = _joined(chunk, rows, **added)
         day = rows["day"]
         _, at, which, n = np.unique(day, return_index=True, return_inverse=True, return_counts=True)
         some = np.flatnonzero(n[which] > 1)
@@ -163,7 +164,7 @@ def bar_quality_state(key, pdfs, state):
     rows = _stored(state, _DELIVERED)
     for chunk in pdfs:
         if len(chunk):
-            rows = _counted(_joined(chunk.assign(copies=1), rows))
+            rows = _counted(_joined(chunk, rows, copies=1))
     _store(state, rows, _DELIVERED)
     repeated, corrected = _repeats_and_corrections(rows)
     which, files = pd.factorize(rows["file_name"])
@@ -211,7 +212,7 @@ def daily_indicator_state(key, pdfs, state):
     again.  A date whose current delivery is invalid is emitted as deleted.
     """
     known = _stored(state, _SMOOTHED)
-    rows = _current((chunk.assign(gain=np.nan, loss=np.nan, emitted=False, new=True) for chunk in pdfs), known)
+    rows = _current(pdfs, known, gain=np.nan, loss=np.nan, emitted=False, new=True)
     if not rows["new"].any():
         return
     changed = rows["day"][rows["new"]].min()
