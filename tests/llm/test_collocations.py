@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.conftest import ODD_TEXTS
+from tickframe.llm import collocations as module
 from tickframe.llm.collocations import collocations, frequent_phrases, plain_phrases
 
 
@@ -83,3 +84,13 @@ def test_odd_rows(odd_docs, no_docs):
     assert collocations(no_docs).count() == 0
     got = plain_phrases(pa.array([None, "", " A\t b,C", "!", "d"]))
     assert got.to_pylist() == ["", "", "a b\nc\n", "", "d\n"]
+
+
+def test_longest_phrases_bring_no_further_scans(spark, monkeypatch):
+    # Made-up rows: words are frequent after the first scan, pairs after the second, and the
+    # phrase of three words after the third. Two shards after the second scan, all is counted.
+    steps, scan = [], module.scan
+    monkeypatch.setattr(module, "scan", lambda corpus, step, *rest: steps.append(step) or scan(corpus, step, *rest))
+    docs = spark.createDataFrame([("a b c. " * 5, "en")] * 4, "text string, lang string").coalesce(1)
+    assert {(r.phrase, r.n) for r in frequent_phrases(docs, 3, 10, 2).where("words = 3").collect()} == {("a b c", 20)}
+    assert steps == [0, 1, 2, 3]

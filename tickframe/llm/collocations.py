@@ -18,29 +18,32 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.llm import arrays
 from tickframe.llm.tables import by_slices, documents, stored
-from tickframe.llm.xxh64 import xxh64
 from tickframe.session import run_folder
 
 BLANK, BREAK = np.zeros(256, bool), np.zeros(256, bool)
 BLANK[[0x20, 0x09]] = True
 BREAK[[*b".,;:!?", 0x0A, 0x0B, 0x0C, 0x0D]] = True
 NEVER = 255
-#: Spark's bitmap functions keep this many bits a row.
-BITMAP_BITS = 32_768
+#: Neighbouring slots whose phrases are counted by one task at a time.
+BLOCK = 1 << 16
 
 
-def gathered(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The texts ``data[start:end]``."""
+def lines(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The texts ``data[start:end]``, each with a line end in place of the separator behind it."""
+    ends = ends + 1
     offsets = np.concatenate([[0], np.cumsum(ends - starts)])
-    at = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
-    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[at])).cast(pa.string())
+    at = np.repeat(starts - offsets[:-1], ends - starts)
+    at += np.arange(len(at))
+    out = data[at]
+    out[offsets[1:] - 1] = 10
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(out)).cast(pa.string())
 
 
 def plain_phrases(column: pa.Array) -> pa.Array:
@@ -65,71 +68,130 @@ def plain_phrases(column: pa.Array) -> pa.Array:
     out[is_text] = arrays.LOWER[data[inside]]
     out[last - 1] = np.where(np.append(goes_on, False), 32, 10)
     bounds = np.concatenate([[0], last])[np.searchsorted(rows, np.arange(len(column) + 1))]
-    return gathered(out, bounds[:-1], bounds[1:])
+    return pa.LargeStringArray.from_buffers(len(column), pa.py_buffer(bounds), pa.py_buffer(out)).cast(pa.string())
 
 
-def phrases(langs: np.ndarray, data: np.ndarray, offsets: np.ndarray, longest: int, reached: dict[int, np.ndarray]
+def together(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in fewer batches, each ended once it holds ``rows``."""
+    waiting, have = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        have += batch.num_rows
+        if have >= rows:
+            yield pa.concat_batches(waiting)
+            waiting, have = [], 0
+    if have:
+        yield pa.concat_batches(waiting)
+
+
+def runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each value of an ordered array and where it stands."""
+    first = np.flatnonzero(np.diff(values, prepend=-1))
+    for start, end in zip(first, np.append(first, len(values))[1:], strict=True):
+        yield int(values[start]), slice(int(start), int(end))
+
+
+def slots_of(keys: np.ndarray, slots: int) -> np.ndarray:
+    """The slot of each hash, of ``slots`` in all. Greater hashes never have lower slots."""
+    return ((keys >> np.uint64(32)) * np.uint64(slots) >> np.uint64(32)).astype(np.int64)
+
+
+def phrases(langs: pa.DictionaryArray, data: np.ndarray, offsets: np.ndarray, longest: int, reached: dict[int, np.ndarray]
             ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each length, the distinct phrases (by row of ``langs``) whose halves have both
-    reached the threshold: length, where one of them begins and ends, its number, its
-    64-bit hash, and the scan after which the later half had reached it (-1 for words).
+    """For each length, every place of a phrase whose halves have both reached the
+    threshold: length, row, where it begins and ends, a 64-bit hash of language and
+    phrase, and the scan after which the later half had reached it (-1 for words).
 
     ``data`` and ``offsets`` are texts made by :func:`plain_phrases`.
     """
-    separator = (data == 32) | (data == 10)
-    ends = np.flatnonzero(separator)
+    ends = np.flatnonzero((data == 32) | (data == 10))
     starts = np.concatenate([[0], ends[:-1] + 1])[:len(ends)]
-    bounds = np.concatenate([[0], ends - np.arange(len(ends))]).astype(np.int64)
-    words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(bounds), pa.py_buffer(data[~separator])])
-    words = words.dictionary_encode()
-    key = langs[np.searchsorted(offsets, starts, side="right") - 1].astype(np.int64) * len(words.dictionary) + words.indices.to_numpy()
-    at, latest = np.arange(len(ends)), np.full(len(ends), -1, np.int16)
+    goes_on = data[ends] == 32
+    rows = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(ends, offsets)))
+    names, edges = arrays.utf8(langs.dictionary)
+    seeds = arrays.RollingHash(names).of(edges[:-1], edges[1:])[langs.indices.to_numpy()]
+    words = arrays.RollingHash(data).of(starts, ends)
+    at, keys, latest = np.arange(len(ends)), arrays.mix(words + seeds[rows]), np.full(len(ends), -1, np.int16)
     for length in range(1, longest + 1):
-        which, distinct = pd.factorize(key)
-        n, sample = np.bincount(which, minlength=len(distinct)), np.zeros(len(distinct), np.int64)
-        sample[which] = np.arange(len(key))  # one place of each
-        first, last = starts[at[sample]], ends[at[sample] + length - 1]
-        hashes = xxh64(data, first, last, 42).view(np.int64)
-        yield length, first, last, n, hashes, latest[sample]
-        since, ids = np.full(len(ends) + 1, NEVER, np.uint8), np.zeros(len(ends) + 1, np.int64)
+        yield length, rows[at], starts[at], ends[at + length - 1], keys, latest
+        since, whole = np.full(len(ends) + 1, NEVER, np.uint8), np.zeros(len(ends), np.uint64)
         # A slot may have been filled by another phrase, before this one took part.
-        since[at], ids[at] = np.maximum(reached[length][hashes % len(reached[length])][which], latest), which
+        since[at], whole[at] = np.maximum(reached[length][slots_of(keys, len(reached[length]))], latest), keys
         later = np.maximum(since[:-1], since[1:])
-        at = np.flatnonzero((later != NEVER) & (data[ends] == 32))
-        key, latest = ids[at] * len(distinct) + ids[at + 1], later[at].astype(np.int16)
+        at = np.flatnonzero((later != NEVER) & goes_on)
+        keys, latest = arrays.mix(whole[at] * np.uint64(arrays.BASE) + words[at + length]), later[at].astype(np.int16)
 
 
 def scan(corpus: DataFrame, step: int, shards: int, longest: int, share: int, reached: dict[int, np.ndarray]) -> dict[int, int]:
     """One scan of one shard: count the phrases that take part and note ``step`` in the
     slots of those that occur ``share`` times or more. Returns how many slots of each
-    length were filled. The driver gets one bit a slot."""
+    length were filled. The driver gets one bit a slot.
+
+    Counts travel as arrays, one for each block of slots, not as a row for each phrase.
+    There a phrase is its slot and 16 further bits of its hash; phrases that share both
+    only join in earlier.
+    """
     shared = corpus.sparkSession.sparkContext.broadcast(reached)  # of fixed size
+    slots = len(reached[1])
 
-    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def find(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = []
-        langs = batch.column("lang").dictionary_encode().indices.to_numpy()
-        for length, _, _, n, hashes, latest in phrases(langs, *arrays.utf8(batch.column("text")), longest, shared.value):
-            own = shared.value[length]
-            some = (own[hashes % len(own)] == NEVER) & (latest + shards >= step)
-            found.append((np.full(some.sum(), length, np.int32), hashes[some], n[some]))
-        return pa.record_batch([pa.array(np.concatenate(part)) for part in zip(*found, strict=True)], ["words", "key", "n"])
-
-    frequent = (corpus.where(F.col("shard") == step % shards).select("lang", "text")
-                .mapInArrow(by_slices(count, 2 << 20), "words int, key long, n long")
-                .groupBy("words", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= share)
-                .select("words", (F.pmod("key", F.lit(len(reached[1]))) + 1).alias("slot")))
-    bitmaps = (frequent.groupBy("words", F.bitmap_bucket_number("slot").alias("bucket"))
-               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
+        for length, _, _, _, keys, latest in phrases(batch.column("lang").dictionary_encode(), *arrays.utf8(batch.column("text")),
+                                                     longest, shared.value):
+            some = keys[(shared.value[length][slots_of(keys, slots)] == NEVER) & (latest + shards >= step)]
+            found.append((np.full(len(some), length, np.int8), some))
+        return pa.record_batch([pa.array(np.concatenate(part)) for part in zip(*found, strict=True)], ["words", "key"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in together(by_slices(find)(batches), 1 << 20):
+            words, keys, out = batch.column("words").to_numpy(), batch.column("key").to_numpy(), []
+            for length in range(1, longest + 1):
+                some, n = np.unique(keys[words == length], return_counts=True)
+                slot = slots_of(some, slots)
+                marks = (slot % BLOCK << 16 | (some >> np.uint64(16)).astype(np.int64) & 0xFFFF).astype(np.uint32)
+                out += [(length, block, marks[part].tobytes(), n[part].astype(np.int32).tobytes()) for block, part in runs(slot // BLOCK)]
+            if out:
+                yield pa.record_batch([pa.array(column) for column in zip(*out, strict=True)], ["words", "block", "marks", "n"])
+
+    def judge(table: pa.Table) -> pa.Table:
+        marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint32)
+        order = np.argsort(marks)
+        marks, n = marks[order], np.frombuffer(b"".join(table["n"].to_pylist()), np.int32)[order]
+        first = np.flatnonzero(np.append(True, marks[1:] != marks[:-1]))
+        frequent = marks[first[np.add.reduceat(n, first, dtype=np.int64) >= share]]
+        bits = np.zeros(BLOCK, bool)
+        bits[frequent >> 16] = True
+        return table.select(["words", "block"]).slice(0, min(1, len(frequent))).append_column(
+            "bits", pa.array([np.packbits(bits).tobytes()][:len(frequent)], pa.binary()))
+
+    filled = (corpus.where(F.col("shard") == step % shards).select("lang", "text")
+              .mapInArrow(count, "words long, block long, marks binary, n binary")
+              .groupBy("words", "block").applyInArrow(judge, "words long, block long, bits binary"))
     new = dict.fromkeys(reached, 0)
-    for row in bitmaps.collect():
-        part = reached[row.words][(row.bucket - 1) * BITMAP_BITS:row.bucket * BITMAP_BITS]
-        fresh = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")[:len(part)].astype(bool) & (part == NEVER)
+    for row in filled.collect():
+        part = reached[row.words][row.block * BLOCK:(row.block + 1) * BLOCK]
+        fresh = np.unpackbits(np.frombuffer(row.bits, np.uint8))[:len(part)].astype(bool) & (part == NEVER)
         part[fresh] = step
         new[row.words] += int(fresh.sum())
     shared.destroy()
     return new
 
 
+def merged(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows of lang, phrase, n and key (a hash of lang and phrase) in the order of their
+    keys, equal neighbours added up."""
+    keys = batch.column("key").to_numpy()
+    order = np.argsort(keys)
+    batch, keys = batch.take(pa.array(order)), keys[order]
+    equal = keys[1:] == keys[:-1]
+    for name in ("lang", "phrase"):
+        equal &= pc.equal(batch.column(name)[1:], batch.column(name)[:-1]).to_numpy(zero_copy_only=False)
+    first = np.flatnonzero(np.append(True, ~equal)[:len(keys)])
+    n = np.add.reduceat(batch.column("n").to_numpy(), first) if len(first) else np.zeros(0, np.int64)
+    batch = batch.take(pa.array(first))
+    return batch.set_column(batch.schema.get_field_index("n"), "n", pa.array(n))
+
+
 def frequent_phrases(docs: DataFrame, longest: int, min_count: int, shards: int = 4, slots: int = 1 << 24,
                      text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """lang, words, phrase and n of every phrase of up to ``longest`` words that occurs
@@ -139,16 +201,17 @@ def frequent_phrases(docs: DataFrame, longest: int, min_count: int, shards: int
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         F.col(text_col).cast("string").alias("text")).where("text IS NOT NULL")
 
-    def plain(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def tidy(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.record_batch([batch.column("lang"), plain_phrases(batch.column("text"))], ["lang", "text"])
 
-    (texts.mapInArrow(by_slices(plain, 2 << 20), "lang string, text string").where("text != ''")
+    (texts.mapInArrow(by_slices(tidy), "lang string, text string").where("text != ''")
      .withColumn("shard", (F.monotonically_increasing_id() % shards).cast("int"))
      .write.partitionBy("shard").parquet(folder))
     corpus = spark.read.schema("lang string, text string, shard int").parquet(folder)
     reached = {k: np.full(slots, NEVER, np.uint8) for k in range(1, longest + 1)}
     new: list[dict[int, int]] = []  # how many slots each scan filled
-    while len(new) < shards or any(any(seen.values()) for seen in new[-shards:]):
+    # Only phrases that longer ones can be made of bring new work.
+    while len(new) < shards or any(seen[k] for seen in new[-shards:] for k in range(1, longest)):
         new.append(scan(corpus, len(new), shards, longest, -(-min_count // shards), reached))
     shared = spark.sparkContext.broadcast(reached)
 
@@ -156,22 +219,41 @@ def frequent_phrases(docs: DataFrame, longest: int, min_count: int, shards: int
         data, offsets = arrays.utf8(batch.column("text"))
         langs = batch.column("lang").dictionary_encode()
         codes, found = langs.indices.to_numpy(), []
-        for length, first, last, n, hashes, _ in phrases(codes, data, offsets, longest, shared.value):
-            own = shared.value[length]
-            some = own[hashes % len(own)] != NEVER
-            lang = codes[np.searchsorted(offsets, first, side="right") - 1]
-            found.append((lang[some], np.full(some.sum(), length, np.int32), first[some], last[some], n[some]))
-            if length == 1:
-                total = np.bincount(lang, n, len(langs.dictionary)).astype(np.int64)
-                none = np.zeros(len(total), np.int32)
-                found.append((np.arange(len(total), dtype=np.int32), none, none, none, total))
-        lang, size, first, last, n = (np.concatenate(part) for part in zip(*found, strict=True))
-        return pa.record_batch([langs.dictionary.take(pa.array(lang)), pa.array(size), gathered(data, first, last), pa.array(n)],
-                               ["lang", "words", "phrase", "n"])
-
-    return stored(corpus.select("lang", "text").mapInArrow(by_slices(name, 2 << 20), "lang string, words int, phrase string, n long")
-                  .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
-                  .where((F.col("n") >= min_count) | (F.col("words") == 0)), "frequent-phrases")
+        for length, rows, first, last, keys, _ in phrases(langs, data, offsets, longest, shared.value):
+            some = shared.value[length][slots_of(keys, slots)] != NEVER
+            found.append((codes[rows[some]], first[some], last[some], np.ones(some.sum(), np.int64), keys[some]))
+            if length == 1 and len(rows):  # all words of a language: an empty line
+                total = np.bincount(codes[rows], minlength=len(langs.dictionary)).astype(np.int64)
+                end = np.full(len(total), last[0])
+                found.append((np.arange(len(total), dtype=np.int32), end, end, total, np.zeros(len(total), np.uint64)))
+        lang, first, last, n, keys = (np.concatenate(part) for part in zip(*found, strict=True))
+        return merged(pa.record_batch([langs.dictionary.take(pa.array(lang)), lines(data, first, last), pa.array(n), pa.array(keys)],
+                                      ["lang", "phrase", "n", "key"]))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in together(by_slices(name)(batches), 1 << 19):
+            for lang in batch.column("lang").unique():
+                own = merged(batch.filter(pc.equal(batch.column("lang"), lang)))
+                (data, offsets), n = arrays.utf8(own.column("phrase")), own.column("n").to_numpy()
+                out = [(lang.as_py(), block, data[offsets[part.start]:offsets[part.stop]].tobytes(), n[part].tobytes())
+                       for block, part in runs((own.column("key").to_numpy() >> np.uint64(54)).astype(np.int64))]
+                yield pa.record_batch([pa.array(column) for column in zip(*out, strict=True)], ["lang", "block", "phrases", "n"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        data = np.frombuffer(b"".join(table["phrases"].to_pylist()), np.uint8)
+        ends = np.flatnonzero(data == 10)
+        rows = pa.table({"phrase": lines(data, np.append(0, ends[:-1] + 1), ends),
+                         "n": np.frombuffer(b"".join(table["n"].to_pylist()), np.int64)})
+        sums = rows.group_by("phrase", use_threads=False).aggregate([("n", "sum")])
+        sums = sums.filter((pc.field("n_sum") >= min_count) | (pc.field("phrase") == "\n"))
+        phrase = pc.replace_substring(sums["phrase"], "\n", "")
+        words = pc.if_else(pc.equal(phrase, ""), 0, pc.add(pc.count_substring(phrase, " "), 1)).cast(pa.int32())
+        return pa.table({"lang": pa.array([table["lang"][0].as_py()] * len(sums), pa.string()), "words": words, "phrase": phrase,
+                         "n": sums["n_sum"]})
+
+    # As in the scans, the phrases of a block travel together.
+    return stored(corpus.select("lang", "text").mapInArrow(count, "lang string, block long, phrases binary, n binary")
+                  .groupBy("lang", "block").applyInArrow(add_up, "lang string, words int, phrase string, n long"), "frequent-phrases")
 
 
 def collocations(docs: DataFrame, shortest: int = 2, longest: int = 3, min_count: int = 10, share: int = 50,
